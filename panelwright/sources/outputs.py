@@ -43,7 +43,8 @@ class Outputs:
     def parquet(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save as Parquet, with one folder per value of ``partition_by``."""
         self._writer(name, df).partitionBy(*partition_by).parquet(self.path(name))
-        return df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+        saved = df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+        return saved.select(*df.columns) if partition_by else saved
 
     def csv(self, name: str, df: DataFrame) -> DataFrame:
         """Save as UTF-8 CSV with a header and no byte-order mark."""
