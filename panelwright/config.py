@@ -128,8 +128,11 @@ DEFAULT_ANALYSIS = AnalysisConfig()
 
 def load_config(path: str) -> tuple[BuildConfig | None, AnalysisConfig]:
     """Read the optional ``[build]`` and ``[analysis]`` sections of a TOML file."""
-    with open(path, "rb") as file:
-        sections = tomllib.load(file)
+    try:
+        with open(path, "rb") as file:
+            sections = tomllib.load(file)
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"cannot read {path}: {error}") from error
     if unknown := sorted(set(sections) - {"build", "analysis"}):
         raise ConfigError(f"unknown sections in {path}: {', '.join(unknown)}")
     analysis = _settings(AnalysisConfig, sections.get("analysis", {}))
@@ -138,12 +141,13 @@ def load_config(path: str) -> tuple[BuildConfig | None, AnalysisConfig]:
     build = dict(sections["build"])
     for name, kind in (("sources", CatalogEntry), ("countries", Country)):
         if name in build:
-            build[name] = tuple(_settings(kind, entry) for entry in build[name])
+            build[name] = [_settings(kind, entry) for entry in build[name]]
     return _settings(BuildConfig, build), analysis
 
 
 def _settings(kind: type[Settings], values: Mapping[str, Any]) -> Settings:
+    frozen = {name: tuple(value) for name, value in values.items() if isinstance(value, list)}
     try:
-        return kind(**values)
+        return kind(**{**values, **frozen})
     except TypeError as error:
         raise ConfigError(str(error)) from error

@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.functions.expressions import array_of, literal
 from panelwright.operators.merge import concat
 from panelwright.plans import indicators
 from panelwright.plans.indicators import PANEL_KEYS, TREATMENTS, Treatment
@@ -97,13 +96,8 @@ def pivot_discovered_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the credit gap source with a column for every code found, and describe those columns."""
-    wide = indicators.credit_gap_with_all_codes(read_table(spark, data_dir, "credit_gap"))
-    saved = Outputs.of(spark, "pivot", output_dir).parquet("credit_gap_all_codes", wide)
-    keys, labels = saved.columns[:2], saved.columns[2:]
-    position = F.array_position(array_of(map(literal, labels)), F.col("column_name"))
-    return indicators.describe_panel(saved, keys).select(
-        "column_name", position.cast("int").alias("column_no"), "n_rows", "n_filled", "value_sum"
-    )
+    source = read_table(spark, data_dir, "credit_gap")
+    return indicators.save_all_credit_gap_codes(source, Outputs.of(spark, "pivot", output_dir))
 
 
 def merge_indicator_panels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,7 @@ def activation_score_histograms(
 ) -> DataFrame:
     """Give the histogram of fitted probabilities in quarters with an action and in those without."""
     with _sample(spark, data_dir, config) as sample:
-        scores = sample.fit(fit_logit).scorer().score_counts(sample.cells.frame)
+        scores = analysis.score_counts(sample.fit(fit_logit))
         return materialize(figures.score_distributions(scores))
 
 
@@ -159,9 +159,7 @@ def activation_model_auc(
     """Save the fitted logit's unbinned ROC curve and return the area under it."""
     outputs = Outputs.of(spark, "roc", output_dir)
     with _sample(spark, data_dir, config) as sample:
-        scores = sample.fit(fit_logit).scorer().score_counts(sample.cells.frame)
-        saved = outputs.parquet_all({"roc_points": roc_points(scores), "roc_auc": exact_auc(scores)})
-    return saved["roc_auc"]
+        return outputs.parquet_all(analysis.roc_tables(sample.fit(fit_logit)))["roc_auc"]
 
 
 def activation_logit_country_effects(

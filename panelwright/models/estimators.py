@@ -214,7 +214,7 @@ def fit_least_squares(design: Design) -> Fit:
         np.isfinite(parameters).all(axis=1),
         free,
         *design.split(parameters),
-        log_likelihood,
+        np.where(residual_sum > 0, log_likelihood, np.nan),
         solution,
         residual_sum=residual_sum,
         dof=n_rows - free.sum(axis=1) - totals.n_rows.shape[1],

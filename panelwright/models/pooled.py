@@ -83,8 +83,14 @@ class Model:
     sample: PooledSample
     fit: Fit
 
+    @property
+    def converged(self) -> bool:
+        """Whether there are finite fitted values."""
+        return bool(self.fit.converged[0])
+
     @property
     def solved(self) -> bool:
+        """Whether, beyond that, the regressors have unique coefficients."""
         return bool(self.fit.unique[0])
 
     def coefficients(self, all_terms: bool = False) -> DataFrame:
@@ -123,7 +129,7 @@ class Model:
 
     def scorer(self) -> LogitScorer:
         """The logit's fitted values, which are unique even if some regressors are redundant."""
-        cells, converged = self.sample.cells, self.fit.converged[0]
+        cells, converged = self.sample.cells, self.converged
         slopes = (self.fit.slopes[0] if converged else np.zeros_like(self.fit.slopes[0])).tolist()
         effects = [e if converged or math.isinf(e) else None for e in self.fit.effects[0].tolist()]
         return LogitScorer(

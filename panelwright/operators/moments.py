@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import array_of, literal, per_column, quoted
 
-# A deviation this far below the mean is what rounding leaves of a constant column.
-CONSTANT_TOLERANCE = 1e-13
+# A variance this far below the mean square is what rounding leaves of a constant column.
+_ROUNDING = 1e-13
+
+_PAIR_SUMS = {
+    "n": "n",
+    "x": "sums[i]",
+    "y": "sums[j]",
+    "xx": "squares[i]",
+    "yy": "squares[j]",
+    "xy": "xy",
+}
 
 
 class Scale(NamedTuple):
@@ -63,27 +72,47 @@ def outliers(
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every column (``later``) with each ``earlier`` one, in one pass.
+    """The Pearson correlation of every column (``later``) with each ``earlier`` one.
 
-    A pair uses all rows that have both values. Its correlation is null if either is constant
-    over them.
+    A pair uses all rows that have both values, and its correlation is null if either is constant
+    over them. Rows are summed once per pattern of missing values; each pair then adds up the
+    patterns that have both of its columns.
     """
-    pairs = [
-        _correlation(later, earlier)
-        for position, later in enumerate(columns)
-        for earlier in columns[:position]
-    ]
-    layout = "array<struct<later: string, earlier: string, n_pairs: bigint, correlation: double>>"
-    return df.agg(array_of(pairs).cast(layout).alias("pairs")).select(F.inline("pairs"))
-
-
-def _correlation(later: str, earlier: str) -> str:
-    both = f"({quoted(later)}, {quoted(earlier)})"
-    varies = " and ".join(
-        f"sqrt(regr_s{axis}{axis}{both} / regr_count{both})"
-        f" > {literal(CONSTANT_TOLERANCE)} * abs(regr_avg{axis}{both})"
-        for axis in "xy"
+    origin = _origin(df, columns)
+    shifted = [f"({quoted(name)} - {literal(float(origin[name] or 0))})" for name in columns]
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i)]
+    patterns = df.groupBy(*(F.expr(f"isnull({quoted(name)})") for name in columns)).agg(
+        F.count("*").alias("n"),
+        array_of(f"sum({x})" for x in shifted).alias("sums"),
+        array_of(f"sum({x} * {x})" for x in shifted).alias("squares"),
+        array_of(f"sum({shifted[i]} * {shifted[j]})" for i, j in pairs).alias("products"),
+    )
+    positions = array_of(f"array({i}, {j})" for i, j in pairs).cast("array<array<int>>")
+    per_pair = (
+        patterns.select("n", "sums", "squares", "products", F.posexplode(positions).alias("no", "at"))
+        .selectExpr("*", "at[0] as i", "at[1] as j", "double(products[no]) as xy")
+        .groupBy("i", "j")
+        .agg(
+            *(
+                F.expr(f"coalesce(sum({value}) filter (where xy is not null), 0) as {name}")
+                for name, value in _PAIR_SUMS.items()
+            )
+        )
+    )
+    names = f"array({', '.join(map(literal, columns))})"
+    spread_x, spread_y = "(n * xx - x * x)", "(n * yy - y * y)"
+    varies = f"{spread_x} > {_ROUNDING} * n * xx and {spread_y} > {_ROUNDING} * n * yy"
+    ratio = f"(n * xy - x * y) / (sqrt{spread_x} * sqrt{spread_y})"
+    return per_pair.selectExpr(
+        f"{names}[i] as later",
+        f"{names}[j] as earlier",
+        "n as n_pairs",
+        f"if({varies}, greatest(-1D, least(1D, {ratio})), null) as correlation",
     )
-    ratio = f"regr_sxy{both} / (sqrt(regr_sxx{both}) * sqrt(regr_syy{both}))"
-    value = f"if(regr_count{both} > 1 and {varies}, greatest(-1D, least(1D, {ratio})), null)"
-    return f"struct({literal(later)}, {literal(earlier)}, regr_count{both}, {value})"
+
+
+def _origin(df: DataFrame, columns: Sequence[str]) -> Row:
+    """A point among the data. Sums of products taken around it don't lose digits to large means."""
+    values = df.selectExpr(*map(quoted, columns))
+    means = values.selectExpr(*("avg({0}) as {0}".format(quoted(name)) for name in columns))
+    return values.dropna().first() or means.first()

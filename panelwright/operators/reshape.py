@@ -6,7 +6,7 @@ last: what gets shuffled is one row per key, not one per key and column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def strict_pivot(
     but keep their key. Without it, an extra pass finds the codes that occur.
     """
     if names is None:
-        names = {level: str(level) for level in distinct_levels(df, code)}
+        names = column_names(distinct_levels(df, code), keys)
     if not names:
         return df.select(*keys).distinct()
     return df.groupBy(*keys).agg(
@@ -58,6 +58,21 @@ def strict_pivot(
     )
 
 
+def column_names(codes: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:
+    """A column name for each code: the code itself, with underscores added where that is taken.
+
+    Spark tells neither ``x`` from ``X`` nor a code from a key column of the same name.
+    """
+    taken, names = {"", *(name.lower() for name in reserved)}, {}
+    for code in codes:
+        name = str(code)
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names[code] = name
+    return names
+
+
 def melt(
     df: DataFrame, ids: Sequence[str], columns: Sequence[str], label: str, value: str
 ) -> DataFrame:

@@ -140,6 +140,19 @@ def effects(logit: Model) -> DataFrame:
     return logit.coefficients().withColumn("direction", direction)
 
 
+def score_counts(logit: Model) -> DataFrame:
+    """The logit's fitted probabilities as the ROC operators take them; none without a finite fit."""
+    scored = logit.scorer().score(logit.sample.cells.frame).where(F.lit(logit.converged))
+    return scored.selectExpr("p_hat as score", "n_active", "n_rows - n_active as n_inactive")
+
+
+def roc_tables(logit: Model) -> dict[str, DataFrame]:
+    """The logit's ROC points on its own sample, and the area under them."""
+    cells, scores = logit.sample.cells, score_counts(logit)
+    sides = [f"{cells.n_active}L as n_active", f"{cells.n_rows - cells.n_active}L as n_inactive"]
+    return {"roc_points": roc_points(scores), "roc_auc": exact_auc(scores).selectExpr(*sides, "auc")}
+
+
 def run_analysis(dataset: DataFrame, config: AnalysisConfig, outputs: Outputs) -> AnalysisResult:
     """Prepare the sample, fit the three models and save all results, replacing earlier ones."""
     sample = outputs.parquet("sample", prepare_sample(dataset, config))
@@ -170,7 +183,6 @@ def _model_tables(sample: PooledSample) -> dict[str, DataFrame]:
     for name, model in models.items():
         if model.fit.method != name:
             log.warning("the %s model has no fit; using %s instead", name, model.fit.method)
-    scores = models[LOGIT].scorer().score_counts(sample.cells.frame)
     return {
         "coefficients": concat(
             model.coefficients(all_terms=True).select(F.lit(name).alias("model"), "*")
@@ -178,7 +190,6 @@ def _model_tables(sample: PooledSample) -> dict[str, DataFrame]:
         ),
         "fit_statistics": fit_statistics(models),
         "figures/effects": effects(models[LOGIT]),
-        "figures/score_histograms": figures.score_distributions(scores),
-        "figures/roc_points": roc_points(scores),
-        "figures/roc_auc": exact_auc(scores),
+        "figures/score_histograms": figures.score_distributions(score_counts(models[LOGIT])),
+        **{f"figures/{name}": table for name, table in roc_tables(models[LOGIT]).items()},
     }

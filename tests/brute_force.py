@@ -64,7 +64,8 @@ def least_squares(x: pd.DataFrame, y: pd.Series) -> DenseFit:
     coef = np.linalg.lstsq(a, y)[0]
     rss = ((y - a @ coef) ** 2).sum()
     covariance = np.linalg.pinv(a.T @ a) * rss / (n - x.shape[1])
-    return _named(x, coef, covariance, -n / 2 * (math.log(2 * math.pi * rss / n) + 1), a @ coef)
+    log_likelihood = -n / 2 * (math.log(2 * math.pi * rss / n) + 1) if rss else math.nan
+    return _named(x, coef, covariance, log_likelihood, a @ coef)
 
 
 def logit_log_likelihood(y, eta: np.ndarray) -> float:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelwright.sources.schemas import SCHEMAS
 
@@ -39,7 +40,7 @@ def write_input(folder: Path, name: str, rows: Iterable[Mapping], file: str | No
 
 def table(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     """Literal rows, with NaN kept apart from null."""
-    fields = to_arrow_schema(spark.createDataFrame([], schema).schema)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
 
