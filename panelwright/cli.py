@@ -6,22 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.config import DEFAULT_ANALYSIS, AnalysisConfig, BuildConfig, load_config
 from panelwright.errors import ConfigError, PanelError
-from panelwright.jobs import (
-    datasets,
-    downloads,
-    figures,
-    indicators,
-    models,
-    policy,
-    sample,
-    sources,
-)
+from panelwright.jobs import JOBS
 from panelwright.plans.analysis import run_analysis
 from panelwright.plans.build import FINAL_DATASET, run_build
 from panelwright.session import start_session
@@ -32,18 +22,6 @@ from panelwright.streaming.feeds import StreamOutputs, read_feed
 
 log = logging.getLogger(__name__)
 
-
-def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-JOBS = _public_functions(sources, downloads, indicators, policy, datasets, sample, figures, models)
-
 # Each streaming job and the table whose rows its feed delivers.
 STREAMS = {
     "tightening_panel": (streams.tightening_panel, "policy_tightening"),

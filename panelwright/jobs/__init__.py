@@ -6,3 +6,27 @@ them. Without one, each run gets a new folder under ``spark.checkpoint.dir``.
 Beside each module, ``<module>_sql`` states the same results in plain SQL for DuckDB. The tests
 compare the two.
 """
+
+from panelwright.jobs import (
+    datasets,
+    downloads,
+    figures,
+    indicators,
+    models,
+    policy,
+    sample,
+    sources,
+)
+from panelwright.jobs.registry import JOBS
+
+__all__ = [
+    "JOBS",
+    "datasets",
+    "downloads",
+    "figures",
+    "indicators",
+    "models",
+    "policy",
+    "sample",
+    "sources",
+]

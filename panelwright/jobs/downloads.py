@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwright.jobs.registry import job
 from panelwright.plans.downloads import all_records, ingest
 from panelwright.plans.revisions import refresh_policy_rates, upsert_credit_gap
+from panelwright.runtime import spread
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.tables import read_table, read_tables
 
 
+@job
 def ingest_source_downloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the records of good downloads by dataset, set the rest aside, and give each a status."""
-    downloads = read_table(spark, data_dir, "source_downloads")
+    downloads = spread(read_table(spark, data_dir, "source_downloads"))
     return ingest(downloads, Outputs.of(spark, "ingest", output_dir))
 
 
+@job
 def concat_download_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the CSV records of all successful fetches into one table, matching fields by heading."""
-    return all_records(read_table(spark, data_dir, "source_downloads"))
+    return all_records(spread(read_table(spark, data_dir, "source_downloads")))
 
 
+@job
 def upsert_credit_gap_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -31,6 +36,7 @@ def upsert_credit_gap_revisions(
     return upsert_credit_gap(source, downloads, Outputs.of(spark, "revisions", output_dir))
 
 
+@job
 def refresh_policy_rate_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.config import DEFAULT_ANALYSIS, AnalysisConfig
+from panelwright.jobs.registry import job
 from panelwright.operators import distributions, roc
 from panelwright.operators.columns import nan_to_null
 from panelwright.operators.filters import complete_rows
@@ -24,11 +25,13 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_to_null(read_table(spark, data_dir, "analysis_panel"))
 
 
+@job
 def policy_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the activation rate and mean intensity over the quarters, with crises marked."""
     return figures.trends(_panel(spark, data_dir))
 
 
+@job
 def indicator_correlations(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -36,6 +39,7 @@ def indicator_correlations(
     return figures.correlation_triangle(_panel(spark, data_dir), config.indicators)
 
 
+@job
 def indicator_histograms(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -43,6 +47,7 @@ def indicator_histograms(
     return figures.indicator_distributions(_panel(spark, data_dir), config.indicators)
 
 
+@job
 def indicator_profile_by_outcome(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -51,6 +56,7 @@ def indicator_profile_by_outcome(
     return profile.withColumnsRenamed(_PANEL_TERMS)
 
 
+@job
 def approx_indicator_quantiles(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -61,6 +67,7 @@ def approx_indicator_quantiles(
     return estimates.withColumnsRenamed(_PANEL_TERMS)
 
 
+@job
 def indicator_roc_curves(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -69,6 +76,7 @@ def indicator_roc_curves(
     return roc.roc_points(scores, ["variable"]).withColumnsRenamed(_PANEL_TERMS)
 
 
+@job
 def indicator_auc_by_tool(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -78,6 +86,7 @@ def indicator_auc_by_tool(
     return roc.exact_auc(scores, [TOOL, "variable"]).withColumnsRenamed(_PANEL_TERMS)
 
 
+@job
 def approx_indicator_auc(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.jobs.registry import job
 from panelwright.operators.merge import concat
 from panelwright.plans import indicators
 from panelwright.plans.indicators import PANEL_KEYS, TREATMENTS, Treatment
@@ -30,11 +31,13 @@ def _panels(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[st
     )
 
 
+@job
 def credit_gap_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save credit to GDP, its trend and the gap between them per country and quarter."""
     return _saved_panel(indicators.CREDIT_GAP, spark, data_dir, output_dir)
 
 
+@job
 def total_credit_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +45,7 @@ def total_credit_panel(
     return _saved_panel(indicators.TOTAL_CREDIT, spark, data_dir, output_dir)
 
 
+@job
 def debt_service_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -49,6 +53,7 @@ def debt_service_panel(
     return _saved_panel(indicators.DEBT_SERVICE, spark, data_dir, output_dir)
 
 
+@job
 def residential_price_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -56,6 +61,7 @@ def residential_price_panel(
     return _saved_panel(indicators.RESIDENTIAL_PRICES, spark, data_dir, output_dir)
 
 
+@job
 def commercial_price_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,6 +69,7 @@ def commercial_price_panel(
     return _saved_panel(indicators.COMMERCIAL_PRICES, spark, data_dir, output_dir)
 
 
+@job
 def exchange_rate_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -70,11 +77,13 @@ def exchange_rate_panel(
     return _saved_panel(indicators.EXCHANGE_RATES, spark, data_dir, output_dir)
 
 
+@job
 def policy_rate_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the highest monthly central bank rate of each quarter."""
     return _saved_panel(indicators.POLICY_RATES, spark, data_dir, output_dir)
 
 
+@job
 def process_indicator_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -87,11 +96,13 @@ def process_indicator_sources(
     )
 
 
+@job
 def commercial_prices_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average commercial property prices per country, kind of property and quarter."""
     return indicators.prices_by_property_type(read_table(spark, data_dir, "commercial_property_price"))
 
 
+@job
 def pivot_discovered_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,16 +111,19 @@ def pivot_discovered_codes(
     return indicators.save_all_credit_gap_codes(source, Outputs.of(spark, "pivot", output_dir))
 
 
+@job
 def merge_indicator_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the seven panels side by side, keeping every country quarter that any of them has."""
     return indicators.merge_indicators(_panels(spark, data_dir, TREATMENTS))
 
 
+@job
 def merge_indicator_panels_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the seven panels side by side for the country quarters that all of them have."""
     return indicators.merge_indicators(_panels(spark, data_dir, TREATMENTS), "inner")
 
 
+@job
 def merge_indicator_panels_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge credit gap, debt service and policy rate on the first one's keys, and on the last's."""
     names = ["credit_gap", "debt_service_ratio", "central_bank_policy_rate"]

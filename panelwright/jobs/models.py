@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.config import DEFAULT_ANALYSIS, AnalysisConfig
 from panelwright.functions.labels import stars
+from panelwright.jobs.registry import job
 from panelwright.models.estimators import (
     fit_l1_logit,
     fit_least_squares,
@@ -21,7 +22,7 @@ from panelwright.models.estimators import (
 )
 from panelwright.models.pooled import PooledSample, pooled
 from panelwright.models.two_way import TwoWayFit, two_way_least_squares, two_way_logit
-from panelwright.operators.roc import exact_auc, roc_points
+from panelwright.operators.roc import roc_points
 from panelwright.plans import analysis, figures, robustness
 from panelwright.plans.sample import COUNTRY, PERIOD, TOOL, model_rows
 from panelwright.runtime import materialize, small_table
@@ -55,6 +56,7 @@ def _two_way_table(spark: SparkSession, fit: TwoWayFit) -> DataFrame:
     )
 
 
+@job
 def run_policy_analysis(
     spark: SparkSession,
     data_dir: str,
@@ -69,6 +71,7 @@ def run_policy_analysis(
     )
 
 
+@job
 def activation_logit(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -77,6 +80,7 @@ def activation_logit(
         return sample.fit(fit_logit).coefficients().select(*_INFERENCE, "n_obs")
 
 
+@job
 def activation_logit_l1(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -86,6 +90,7 @@ def activation_logit_l1(
     return table.select("term", "coef", "p_value", "log_likelihood", "n_obs")
 
 
+@job
 def intensity_negative_binomial(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -94,6 +99,7 @@ def intensity_negative_binomial(
         return sample.fit(fit_negative_binomial).coefficients().select(*_INFERENCE, "alpha", "n_obs")
 
 
+@job
 def intensity_ols(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -103,6 +109,7 @@ def intensity_ols(
     return table.select(*_INFERENCE, "n_obs")
 
 
+@job
 def model_fit_statistics(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -111,6 +118,7 @@ def model_fit_statistics(
         return analysis.fit_statistics(analysis.fit_models(sample, fallbacks={})).drop("method")
 
 
+@job
 def marginal_effects(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -123,6 +131,7 @@ def marginal_effects(
     return effects.select("term", "coef", "marginal_effect", "direction", "p_value")
 
 
+@job
 def activation_scores(
     spark: SparkSession,
     data_dir: str,
@@ -141,6 +150,7 @@ def activation_scores(
     return Outputs.of(spark, "scores", output_dir).parquet_all(tables)["activation_scores"]
 
 
+@job
 def activation_score_histograms(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -150,6 +160,16 @@ def activation_score_histograms(
         return materialize(figures.score_distributions(scores))
 
 
+@job
+def activation_roc_curve(
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
+) -> DataFrame:
+    """Trace the fitted logit's hits and false alarms at every probability threshold."""
+    with _sample(spark, data_dir, config) as sample:
+        return roc_points(analysis.score_counts(sample.fit(fit_logit)))
+
+
+@job
 def activation_model_auc(
     spark: SparkSession,
     data_dir: str,
@@ -162,6 +182,7 @@ def activation_model_auc(
         return outputs.parquet_all(analysis.roc_tables(sample.fit(fit_logit)))["roc_auc"]
 
 
+@job
 def activation_logit_country_effects(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -172,6 +193,7 @@ def activation_logit_country_effects(
     return _two_way_table(spark, fit).drop("r_squared")
 
 
+@job
 def intensity_ols_country_effects(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -181,6 +203,7 @@ def intensity_ols_country_effects(
         return _two_way_table(spark, two_way_least_squares(cells, COUNTRY, config.indicators))
 
 
+@job
 def activation_logit_any_tool(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -190,6 +213,7 @@ def activation_logit_any_tool(
         return sample.fit(fit_logit).coefficients().select("term", "coef", "std_error", "n_obs")
 
 
+@job
 def activation_logit_by_tool(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -198,6 +222,7 @@ def activation_logit_by_tool(
     return fits.select(TOOL, "term", "coef", "std_error", "n_obs", "activations")
 
 
+@job
 def country_models_with_fallback(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -206,6 +231,7 @@ def country_models_with_fallback(
     return fits.withColumn("stars", stars("p_value"))
 
 
+@job
 def activation_logit_backtest(
     spark: SparkSession,
     data_dir: str,

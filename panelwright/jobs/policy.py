@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.config import BuildConfig
+from panelwright.jobs.registry import job
 from panelwright.operators.columns import fill_blanks
 from panelwright.operators.merge import concat
 from panelwright.plans import policy, scope
@@ -28,6 +29,7 @@ def _tightening(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "policy_tightening")
 
 
+@job
 def load_policy_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def load_policy_sheets(
     return concat(for_each(spark, save_copy, _both_sheets(spark, data_dir)).values())
 
 
+@job
 def validate_policy_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each sheet's bad dates, missing codes, blank cells and months entered twice."""
     sheets = for_each(
@@ -53,27 +56,32 @@ def validate_policy_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.validation_report(sheets)
 
 
+@job
 def tool_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sheet rows whose stated total differs from the sum of their main tools."""
     return policy.total_mismatches(_both_sheets(spark, data_dir))
 
 
+@job
 def quarter_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the month key, quarter keys and quarter end of every date in the tightening sheet."""
     return policy.calendar_keys(_tightening(spark, data_dir))
 
 
+@job
 def policy_actions_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the tightening sheet one row per country, month and count column."""
     return policy.monthly_actions(_tightening(spark, data_dir))
 
 
+@job
 def tool_subcategories_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """List monthly tightenings with main tool and subcategory in columns of their own."""
     actions = policy.actions_by_subcategory(_tightening(spark, data_dir))
     return actions.withColumnRenamed("obs", "obs_tightening")
 
 
+@job
 def tightening_quarterly_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,6 +97,7 @@ def tightening_quarterly_panel(
     return actions.by_tool()
 
 
+@job
 def loosening_quarterly_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,6 +110,7 @@ def loosening_quarterly_panel(
     return panel.select(*policy.PANEL_KEYS, *policy.MEASURES, "quarter_end")
 
 
+@job
 def main_tools_quarterly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -116,17 +126,20 @@ def main_tools_quarterly(
     return panel
 
 
+@job
 def net_policy_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set tightenings against loosenings of the main tools per country and quarter."""
     return policy.net_stance(**_both_sheets(spark, data_dir))
 
 
+@job
 def policy_activity_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare yearly tightening across the regions and income classes of the countries in scope."""
     tables = read_tables(spark, data_dir, ["policy_tightening", "country_scope"])
     return scope.activity_by_group(*tables.values()).withColumnRenamed("actions", "tightenings")
 
 
+@job
 def scope_country_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the countries that the final dataset will hold, without building it."""
     tables = read_tables(spark, data_dir, ["policy_tightening", "country_scope"])

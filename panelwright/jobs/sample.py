@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.config import DEFAULT_ANALYSIS, AnalysisConfig
-from panelwright.models.design_matrix import DesignMatrix, design_matrix
+from panelwright.jobs.registry import job
+from panelwright.models.design_matrix import DesignMatrix, dense_matrix, design_matrix
 from panelwright.operators import quality
 from panelwright.operators.columns import nan_to_null
 from panelwright.operators.moments import correlations, outliers
 from panelwright.operators.screening import collinearity, separation
 from panelwright.plans import sample
-from panelwright.plans.analysis import action_count, is_active
+from panelwright.plans.analysis import with_outcomes
 from panelwright.plans.sample import BINARY, COUNTRY, INTENSITY, PERIOD, TOOL
 from panelwright.runtime import small_table
 from panelwright.sources.outputs import Outputs
@@ -19,11 +20,14 @@ from panelwright.sources.tables import read_table
 
 MISSINGNESS_BANDS = 200
 
+_MATRIX_LABELS = (COUNTRY, PERIOD, TOOL, "y_binary", "y_count")
+
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "analysis_panel")
 
 
+@job
 def prepare_analysis_sample(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -31,6 +35,14 @@ def prepare_analysis_sample(
     return sample.prepare_sample(_panel(spark, data_dir), config)
 
 
+@job
+def analysis_sample_with_text_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce a sample cut with the text bounds 1990Q1 and 2023Q4, which lose all of 1990."""
+    config = AnalysisConfig(first_period="1990Q1", last_period="2023Q4", period_comparison="text")
+    return sample.prepare_sample(_panel(spark, data_dir), config)
+
+
+@job
 def sample_filter_funnel(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -38,6 +50,7 @@ def sample_filter_funnel(
     return sample.filter_funnel(sample.select_variables(_panel(spark, data_dir), config), config)
 
 
+@job
 def period_range_comparison(
     spark: SparkSession, data_dir: str, first: str = "1990Q1", last: str = "2023Q4"
 ) -> DataFrame:
@@ -45,6 +58,7 @@ def period_range_comparison(
     return sample.compare_period_bounds(_panel(spark, data_dir), first, last)
 
 
+@job
 def panel_summary(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -52,26 +66,37 @@ def panel_summary(
     return sample.summary(_panel(spark, data_dir), config)
 
 
+@job
 def missing_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the panel's columns by how many of their values are missing."""
     return quality.missing_summary(_panel(spark, data_dir))
 
 
+@job
 def coverage_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the filled share of every column in each quarter."""
     return quality.coverage(_panel(spark, data_dir), [PERIOD]).drop("n_missing")
 
 
+@job
+def coverage_matrix_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the filled shares out with quarters across, to see when each variable starts and ends."""
+    return quality.coverage_matrix(_panel(spark, data_dir), PERIOD)
+
+
+@job
 def coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the filled share of every column for each country."""
     return quality.coverage(_panel(spark, data_dir), [COUNTRY]).drop("n_missing")
 
 
+@job
 def missingness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing cells in 200 bands of the ordered rows: a heat map that fits on a page."""
     return quality.missing_by_band(_panel(spark, data_dir), [COUNTRY, PERIOD], MISSINGNESS_BANDS)
 
 
+@job
 def indicator_outliers(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -81,6 +106,7 @@ def indicator_outliers(
     return found.withColumnsRenamed({"variable": "indicator", "value": "obs_value"})
 
 
+@job
 def standardized_model_frame(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -89,6 +115,7 @@ def standardized_model_frame(
     return rows.select(COUNTRY, PERIOD, TOOL, BINARY, INTENSITY, *config.indicators)
 
 
+@job
 def prune_collinear_indicators(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -103,6 +130,7 @@ def prune_collinear_indicators(
     )
 
 
+@job
 def separation_guard(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
@@ -112,6 +140,7 @@ def separation_guard(
     return ranges.withColumnRenamed("variable", "indicator")
 
 
+@job
 def build_design_matrix(
     spark: SparkSession,
     data_dir: str,
@@ -119,9 +148,17 @@ def build_design_matrix(
     config: AnalysisConfig = DEFAULT_ANALYSIS,
 ) -> DataFrame:
     """Save the sparse regression matrix with both outcomes, and return check sums per term."""
-    outcomes = {"y_binary": is_active().cast("int"), "y_count": action_count().cast("long")}
-    rows = sample.model_rows(_panel(spark, data_dir), config.indicators).withColumns(outcomes)
-    matrix = design_matrix(rows, config.indicators, PERIOD, [COUNTRY, PERIOD, TOOL, *outcomes])
+    rows = with_outcomes(sample.model_rows(_panel(spark, data_dir), config.indicators))
+    matrix = design_matrix(rows, config.indicators, PERIOD, _MATRIX_LABELS)
     outputs = Outputs.of(spark, "design", output_dir).within("design_matrix")
     saved = DesignMatrix(**outputs.parquet_all(matrix._asdict()))
     return saved.term_sums({"dot_binary": "y_binary", "dot_count": "y_count"})
+
+
+@job
+def dense_design_matrix(
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
+) -> DataFrame:
+    """Give the regression matrix with a column per term, for tools that don't read sparse rows."""
+    rows = with_outcomes(sample.model_rows(_panel(spark, data_dir), config.indicators))
+    return dense_matrix(rows, config.indicators, PERIOD, _MATRIX_LABELS)

@@ -22,12 +22,12 @@ _COMPLETE = _each("{0} is not null", f"country_code, period, {_NUMBERS}", " and
 _MODEL_ROWS = f"(from {PANEL} where {_COMPLETE})"
 
 
-def sample_of(variables: str) -> str:
+def sample_of(variables: str, in_range: str = _IN_RANGE) -> str:
     """The three sample filters over any table of analysis variables."""
     return f"""
         select {_VARIABLES}
         from {variables}
-        where {_IN_RANGE} and country_code is not null
+        where {in_range} and country_code is not null
         qualify count(*) over (partition by country_code) >= 8 and {_N_MISSING} <= 5
     """
 
@@ -68,6 +68,8 @@ def _coverage(group: str) -> str:
 
 ANALYSIS_SAMPLE = sample_of(PANEL)
 
+SAMPLE_WITHOUT_1990 = sample_of(PANEL, "period between '1990Q1' and '2023Q4'")
+
 FILTER_FUNNEL = f"""
     select country_code, count(*) as n_rows, count(*) filter ({_IN_RANGE}) as n_in_range,
            if(n_in_range >= 8 and country_code is not null, n_in_range, 0) as n_enough,
@@ -107,6 +109,8 @@ MISSING_VALUES = f"""
 
 COVERAGE_BY_PERIOD = _coverage("period")
 
+COVERAGE_MATRIX = f"pivot ({COVERAGE_BY_PERIOD}) on period using max(coverage) group by column_name"
+
 COVERAGE_BY_COUNTRY = _coverage("country_code")
 
 _BAND = """

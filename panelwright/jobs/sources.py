@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.numbers import to_number
+from panelwright.jobs.registry import job
 from panelwright.plans import observations
 from panelwright.plans.scope import check_scope, within_scope
 from panelwright.sources.outputs import Outputs
@@ -12,31 +13,37 @@ from panelwright.sources.schemas import SOURCES
 from panelwright.sources.tables import read_table, read_tables
 
 
+@job
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each source whether it has the columns and numbers needed to process it."""
     return observations.validation_report(read_tables(spark, data_dir, SOURCES))
 
 
+@job
 def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each source's first five rows by country, period and value."""
     return observations.preview(read_tables(spark, data_dir, SOURCES))
 
 
+@job
 def value_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per source and country the values that panels read as 0, and show the bias it causes."""
     return observations.coercion_report(read_tables(spark, data_dir, SOURCES))
 
 
+@job
 def repeated_observation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find observations given more than once; ``n_values`` above 1 marks a real conflict."""
     return observations.repeats_report(read_tables(spark, data_dir, SOURCES))
 
 
+@job
 def approx_source_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each source's countries, series and country periods in one cheap pass."""
     return observations.cardinality_report(read_tables(spark, data_dir, SOURCES))
 
 
+@job
 def stack_source_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -46,18 +53,21 @@ def stack_source_observations(
     return Outputs.of(spark, "stack", output_dir).parquet("observations", typed, ["dataset"])
 
 
+@job
 def decode_total_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the credit source's codes; a code without a label stays as it is."""
     rows = observations.decoded("total_credit", read_table(spark, data_dir, "total_credit"))
     return rows.withColumnRenamed("time_period", "year_quarter")
 
 
+@job
 def decode_commercial_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the covered area and kind of property of every commercial price observation."""
     name = "commercial_property_price"
     return observations.decoded(name, read_table(spark, data_dir, name))
 
 
+@job
 def export_credit_trend_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -67,6 +77,7 @@ def export_credit_trend_series(
     return Outputs.of(spark, "export", output_dir).csv("credit_trend", series)
 
 
+@job
 def export_non_financial_credit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -76,6 +87,7 @@ def export_non_financial_credit(
     return Outputs.of(spark, "export", output_dir).csv("non_financial_credit", series)
 
 
+@job
 def apply_country_scope(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import EmptyInputError
-from panelwright.functions.expressions import array_of
+from panelwright.functions.expressions import array_of, quoted
 from panelwright.models.cells import numbered
-from panelwright.models.pooled import term_names
-from panelwright.operators.moments import scale_aggregate, scales_from
-from panelwright.operators.reshape import MAX_LEVELS
+from panelwright.models.pooled import DUMMY_PREFIX, INTERCEPT, term_names
+from panelwright.operators.moments import Scale, scale_aggregate, scales_from, standardize
+from panelwright.operators.reshape import MAX_LEVELS, one_hot
 from panelwright.runtime import collect_bounded, small_table
 
 
@@ -40,12 +40,7 @@ def design_matrix(
     rows: DataFrame, regressors: Sequence[str], level: str, keep: Sequence[str]
 ) -> DesignMatrix:
     """Intercept, standardized regressors and level dummies for rows without missing values."""
-    margins = rows.rollup(level).agg(F.grouping(level).alias("overall"), scale_aggregate(regressors))
-    margins = collect_bounded(margins, MAX_LEVELS + 1, f"values of {level}")
-    if not (levels := sorted(row[level] for row in margins if not row.overall)):
-        raise EmptyInputError("no row is left for the design matrix")
-    scales = scales_from(regressors, next(row[-1] for row in margins if row.overall))
-
+    levels, scales = _levels_and_scales(rows, regressors, level)
     n_dense = 1 + len(regressors)
     stored = F.expr(f"{n_dense} + int(level_no > 0)")
     term_nos = array_of([*map(str, range(n_dense)), f"{n_dense - 1} + level_no"])
@@ -57,3 +52,25 @@ def design_matrix(
     )
     terms = enumerate(term_names(regressors, levels))
     return DesignMatrix(sparse, small_table(rows.sparkSession, terms, "term_no int, term string"))
+
+
+def dense_matrix(
+    rows: DataFrame, regressors: Sequence[str], level: str, keep: Sequence[str]
+) -> DataFrame:
+    """The same matrix with one column per term."""
+    levels, scales = _levels_and_scales(rows, regressors, level)
+    wide = one_hot(standardize(rows, scales), level, DUMMY_PREFIX, levels)
+    columns = [*keep, *term_names(regressors, levels)]
+    return wide.withColumn(INTERCEPT, F.lit(1.0)).selectExpr(*map(quoted, columns))
+
+
+def _levels_and_scales(
+    rows: DataFrame, regressors: Sequence[str], level: str
+) -> tuple[list[str], dict[str, Scale]]:
+    rolled_up = rows.rollup(level).agg(F.grouping(level), scale_aggregate(regressors))
+    margins = collect_bounded(rolled_up, MAX_LEVELS + 1, f"values of {level}")
+    levels = sorted(value for value, is_overall, _ in margins if not is_overall)
+    if not levels:
+        raise EmptyInputError("no row is left for the design matrix")
+    [overall] = [scales for _, is_overall, scales in margins if is_overall]
+    return levels, scales_from(regressors, overall)

@@ -25,19 +25,28 @@ def concat(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def join_panels(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join two tables that both grow with the data, and so without broadcasting either.
+
+    Left to itself, Spark would judge them by their file sizes, which compression makes tiny.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def merge_panels(
     panels: Mapping[str, DataFrame],
     keys: Sequence[str],
     how: MergeKind = "outer",
-    unique_keys: bool = False,
+    clean_keys: bool = False,
 ) -> DataFrame:
     """Merge named panels in order, prefixing each value column with its panel's name.
 
     Null keys match each other. A panel that is empty or lacks the keys is skipped and reported;
     an empty one still contributes its columns, as nulls, so the result keeps its shape.
 
-    Pass ``unique_keys`` if no panel holds a key twice. An outer merge is then a single
-    aggregation over all panels, where a chain of outer joins would reshuffle at every step.
+    Pass ``clean_keys`` if no panel holds a null key or one key twice. Each panel is then shuffled
+    at most once, and not at all if it was just aggregated by these keys; an outer merge becomes
+    one aggregation, where a chain of outer joins would reshuffle at every step.
     """
     if how not in get_args(MergeKind):
         raise ConfigError(f"unknown kind of merge: {how!r}")
@@ -48,10 +57,12 @@ def merge_panels(
     if not filled:
         raise EmptyInputError("no panel is left to merge")
 
-    if how == "outer" and unique_keys:
+    if not clean_keys:
+        merged = reduce(lambda left, right: _null_safe_join(left, right, keys, how), filled)
+    elif how == "outer":
         merged = _overlay(filled, keys)
     else:
-        merged = reduce(lambda left, right: _join(left, right, keys, how), filled)
+        merged = reduce(lambda left, right: join_panels(left, right, keys, how), filled)
     values = [
         quoted(name) if name in merged.columns else f"cast(null as {kind}) as {quoted(name)}"
         for panel in keyed.values()
@@ -95,7 +106,9 @@ def _overlay(panels: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return stacked.groupBy(*keys).agg(*(F.expr(f"max({name}) as {name}") for name in values))
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: MergeKind) -> DataFrame:
+def _null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: MergeKind
+) -> DataFrame:
     twins = {key: f"_right_{key}" for key in keys}
     matches = " and ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
     joined = left.join(right.withColumnsRenamed(twins), F.expr(matches), how)

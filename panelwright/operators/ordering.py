@@ -58,6 +58,6 @@ def running_totals(
         )
     )
     through_row = up_to_row(slice_keys, order)
-    return sliced.join(offsets, slice_keys).withColumns(
-        {f"running_{v}": F.col(f"running_{v}") + F.sum(v).over(through_row) for v in values}
-    ).drop(SLICE)
+    running = {f"running_{v}": F.col(f"running_{v}") + F.sum(v).over(through_row) for v in values}
+    # The window needs a shuffle by slice anyway, and the join shares it.
+    return sliced.join(offsets.hint("shuffle_hash"), slice_keys).withColumns(running).drop(SLICE)

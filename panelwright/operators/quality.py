@@ -12,7 +12,8 @@ from panelwright.functions.missing import missing_in_row, missing_tests
 from panelwright.functions.numbers import percent
 from panelwright.operators.filters import complete_rows
 from panelwright.operators.ordering import running_totals
-from panelwright.operators.reshape import unfold
+from panelwright.operators.reshape import strict_pivot, unfold
+from panelwright.runtime import materialize
 
 
 def _missing_per_group(df: DataFrame, keys: Sequence[str], copies: int = 1) -> DataFrame:
@@ -38,6 +39,11 @@ def coverage(df: DataFrame, keys: Sequence[str] = (), copies: int = 1) -> DataFr
     )
 
 
+def coverage_matrix(df: DataFrame, key: str) -> DataFrame:
+    """Coverage with a row per column and a column per value of ``key``, such as the quarter."""
+    return strict_pivot(materialize(coverage(df, [key])), ["column_name"], key, "coverage")
+
+
 def missing_summary(df: DataFrame, copies: int = 1) -> DataFrame:
     """One row per column, ranked by its number of missing values."""
     most_missing_first = Window.orderBy(F.desc("n_missing"), "column_name")

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.functions.expressions import array_of, as_column, literal, per_column, quoted
+from panelwright.functions.expressions import array_of, literal, per_column, quoted
 from panelwright.runtime import collect_bounded
 
 MAX_LEVELS = 4096
@@ -106,10 +106,10 @@ def aggregate_columns(
 def one_hot(
     df: DataFrame, column: str, prefix: str, levels: Sequence[str] | None = None
 ) -> DataFrame:
-    """Replace a column by a 0/1 column for each of its sorted levels but the first."""
+    """Add a 0/1 column for each of a column's sorted levels but the first."""
     levels = distinct_levels(df, column) if levels is None else levels
     dummies = {
         f"{prefix}{level}": F.expr(f"int({quoted(column)} <=> {literal(level)})")
         for level in levels[1:]
     }
-    return df.withColumns(dummies).drop(as_column(column))
+    return df.withColumns(dummies)

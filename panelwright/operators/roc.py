@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.expressions import quoted
+from panelwright.functions.expressions import literal, quoted
 from panelwright.operators.ordering import SLICE, ordered_slices, running_totals, up_to_row
 from panelwright.operators.reshape import aggregate_columns, melt
 
@@ -83,8 +83,9 @@ def approx_auc(df: DataFrame, variables: Sequence[str], active: Column, error: f
     shifts together.
     """
     points, accuracy = math.ceil(2 / error), math.ceil(8 / error)
-    shares = ", ".join(f"{(i + 0.5) / points}D" for i in range(points))
-    quantiles = f"percentile_approx({{0}}, array({shares}), {accuracy})"
+    # One text literal is analyzed much faster than a thousand numbers per aggregate.
+    shares = literal(" ".join(str((i + 0.5) / points) for i in range(points)))
+    quantiles = f"percentile_approx({{0}}, split({shares}, ' ')::array<double>, {accuracy})"
     sketched = aggregate_columns(
         df.withColumn("_active", active),
         [],

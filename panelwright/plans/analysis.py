@@ -70,6 +70,12 @@ def action_count() -> Column:
     return truncate(INTENSITY)
 
 
+def with_outcomes(rows: DataFrame) -> DataFrame:
+    """Add both model outcomes as integers: ``y_binary`` and ``y_count``."""
+    outcomes = {"y_binary": is_active().cast("int"), "y_count": action_count().cast("long")}
+    return rows.withColumns(outcomes)
+
+
 def period_cells(
     rows: DataFrame, indicators: Sequence[str], counts: bool = False, keys: Sequence[str] = ()
 ) -> AbstractContextManager[Cells]:

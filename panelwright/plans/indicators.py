@@ -190,7 +190,7 @@ def save_panels(
 
 def merge_indicators(panels: Mapping[str, DataFrame], how: MergeKind = "outer") -> DataFrame:
     """The panels side by side, keyed like the policy panel by ``country_code`` and quarter."""
-    merged = merge_panels(panels, PANEL_KEYS, how, unique_keys=True)
+    merged = merge_panels(panels, PANEL_KEYS, how, clean_keys=True)
     return merged.withColumnRenamed("country", "country_code")
 
 

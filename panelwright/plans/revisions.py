@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import to_number
 from panelwright.functions.periods import is_month_key, quarter_of_month_key
+from panelwright.operators.aggregate import latest_per_key, roll_up
 from panelwright.operators.filters import complete_rows
+from panelwright.operators.lookup import lookup_join
 from panelwright.operators.merge import concat
 from panelwright.plans.downloads import RELEASE_ORDER, latest_revisions
 from panelwright.plans.indicators import PANEL_KEYS, POLICY_RATES
@@ -68,23 +70,16 @@ def refresh_policy_rates(source: DataFrame, downloads: DataFrame, outputs: Outpu
         spark, lambda: panel.update(unrevised, version=0), lambda: _record(downloads, ledger)
     )
 
-    touched = revisions.select(*_quarter_of_month()).distinct()
-    old_months = materialize(_months_in(touched, source))
-    new_months = _months_in(touched, ledger.read())
-    revised_months = old_months.join(new_months, ledger.keys, "left_anti").unionByName(new_months)
-    maxima = concat(
-        [
-            POLICY_RATES.panel(revised_months),
-            POLICY_RATES.panel(old_months).withColumnRenamed("quarterly_max", "previous_max"),
-            touched,
-        ]
+    touched = revisions.select(*_quarter_of_month())
+    rates = concat(
+        [source.withColumn("released", F.lit(False)), ledger.read().withColumn("released", F.lit(True))]
     )
-    changes = maxima.groupBy(*PANEL_KEYS).agg(
-        F.max("quarterly_max").alias("quarterly_max"),
-        F.max("previous_max").alias("previous_max"),
-        F.max("quarterly_max").isNull().alias(DELETED),
-    )
-    panel.update(changes)
+    months = materialize(_months_in(touched, rates).distinct())
+    before = POLICY_RATES.panel(months.where("not released"))
+    after = POLICY_RATES.panel(latest_per_key(months, ledger.keys, ["released"]))
+    quarters = concat([touched, after, before.withColumnRenamed("quarterly_max", "previous_max")])
+    changes = roll_up(quarters, PANEL_KEYS, F.max)
+    panel.update(changes.withColumn(DELETED, F.col("quarterly_max").isNull()))
     return panel.read()
 
 
@@ -114,6 +109,6 @@ def _quarter_of_month() -> list[Column]:
 
 
 def _months_in(quarters: DataFrame, rates: DataFrame) -> DataFrame:
-    columns = [*POLICY_RATE_KEYS, "obs_value", "obs_status"]
+    columns = [*POLICY_RATE_KEYS, "obs_value", "obs_status", "released"]
     months = rates.where("freq = 'M'").select(*columns, *_quarter_of_month())
-    return months.join(quarters, list(PANEL_KEYS), "left_semi").select(*columns)
+    return lookup_join(months, quarters, PANEL_KEYS, "left_semi").select(*columns)

@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs. The library also works on any session of your own."""
+"""Spark settings that suit these tables, and a session for the command line."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These apply only where the cluster's configuration says nothing.
 SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+    # Codes repeat and counts are mostly 0, so a row takes only a few bytes in Parquet or in a
+    # shuffle. Spark's usual sizes would put tens of millions of rows into one task.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streaming state has a row for every country and quarter, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,12 +26,15 @@ _STARTUP_SETTINGS = {
 }
 
 
-def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session for an application. Master and resources come from ``spark-submit``."""
-    startup = {**_STARTUP_SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
-    configured = spark.sparkContext.getConf()
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Set those of ``SQL_DEFAULTS`` for which neither the cluster nor the caller chose a value."""
     for key, value in SQL_DEFAULTS.items():
-        if not configured.contains(key):
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session for an application. Master and resources come from ``spark-submit``."""
+    startup = {**_STARTUP_SETTINGS, **(settings or {})}
+    return apply_defaults(SparkSession.builder.appName(name).config(map=startup).getOrCreate())

@@ -65,17 +65,19 @@ def aligned_records(
     ``columns`` maps headings to column names; a field that is empty or absent is null. If
     ``others`` is given, that column maps all remaining headings to their fields.
     """
-    positions = array_of(map(field_position, columns)).alias("_positions")
-    records = documents.select(*keep, "header", "records", positions).select(
-        "*", F.posexplode("records").alias("_index", "_fields")
-    )
+    layout = {"_positions": array_of(map(field_position, columns))}
     fields = [
         f"nullif(get(_fields, _positions[{i}]), '') as {quoted(name)}"
         for i, name in enumerate(columns.values())
     ]
     if others:
-        unknown = f"array_except(header, array({', '.join(map(literal, columns))}))"
-        value = "element_at(_fields, int(array_position(header, heading)))"
-        entries = f"transform({unknown}, heading -> struct(heading, {value}))"
-        fields.append(f"map_from_entries({entries}) as {quoted(others)}")
-    return records.selectExpr(*keep, "_index + 1 as record_no", *fields)
+        unknown = F.array_except("header", array_of(map(literal, columns)))
+        first_places = F.transform(unknown, lambda heading: F.array_position("header", heading))
+        layout["_others"] = F.map_from_arrays(unknown, first_places)
+        values = "transform_values(_others, (heading, place) -> element_at(_fields, int(place)))"
+        fields.append(f"{values} as {quoted(others)}")
+    return (
+        documents.withColumns(layout)
+        .select(*keep, *layout, F.posexplode("records").alias("_index", "_fields"))
+        .selectExpr(*keep, "_index + 1 as record_no", *fields)
+    )

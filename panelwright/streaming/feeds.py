@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelwright.runtime import small_table
+from panelwright.session import apply_defaults
 from panelwright.sources.keyed_table import KeyedTable
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.schemas import SCHEMAS
@@ -18,7 +19,7 @@ def read_feed(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``landing_dir``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = apply_defaults(spark).readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)

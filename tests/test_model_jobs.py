@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelwright.jobs import datasets, datasets_sql, models, sample_sql
+from panelwright.jobs import datasets, datasets_sql, models, sample, sample_sql
 from panelwright.models.scoring import LogitScorer
 from panelwright.plans.sample import model_rows
 from panelwright.sources.tables import read_table
@@ -64,6 +64,15 @@ def assert_estimates(table, fit, terms=INDICATORS):
         assert_close(table.std_error, fit.std_error[table.index])
 
 
+def test_dense_design_matrix(spark, folder, rows):
+    keys = ["country_code", "period", "y_count", "y_binary", *INDICATORS]
+    table = sample.dense_design_matrix(spark, folder).toPandas().sort_values(keys)
+    ordered = rows.assign(y_count=rows.y, y_binary=rows.active).sort_values(keys)
+    expected = ordered[["y_binary", "y_count"]].join(dense.matrix(ordered, INDICATORS, "period"))
+    assert list(table.columns[3:]) == list(expected.columns)
+    assert_close(table[expected.columns], expected)
+
+
 def test_logit(spark, folder, rows, logit):
     table = by(models.activation_logit(spark, folder), "term")
     assert_estimates(table, logit)
@@ -144,6 +153,13 @@ def test_score_histograms(spark, folder, rows, scores):
         assert_close(table.density[outcome], counts / counts.sum() / np.diff(edges))
 
 
+def test_roc_curve(spark, folder, rows, scores):
+    points = by(models.activation_roc_curve(spark, folder), "point_no")
+    hits = rows.active.groupby(scores.round(13)).sum().iloc[::-1].cumsum()
+    assert_close(points.threshold, hits.index)
+    assert list(points.true_positives) == list(hits)
+
+
 def test_model_auc_is_the_area_under_the_saved_curve(spark, folder, rows, scores, outputs):
     [result] = models.activation_model_auc(spark, folder, outputs.folder).collect()
     assert (result.n_active, result.n_inactive) == (rows.active.sum(), (1 - rows.active).sum())
@@ -220,8 +236,8 @@ def test_backtest(spark, folder, rows):
 
 def test_whole_analysis(spark, folder, outputs):
     table = by(models.run_policy_analysis(spark, folder, outputs.folder), "model", "term")
-    sample = sql_tables(folder).sql(sample_sql.ANALYSIS_SAMPLE).df()
-    rows = dense.standardized(dense.complete(sample))
+    prepared = sql_tables(folder).sql(sample_sql.ANALYSIS_SAMPLE).df()
+    rows = dense.standardized(dense.complete(prepared))
     kept = dense.not_collinear(rows)
     assert_estimates(table.loc["logit"], period_logit(rows, kept), kept)
     assert_estimates(table.loc["negative_binomial"], period_count_model(rows, kept), kept)
@@ -235,7 +251,7 @@ def test_whole_analysis(spark, folder, outputs):
         "fit_statistics": 3,
         "coefficients": 3 * (len(kept) + rows.period.nunique()),
         "figures/effects": len(kept),
-        "figures/trends": sample.period.nunique(),
+        "figures/trends": prepared.period.nunique(),
         "figures/correlations": len(kept) * (len(kept) - 1) // 2,
         "figures/indicator_histograms": len(kept) * 60,
         "figures/score_histograms": 100,
@@ -248,8 +264,8 @@ def test_whole_analysis(spark, folder, outputs):
 def test_marginal_effects_from_the_raw_tables(spark):
     folder = data_dir("sf0.01")
     table = by(datasets.sources_to_marginal_effects(spark, folder), "term")
-    sample = sql_tables(folder).sql(datasets_sql.SAMPLE_FROM_SOURCES).df()
-    rows = dense.standardized(dense.complete(sample))
+    prepared = sql_tables(folder).sql(datasets_sql.SAMPLE_FROM_SOURCES).df()
+    rows = dense.standardized(dense.complete(prepared))
     kept = dense.not_collinear(rows)
     assert_estimates(table, period_logit(rows, kept), kept)
     assert_close(table.marginal_effect, table.coef * rows.active.var(ddof=0))

@@ -78,7 +78,7 @@ class TestReshape:
 
     def test_one_hot_drops_the_first_level(self, spark):
         rows = table(spark, "id int, period string", (1, "b"), (2, "a"), (3, "c"), (4, None))
-        dummies = reshape.one_hot(rows, "period", "year_")
+        dummies = reshape.one_hot(rows, "period", "year_").drop("period")
         assert dummies.columns == ["id", "year_b", "year_c"]
         assert bag(dummies) == bag([(1, 1, 0), (2, 0, 0), (3, 0, 1), (4, 0, 0)])
 
@@ -122,29 +122,21 @@ class TestFilters:
 
 
 class TestMerge:
-    KEYS = {"a": ["x", "y", None], "b": ["y", "z", None], "c": ["x", "y", "z", "w"]}
-
-    def panels(self, spark):
-        return {
-            name: table(spark, "key string, v double", *((key, i) for i, key in enumerate(keys)))
-            for name, keys in self.KEYS.items()
-        }
-
-    @pytest.mark.parametrize(
-        ("how", "unique"),
-        [("outer", True), ("outer", False), ("inner", True), ("left", True), ("right", True)],
-    )
-    def test_merge_equals_a_chain_of_pandas_merges(self, spark, how, unique):
+    @pytest.mark.parametrize("how", ["outer", "inner", "left", "right"])
+    @pytest.mark.parametrize("clean", [True, False], ids=["clean keys", "null keys"])
+    def test_merge_equals_a_chain_of_pandas_merges(self, spark, how, clean):
+        odd = "v" if clean else None
+        keys = {"a": ["x", "y", odd], "b": ["y", "z", odd], "c": ["x", "y", "z", "w"]}
         first, *others = (
-            pd.DataFrame({"key": keys, f"{name}_v": range(len(keys))})
-            for name, keys in self.KEYS.items()
+            pd.DataFrame({"key": own, f"{name}_v": range(len(own))}) for name, own in keys.items()
         )
         for other in others:
             first = first.merge(other, on="key", how=how)
         expected = first.astype(object).where(first.notna(), None).itertuples(index=False)
-        assert bag(merge_panels(self.panels(spark), ["key"], how, unique)) == bag(expected)
+        panels = {name: table(spark, "v int, key string", *enumerate(keys[name])) for name in keys}
+        assert bag(merge_panels(panels, ["key"], how, clean)) == bag(expected)
 
-    def test_repeated_keys_multiply_unless_declared_unique(self, spark):
+    def test_repeated_keys_multiply(self, spark):
         twice = table(spark, "key string, v int", ("k", 1), ("k", 2))
         assert merge_panels({"a": twice, "b": twice}, ["key"]).count() == 4
 
@@ -171,7 +163,7 @@ class TestMerge:
         with pytest.raises(EmptyInputError):
             merge_panels({"a": table(spark, "key string")}, ["key"])
         with pytest.raises(ConfigError):
-            merge_panels(self.panels(spark), [])
+            merge_panels({"a": table(spark, "key string", ("k",))}, [])
 
     def test_concat_aligns_by_name(self, spark):
         stacked = concat([table(spark, "a int, b int", (1, 2)), table(spark, "c int, a int", (3, 4))])
