@@ -38,7 +38,7 @@ def array_of(expressions: Iterable[str]) -> Column:
 
 
 def per_column(template: str, columns: Iterable[str]) -> Column:
-    """An array with ``template`` applied to each column, as in ``per_column("max({0})", tools)``."""
+    """An array of ``template`` for each column, as in ``per_column("max({0})", tools)``."""
     return array_of(template.format(quoted(name)) for name in columns)
 
 

@@ -14,7 +14,9 @@ _PARSED = rf"""
         select download_id,
                [
                    line
-                   for line in regexp_split_to_array(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n')
+                   for line in regexp_split_to_array(
+                       regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n'
+                   )
                    if line <> ''
                ] as lines
         from source_downloads

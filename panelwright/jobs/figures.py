@@ -52,7 +52,8 @@ def indicator_profile_by_outcome(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
     """Give the mean and range of each indicator when a tool was used and when it wasn't."""
-    profile = distributions.profile(_panel(spark, data_dir), TOOL, config.indicators, BINARY, COUNTRY)
+    panel = _panel(spark, data_dir)
+    profile = distributions.profile(panel, TOOL, config.indicators, BINARY, COUNTRY)
     return profile.withColumnsRenamed(_PANEL_TERMS)
 
 

@@ -30,7 +30,8 @@ INDICATOR_HISTOGRAMS = f"""
     ),
     ranges as (
         select indicator, outcome, count(*) as total,
-               min(x) - if(min(x) = max(x), 0.5, 0) as lo, max(x) + if(min(x) = max(x), 0.5, 0) as hi
+               min(x) - if(min(x) = max(x), 0.5, 0) as lo,
+               max(x) + if(min(x) = max(x), 0.5, 0) as hi
         from classed group by all
     ),
     counts as (

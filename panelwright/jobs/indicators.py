@@ -32,7 +32,9 @@ def _panels(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[st
 
 
 @job
-def credit_gap_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def credit_gap_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save credit to GDP, its trend and the gap between them per country and quarter."""
     return _saved_panel(indicators.CREDIT_GAP, spark, data_dir, output_dir)
 
@@ -78,7 +80,9 @@ def exchange_rate_panel(
 
 
 @job
-def policy_rate_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def policy_rate_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the highest monthly central bank rate of each quarter."""
     return _saved_panel(indicators.POLICY_RATES, spark, data_dir, output_dir)
 
@@ -99,7 +103,8 @@ def process_indicator_sources(
 @job
 def commercial_prices_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average commercial property prices per country, kind of property and quarter."""
-    return indicators.prices_by_property_type(read_table(spark, data_dir, "commercial_property_price"))
+    source = read_table(spark, data_dir, "commercial_property_price")
+    return indicators.prices_by_property_type(source)
 
 
 @job

@@ -96,7 +96,8 @@ def intensity_negative_binomial(
 ) -> DataFrame:
     """Estimate how each indicator moves the number of actions, allowing for overdispersion."""
     with _sample(spark, data_dir, config, counts=True) as sample:
-        return sample.fit(fit_negative_binomial).coefficients().select(*_INFERENCE, "alpha", "n_obs")
+        table = sample.fit(fit_negative_binomial).coefficients()
+    return table.select(*_INFERENCE, "alpha", "n_obs")
 
 
 @job
@@ -122,7 +123,7 @@ def model_fit_statistics(
 def marginal_effects(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Give the change in activation probability per standard deviation of non-collinear indicators."""
+    """Drop collinear indicators and give the change in probability per deviation of the rest."""
     with (
         analysis.period_cells(_rows(spark, data_dir, config), config.indicators) as cells,
         pooled(cells, analysis.not_collinear(cells, config.max_correlation)) as sample,
@@ -143,10 +144,8 @@ def activation_scores(
     with analysis.full_sample(rows, config.indicators) as sample:
         scorer = sample.fit(fit_logit).scorer()
     activated = analysis.is_active().cast("int").alias("activated")
-    tables = {
-        "activation_model": scorer.to_table(spark),
-        "activation_scores": scorer.score(rows).select(COUNTRY, PERIOD, TOOL, activated, "eta", "p_hat"),
-    }
+    scored = scorer.score(rows).select(COUNTRY, PERIOD, TOOL, activated, "eta", "p_hat")
+    tables = {"activation_model": scorer.to_table(spark), "activation_scores": scored}
     return Outputs.of(spark, "scores", output_dir).parquet_all(tables)["activation_scores"]
 
 
@@ -154,7 +153,7 @@ def activation_scores(
 def activation_score_histograms(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Give the histogram of fitted probabilities in quarters with an action and in those without."""
+    """Give the histograms of fitted probabilities in quarters with and without an action."""
     with _sample(spark, data_dir, config) as sample:
         scores = analysis.score_counts(sample.fit(fit_logit))
         return materialize(figures.score_distributions(scores))
@@ -209,7 +208,7 @@ def activation_logit_any_tool(
 ) -> DataFrame:
     """Model whether a country used any tool in a quarter, so that each quarter counts once."""
     quarters = robustness.without_tools(_rows(spark, data_dir, config), config.indicators)
-    with analysis.full_sample(quarters, config.indicators) as sample:
+    with analysis.full_sample(quarters, config.indicators, keys=[COUNTRY]) as sample:
         return sample.fit(fit_logit).coefficients().select("term", "coef", "std_error", "n_obs")
 
 
@@ -226,7 +225,7 @@ def activation_logit_by_tool(
 def country_models_with_fallback(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Fit each country's own logit and count model; ``method`` shows where a fallback was needed."""
+    """Fit each country's own logit and count model; ``method`` shows where one fell back."""
     fits = robustness.models_by_country(_rows(spark, data_dir, config), config.indicators)
     return fits.withColumn("stars", stars("p_value"))
 

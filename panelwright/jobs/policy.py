@@ -116,7 +116,10 @@ def main_tools_quarterly(
 ) -> DataFrame:
     """Save the main tools' quarterly totals and monthly maxima as two CSV tables."""
     keys = ["iso2", "policy_tool", "year_quarter"]
-    files = {"main_tool_totals": "obs_tightening_aggregated", "main_tool_maxima": "obs_tightening_binary"}
+    files = {
+        "main_tool_totals": "obs_tightening_aggregated",
+        "main_tool_maxima": "obs_tightening_binary",
+    }
     actions = policy.quarterly_actions(
         _tightening(spark, data_dir), policy.CODE_KEYS, policy.main_tools, separator=""
     )

@@ -126,7 +126,8 @@ def prune_collinear_indicators(
     return small_table(
         spark,
         collinearity(config.indicators, matrix, config.max_correlation),
-        "indicator string, indicator_no int, closest_earlier string, correlation double, kept boolean",
+        "indicator string, indicator_no int, closest_earlier string,"
+        " correlation double, kept boolean",
     )
 
 

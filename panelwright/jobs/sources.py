@@ -27,7 +27,7 @@ def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def value_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per source and country the values that panels read as 0, and show the bias it causes."""
+    """Count the values that panels read as 0, by source and country, and show the bias."""
     return observations.coercion_report(read_tables(spark, data_dir, SOURCES))
 
 
@@ -91,7 +91,7 @@ def export_non_financial_credit(
 def apply_country_scope(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the commercial price observations of the countries under study, with their attributes."""
+    """Save the commercial prices of the countries under study, with their attributes."""
     names = ["commercial_property_price", "country_scope"]
     prices, scope = read_tables(spark, data_dir, names).values()
     check_scope(scope)

@@ -22,7 +22,7 @@ _FIXED_ROWS = 5
 
 
 class Block:
-    """Some cells, sorted by group and level. ``x`` has a row per regressor and a column per cell."""
+    """Cells sorted by group and level. ``x`` has a row per regressor and a column per cell."""
 
     def __init__(self, matrix: np.ndarray):
         self.matrix = matrix

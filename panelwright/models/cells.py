@@ -68,7 +68,7 @@ class Cells:
 
     def block_columns(self, regressors: Sequence[str]) -> list[str]:
         """SQL for what a block holds after its group number, with the regressors standardized."""
-        z_scores = [f"{self.scales[name].z_score(name)} as z{i}" for i, name in enumerate(regressors)]
+        z_scores = (f"{self.scales[name].z_score(name)} as {quoted(name)}" for name in regressors)
         return ["level_no", "n_rows", "n_active", "count", *z_scores]
 
 
@@ -106,7 +106,7 @@ def collapse(
             F.expr("count(*) as n_cells"),
             F.expr("sum(n_rows) as n_rows"),
             F.expr("sum(n_active) as n_active"),
-            per_column("struct(sum(n_rows * {0}), min({0}), max({0}))", regressors).alias("columns"),
+            per_column("struct(sum(n_rows * {0}), min({0}), max({0}))", regressors).alias("x"),
         )
         parts = collect_bounded(totals.where("n_cells > 0"), MAX_LEVELS, f"values of {level}")
         means = {name: _mean(parts, position) for position, name in enumerate(regressors)}
@@ -127,13 +127,15 @@ def _mean(parts: Sequence[Row], position: int) -> float:
     """A regressor's mean. That of a constant is exact, so that its deviation is exactly 0."""
     if not parts:
         return 0.0
-    sums, lows, highs = zip(*(part.columns[position] for part in parts), strict=True)
+    sums, lows, highs = zip(*(part.x[position] for part in parts), strict=True)
     if min(lows) == max(highs):
         return float(lows[0])
     return sum(sums) / sum(part.n_rows for part in parts)
 
 
-def _spread_around(frame: DataFrame, means: dict[str, float]) -> tuple[dict[str, Scale], Correlations]:
+def _spread_around(
+    frame: DataFrame, means: dict[str, float]
+) -> tuple[dict[str, Scale], Correlations]:
     names = list(means)
     centered = {name: f"({quoted(name)} - {literal(mean)})" for name, mean in means.items()}
     pairs = [(name, other) for i, name in enumerate(names) for other in names[: i + 1]]

@@ -27,7 +27,7 @@ class DesignMatrix(NamedTuple):
     terms: DataFrame
 
     def term_sums(self, outcomes: dict[str, str]) -> DataFrame:
-        """Per term, its sum of squares and, under the given names, its product with each outcome."""
+        """Per term, its sum of squares and its product with each outcome, under the given name."""
         entries = self.rows.selectExpr("*", "posexplode(term_nos) as (position, term_no)")
         sums = entries.groupBy("term_no").agg(
             F.expr("sum(values[position] * values[position]) as sum_squares"),

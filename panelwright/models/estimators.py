@@ -140,10 +140,16 @@ def fit_logit(design: Design) -> Fit:
     evaluate = partial(design.evaluate, likelihood.logit)
     at_start = evaluate(start)
     free = independent_slopes(at_start)
-    parameters, at, converged = maximize(
-        evaluate, start, at_start, lambda groups, at, now: newton_step(at, now, free[groups])
-    )
-    return Fit(LOGIT, converged, free, *design.split(parameters), at.log_likelihood, solve(at, free))
+
+    def step_rule(groups: np.ndarray, at: Derivatives, now: np.ndarray) -> Step:
+        step = newton_step(at, now, free[groups])
+        # A likelihood above 1/2 needs every row on its right side, which is separation.
+        separated = (at.log_likelihood > math.log(0.5)) & ~step.converged
+        return step.failing(separated)
+
+    parameters, at, converged = maximize(evaluate, start, at_start, step_rule)
+    slopes, effects = design.split(parameters)
+    return Fit(LOGIT, converged, free, slopes, effects, at.log_likelihood, solve(at, free))
 
 
 def fit_l1_logit(design: Design, weight: float = 1.0) -> Fit:
@@ -179,9 +185,8 @@ def fit_negative_binomial(design: Design) -> Fit:
     free[:, n_regressors] = True
 
     def step_rule(groups: np.ndarray, at: Derivatives, now: np.ndarray) -> Step:
-        step = newton_step(at, now, free[groups])
         vanishing = now[:, n_regressors] < math.log(SMALLEST_ALPHA)
-        return Step(step.change, step.converged & ~vanishing, step.failed | vanishing)
+        return newton_step(at, now, free[groups]).failing(vanishing)
 
     parameters, at, converged = maximize(evaluate, start, at_start, step_rule)
     slopes, effects = design.split(parameters)

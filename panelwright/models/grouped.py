@@ -7,7 +7,7 @@ distributed passes. Both ways run the same estimators and give the same result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -70,7 +70,7 @@ def fit_by_group(cells: Cells, key: str, regressors: Sequence[str], models: Mode
     return concat(results)
 
 
-def _fit_in_task(report, cells: pa.Table) -> pa.Table:
+def _fit_in_task(report: Callable[[pa.Array, Design], pa.Table], cells: pa.Table) -> pa.Table:
     groups = pc.dictionary_encode(cells.column(0).combine_chunks())
     block = Block.of([groups.indices, *cells.columns[1:]])
     total = partial(local_total, block.pieces(_PIECE_CELLS))

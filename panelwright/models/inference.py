@@ -15,7 +15,8 @@ _NEARLY_NORMAL = 2e6
 def p_values(statistics: np.ndarray, dof: np.ndarray) -> np.ndarray:
     """Student's t with ``dof`` degrees of freedom, or the normal where those are infinite."""
     with np.errstate(invalid="ignore"):
-        return np.maximum(np.vectorize(_two_tails, otypes=[float])(statistics, dof), SMALLEST_P_VALUE)
+        tails = np.vectorize(_two_tails, otypes=[float])(statistics, dof)
+    return np.maximum(tails, SMALLEST_P_VALUE)
 
 
 def _two_tails(t: float, dof: float) -> float:
@@ -36,7 +37,8 @@ def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
     """The regularized function at x = 1 - rest, by the continued fraction of DLMF 8.17.22."""
     fraction = 1.0
     for m in range(200, 0, -1):
-        fraction = 1 + m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)) / fraction
-        fraction = 1 - (a + m - 1) * (a + b + m - 1) * x / ((a + 2 * m - 2) * (a + 2 * m - 1)) / fraction
+        even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = -(a + m - 1) * (a + b + m - 1) * x / ((a + 2 * m - 2) * (a + 2 * m - 1))
+        fraction = 1 + odd / (1 + even / fraction)
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
     return math.exp(a * math.log(x) + b * math.log(rest) - log_beta) / (a * fraction)

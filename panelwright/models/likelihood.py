@@ -139,7 +139,9 @@ def level_totals(n_groups: int, n_levels: int, block: Block) -> LevelTotals:
     return LevelTotals(*totals.T.reshape(len(values), n_groups, n_levels))
 
 
-def derivatives(family: Family, slopes: np.ndarray, effects: np.ndarray, block: Block) -> Derivatives:
+def derivatives(
+    family: Family, slopes: np.ndarray, effects: np.ndarray, block: Block
+) -> Derivatives:
     """A block's share of the derivatives.
 
     Cells whose effect is infinite are fitted perfectly and add nothing. A NaN effect marks a

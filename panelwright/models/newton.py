@@ -34,6 +34,10 @@ class Step(NamedTuple):
     converged: np.ndarray
     failed: np.ndarray
 
+    def failing(self, groups: np.ndarray) -> Step:
+        """The same step, with the marked groups given up."""
+        return Step(self.change, self.converged & ~groups, self.failed | groups)
+
 
 class Solution(NamedTuple):
     """The Newton step, the gain it promises, and the parts of the inverse information."""

@@ -102,9 +102,10 @@ class Model:
         cells, regressors, fit = self.sample.cells, self.sample.regressors, self.fit
         rate = self.sample.activation_rate if fit.method in (LOGIT, L1_LOGIT) else math.nan
         coef, std_error, p_value = (self._if_solved(values) for values in fit.estimates())
-        of_model = (fit.method, self._if_solved(fit.alpha), self._if_solved(fit.log_likelihood))
+        alpha, log_likelihood = self._if_solved(fit.alpha), self._if_solved(fit.log_likelihood)
+        of_model = (fit.method, alpha, log_likelihood, cells.n_rows)
         rows = [
-            (term, coef[i], std_error[i], p_value[i], coef[i] * rate * (1 - rate), *of_model, cells.n_rows)
+            (term, coef[i], std_error[i], p_value[i], coef[i] * rate * (1 - rate), *of_model)
             for i, term in enumerate(term_names(regressors, cells.levels))
             if all_terms or 1 <= i <= len(regressors)
         ]
@@ -114,7 +115,8 @@ class Model:
     def statistics(self) -> Statistics:
         """Call this while the sample is open: a count model's yardstick is a fit of its own."""
         cells, method = self.sample.cells, self.fit.method
-        n_params = len(term_names(self.sample.regressors, cells.levels)) + (method == NEGATIVE_BINOMIAL)
+        n_terms = len(term_names(self.sample.regressors, cells.levels))
+        n_params = n_terms + 1 if method == NEGATIVE_BINOMIAL else n_terms
         log_likelihood = self._if_solved(self.fit.log_likelihood)
         return Statistics(
             method=method,

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import quoted
 from panelwright.models import likelihood
-from panelwright.models.blocks import PACKED, Block, Total, distributed_total, packed_row, sum_by
+from panelwright.models.blocks import (
+    PACKED,
+    Block,
+    BlockFunction,
+    Total,
+    distributed_total,
+    packed_row,
+    sum_by,
+)
 from panelwright.models.cells import MIN_TASK_CELLS, Cells, numbered
 from panelwright.models.estimators import Design, Fit, fit_least_squares, fit_logit
 from panelwright.models.likelihood import Derivatives, Family, LevelTotals
@@ -81,12 +89,15 @@ def two_way_least_squares(cells: Cells, entity: str, regressors: Sequence[str])
 
 
 @contextmanager
-def _entity_blocks(cells: Cells, entity: str, regressors: Sequence[str]) -> Iterator[tuple[Total, int]]:
+def _entity_blocks(
+    cells: Cells, entity: str, regressors: Sequence[str]
+) -> Iterator[tuple[Total, int]]:
     large = cells.large_groups(entity)
     numbers = numbered(cells.with_level_no(), entity, large, "large_no", "left").selectExpr(
         quoted(entity), "coalesce(large_no, -1) as large_no", *cells.block_columns(regressors)
     )
-    place = F.when(F.col("large_no") < 0, F.xxhash64(entity)).otherwise(F.xxhash64(*numbers.columns))
+    kept_whole, scattered = F.xxhash64(entity), F.xxhash64(*numbers.columns)
+    place = F.when(F.col("large_no") < 0, kept_whole).otherwise(scattered)
     n_blocks = max(cells.n_tasks, math.ceil(cells.n_cells / MIN_TASK_CELLS))
     n_large = len(large)
     blocks = (
@@ -114,7 +125,9 @@ def _is_mixed(totals: LevelTotals) -> np.ndarray:
     return (totals.n_active > 0) & (totals.n_active < totals.n_rows)
 
 
-def _total_of_mixed(total: Total, levels: np.ndarray, large: np.ndarray, function) -> list[np.ndarray]:
+def _total_of_mixed(
+    total: Total, levels: np.ndarray, large: np.ndarray, function: BlockFunction
+) -> list[np.ndarray]:
     """Sum over the kept levels and large entities, and the other entities with both outcomes."""
 
     def of_mixed(block: Block) -> Sequence[np.ndarray]:
@@ -130,7 +143,8 @@ def _census(total: Total, n_levels: int, n_large: int) -> _Census:
     def of_block(block: Block) -> list[np.ndarray]:
         entities = np.array(_outcome_totals(block.group, n_large, block))
         n_small = np.array(np.count_nonzero(entities[0, n_large:]))
-        return [np.array(_outcome_totals(block.level, n_levels, block)), entities[:, :n_large], n_small]
+        levels = np.array(_outcome_totals(block.level, n_levels, block))
+        return [levels, entities[:, :n_large], n_small]
 
     levels, large, n_small = total(of_block)
     return _Census(LevelTotals(*levels), LevelTotals(*large), int(n_small))
@@ -153,7 +167,9 @@ def _result(fit: Fit, census: _Census, regressors: Sequence[str]) -> TwoWayFit:
     )
 
 
-def _derivatives(family: Family, slopes: np.ndarray, effects: np.ndarray, block: Block) -> Derivatives:
+def _derivatives(
+    family: Family, slopes: np.ndarray, effects: np.ndarray, block: Block
+) -> Derivatives:
     """A block's share of the derivatives, with its own entities' effects maximized out."""
     n_large, n_levels = effects.shape[1], slopes.shape[1] - len(block.x)
     n_entities = max(n_large, block.group.max(initial=-1) + 1)
@@ -187,9 +203,10 @@ def _derivatives(family: Family, slopes: np.ndarray, effects: np.ndarray, block:
 def _best_effects(family: Family, block: Block, offset: np.ndarray, n_entities: int) -> np.ndarray:
     """Each entity's effect, by Newton steps that bisect whenever they leave the known bracket."""
     totals = _outcome_totals(block.group, n_entities, block)
-    effects = -np.bincount(block.group, block.n_rows * offset, n_entities) * reciprocal(totals.n_rows)
+    per_row = reciprocal(totals.n_rows)
+    effects = -sum_by(block.group, block.n_rows * offset, n_entities) * per_row
     if family is likelihood.gaussian:
-        return effects + totals.count * reciprocal(totals.n_rows)
+        return effects + totals.count * per_row
 
     effects += np.log((totals.n_active + 0.5) / (totals.n_rows - totals.n_active + 0.5))
     low, high = np.full(n_entities, -np.inf), np.full(n_entities, np.inf)

@@ -67,7 +67,7 @@ def strip_endings(df: DataFrame, endings: Sequence[str]) -> DataFrame:
 def affix_values(
     df: DataFrame, keys: Collection[str], prefix: str = "", suffix: str = ""
 ) -> DataFrame:
-    """Mark every column but the keys with a prefix or suffix, so that panels can sit side by side."""
+    """Give every column but the keys a prefix or suffix, so that panels can sit side by side."""
     marked = {name: f"{prefix}{name}{suffix}" for name in df.columns if name not in keys}
     return rename_present(df, marked)
 

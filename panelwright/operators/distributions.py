@@ -73,7 +73,8 @@ def approx_percentiles(
         "n_values": "count({0})",
         "estimates": f"percentile_approx({{0}}, array({shares}), {accuracy})",
     }
-    sketched = aggregate_columns(_classed(df, outcome), ["outcome"], variables, "variable", measures)
+    rows = _classed(df, outcome)
+    sketched = aggregate_columns(rows, ["outcome"], variables, "variable", measures)
     return sketched.selectExpr("*", "posexplode(estimates) as (position, estimate)").select(
         "variable",
         "outcome",

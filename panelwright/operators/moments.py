@@ -35,7 +35,7 @@ class Scale(NamedTuple):
 
 
 def scale_aggregate(columns: Sequence[str]) -> Column:
-    """The aggregate that :func:`scales_from` reads, for callers with more to compute in the pass."""
+    """The aggregate that :func:`scales_from` reads, for a pass that computes more besides."""
     constant = "min({0}) = max({0})"
     mean = f"coalesce(if({constant}, min({{0}}), avg({{0}})), 0D)"
     deviation = f"coalesce(if({constant}, 0D, stddev_pop({{0}})), 0D)"
@@ -89,7 +89,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     positions = array_of(f"array({i}, {j})" for i, j in pairs).cast("array<array<int>>")
     per_pair = (
-        patterns.select("n", "sums", "squares", "products", F.posexplode(positions).alias("no", "at"))
+        patterns.select("*", F.posexplode(positions).alias("no", "at"))
         .selectExpr("*", "at[0] as i", "at[1] as j", "double(products[no]) as xy")
         .groupBy("i", "j")
         .agg(

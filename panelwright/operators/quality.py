@@ -46,6 +46,7 @@ def coverage_matrix(df: DataFrame, key: str) -> DataFrame:
 
 def missing_summary(df: DataFrame, copies: int = 1) -> DataFrame:
     """One row per column, ranked by its number of missing values."""
+    # The window sees one row per column, however long the table is.
     most_missing_first = Window.orderBy(F.desc("n_missing"), "column_name")
     return coverage(df, copies=copies).select(
         "column_name",

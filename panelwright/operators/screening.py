@@ -66,9 +66,10 @@ def separation(
     finite estimate. With ``also_by``, each of its groups is examined too; the rows for the whole
     table then have a null there.
     """
-    extremes = df.groupBy(*filter(None, [also_by])).agg(
+    groups, y = [also_by] if also_by else [], quoted(outcome)
+    extremes = df.groupBy(*groups).agg(
         *(
-            per_column(f"{take}(if({quoted(outcome)} = {side}, {{0}}, null))", variables).alias(name)
+            per_column(f"{take}(if({y} = {side}, {{0}}, null))", variables).alias(name)
             for name, (take, side) in _EXTREMES.items()
         )
     )
@@ -82,5 +83,5 @@ def separation(
         extremes = concat([extremes, overall])
     meet = "coalesce(min_active <= max_inactive and min_inactive <= max_active, false)"
     return unfold(extremes, "variable", variables, list(_EXTREMES)).select(
-        *filter(None, [also_by]), "variable", *_EXTREMES, F.expr(meet).alias("kept")
+        *groups, "variable", *_EXTREMES, F.expr(meet).alias("kept")
     )

@@ -85,10 +85,10 @@ def period_cells(
 
 @contextmanager
 def full_sample(
-    rows: DataFrame, indicators: Sequence[str], counts: bool = False
+    rows: DataFrame, indicators: Sequence[str], counts: bool = False, keys: Sequence[str] = ()
 ) -> Iterator[PooledSample]:
     """Model rows opened for fitting on all indicators and the period dummies."""
-    with period_cells(rows, indicators, counts) as cells, pooled(cells, indicators) as sample:
+    with period_cells(rows, indicators, counts, keys) as cells, pooled(cells, indicators) as sample:
         yield sample
 
 
@@ -116,7 +116,8 @@ def screened_sample(
         ranges = separation(cells.frame, indicators, BINARY).collect()
         if separating := [row.variable for row in ranges if not row.kept]:
             log.info("dropping %s: the ranges under the two outcomes don't meet", separating)
-        kept = [name for name in not_collinear(cells, config.max_correlation) if name not in separating]
+        independent = not_collinear(cells, config.max_correlation)
+        kept = [name for name in independent if name not in separating]
         if not kept:
             raise EmptyInputError("no indicator is left to use as a regressor")
         with pooled(cells, kept) as opened:
@@ -147,7 +148,7 @@ def effects(logit: Model) -> DataFrame:
 
 
 def score_counts(logit: Model) -> DataFrame:
-    """The logit's fitted probabilities as the ROC operators take them; none without a finite fit."""
+    """Fitted probabilities as the ROC operators take them; no rows without a finite fit."""
     scored = logit.scorer().score(logit.sample.cells.frame).where(F.lit(logit.converged))
     return scored.selectExpr("p_hat as score", "n_active", "n_rows - n_active as n_inactive")
 
@@ -156,7 +157,8 @@ def roc_tables(logit: Model) -> dict[str, DataFrame]:
     """The logit's ROC points on its own sample, and the area under them."""
     cells, scores = logit.sample.cells, score_counts(logit)
     sides = [f"{cells.n_active}L as n_active", f"{cells.n_rows - cells.n_active}L as n_inactive"]
-    return {"roc_points": roc_points(scores), "roc_auc": exact_auc(scores).selectExpr(*sides, "auc")}
+    area = exact_auc(scores).selectExpr(*sides, "auc")
+    return {"roc_points": roc_points(scores), "roc_auc": area}
 
 
 def run_analysis(dataset: DataFrame, config: AnalysisConfig, outputs: Outputs) -> AnalysisResult:
@@ -168,8 +170,8 @@ def run_analysis(dataset: DataFrame, config: AnalysisConfig, outputs: Outputs) -
             lambda: outputs.parquet_all(_descriptive_tables(sample, opened.regressors, config)),
             lambda: outputs.parquet_all(_model_tables(opened)),
         )
-    cells = opened.cells
-    return AnalysisResult(cells.n_rows, cells.n_active, opened.regressors, described | modelled, outputs)
+    cells, tables = opened.cells, described | modelled
+    return AnalysisResult(cells.n_rows, cells.n_active, opened.regressors, tables, outputs)
 
 
 def _descriptive_tables(

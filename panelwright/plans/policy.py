@@ -59,13 +59,26 @@ ID_NAMES = {
 SUBCATEGORY_TOOL = re.compile(r"(?P<tool>\w+?)_(?P<subcategory>hh|corp|gen|fx|fcd)")
 
 REQUIRED_COLUMNS = ("country", "obs_year", "obs_month")
-PANEL_KEYS = ("country", "country_code", "policy_tool", "advanced", "emerging", "year", "year_quarter")
+
+# The keys of the full panel, where a changed name or class splits a quarter, and of a plain one.
+PANEL_KEYS = (
+    "country",
+    "country_code",
+    "policy_tool",
+    "advanced",
+    "emerging",
+    "year",
+    "year_quarter",
+)
 CODE_KEYS = ("country_code", "policy_tool", "year_quarter")
+
 MEASURES = ("obs_agg", "obs_bin")
 _ENDINGS = tuple(SHEET_ENDINGS.values())
 
 
-def read_sheets(spark: SparkSession, folder: str, patterns: Mapping[str, str]) -> dict[str, DataFrame]:
+def read_sheets(
+    spark: SparkSession, folder: str, patterns: Mapping[str, str]
+) -> dict[str, DataFrame]:
     """Find each named sheet by its file pattern. A sheet without a match is an error."""
     return for_each(
         spark,
@@ -262,7 +275,8 @@ def validation_report(sheets: Sheets) -> DataFrame:
 def _validate(name: str, sheet: DataFrame) -> DataFrame:
     numeric = numeric_columns(sheet)
     for column in sheet.columns:
-        if column not in numeric and (column in ("obs_year", "obs_month") or column.endswith(_ENDINGS)):
+        should_be_numeric = column in ("obs_year", "obs_month") or column.endswith(_ENDINGS)
+        if should_be_numeric and column not in numeric:
             log.warning("the %s sheet's column %s is not numeric", name, column)
 
     lacking = {

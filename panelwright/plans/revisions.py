@@ -55,7 +55,7 @@ def upsert_credit_gap(source: DataFrame, downloads: DataFrame, outputs: Outputs)
 
 
 def refresh_policy_rates(source: DataFrame, downloads: DataFrame, outputs: Outputs) -> DataFrame:
-    """Bring the stored quarterly panel up to date, storing the panel of ``source`` first if none is.
+    """Bring the stored quarterly panel up to date, storing that of ``source`` first if none is.
 
     A maximum can't be updated from the new values alone, since a release may lower or withdraw
     the highest one. The touched quarters are therefore worked out again from their months. All
@@ -71,10 +71,9 @@ def refresh_policy_rates(source: DataFrame, downloads: DataFrame, outputs: Outpu
     )
 
     touched = revisions.select(*_quarter_of_month())
-    rates = concat(
-        [source.withColumn("released", F.lit(False)), ledger.read().withColumn("released", F.lit(True))]
-    )
-    months = materialize(_months_in(touched, rates).distinct())
+    original = source.withColumn("released", F.lit(False))
+    released = ledger.read().withColumn("released", F.lit(True))
+    months = materialize(_months_in(touched, concat([original, released])).distinct())
     before = POLICY_RATES.panel(months.where("not released"))
     after = POLICY_RATES.panel(latest_per_key(months, ledger.keys, ["released"]))
     quarters = concat([touched, after, before.withColumnRenamed("quarterly_max", "previous_max")])
@@ -85,7 +84,8 @@ def refresh_policy_rates(source: DataFrame, downloads: DataFrame, outputs: Outpu
 
 def _record(downloads: DataFrame, ledger: KeyedTable) -> DataFrame:
     """Enter the monthly policy rate revisions in the ledger and return them."""
-    found = latest_revisions(downloads, POLICY_RATES.source, ledger.keys, ["obs_value", "obs_status"])
+    values = ["obs_value", "obs_status"]
+    found = latest_revisions(downloads, POLICY_RATES.source, ledger.keys, values)
     revisions = materialize(found.where("freq = 'M'").where(is_month_key("time_period")))
     if ledger.version() is None:
         ledger.update(revisions)

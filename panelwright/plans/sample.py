@@ -141,7 +141,9 @@ def _model_columns(panel: DataFrame, indicators: Sequence[str]) -> list[str]:
 def _in_range(variables: DataFrame, config: AnalysisConfig) -> Column:
     if PERIOD not in variables.columns or not (config.first_period or config.last_period):
         return F.lit(True)
-    return in_period_range(PERIOD, config.first_period, config.last_period, config.period_comparison)
+    return in_period_range(
+        PERIOD, config.first_period, config.last_period, config.period_comparison
+    )
 
 
 def _counts_countries(variables: DataFrame, config: AnalysisConfig) -> bool:

@@ -79,9 +79,9 @@ class StreamOutputs:
 
     def append(self, name: str, rows: DataFrame) -> RunningJob:
         """Add each batch's rows to a Parquet folder, exactly once."""
-        folder = self.outputs.path(name)
+        spark, folder = rows.sparkSession, self.outputs.path(name)
         query = self._writer(name, rows).format("parquet").start(folder)
-        return RunningJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(folder))
+        return RunningJob([query], lambda: spark.read.schema(rows.schema).parquet(folder))
 
     def _writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -49,6 +49,7 @@ def latest_downloads(feed: DataFrame, sink: StreamOutputs) -> RunningJob:
 
 
 def scoped_policy_actions(feed: DataFrame, sink: StreamOutputs, scope: DataFrame) -> RunningJob:
-    """Publish every action of a country under study as it arrives, with the country's attributes."""
+    """Publish each action of a country under study as it arrives, along with its attributes."""
     attributes = ["country_name", "classification", "region"]
-    return sink.append("scoped_actions", within_scope(policy.taken_actions(feed), scope, attributes))
+    actions = within_scope(policy.taken_actions(feed), scope, attributes)
+    return sink.append("scoped_actions", actions)

@@ -124,7 +124,8 @@ def negative_binomial(x: pd.DataFrame, y: pd.Series) -> DenseFit:
         mu, low, high = np.exp(a @ coef), 1e-4, 1e7
         for _ in range(60):
             size = math.sqrt(low * high)
-            slope = (n_above / (size + j)).sum() + ((mu - y) / (size + mu) - np.log1p(mu / size)).sum()
+            per_row = (mu - y) / (size + mu) - np.log1p(mu / size)
+            slope = (n_above / (size + j)).sum() + per_row.sum()
             low, high = (size, high) if slope > 0 else (low, size)
         if np.abs(step).max() < 1e-11:
             break
@@ -132,7 +133,8 @@ def negative_binomial(x: pd.DataFrame, y: pd.Series) -> DenseFit:
     own = (n_above / (size + j) ** 2).sum() - ((mu**2 + size * y) / (size * (size + mu) ** 2)).sum()
     of_coef = a.T * (size * mu * (size + y) / (size + mu) ** 2) @ a
     covariance = np.linalg.inv(np.block([[of_coef, mixed[:, None]], [mixed, own]]))
-    return _named(x, coef, covariance, negative_binomial_log_likelihood(y, mu, 1 / size), mu, 1 / size)
+    log_likelihood = negative_binomial_log_likelihood(y, mu, 1 / size)
+    return _named(x, coef, covariance, log_likelihood, mu, 1 / size)
 
 
 def normal_p_values(fit: DenseFit) -> pd.Series:

@@ -46,8 +46,9 @@ class TestSample:
             kept = sample.prepare_sample(table(spark, self.SCHEMA, *rows), self.CONFIG)
         assert kept.dtypes[0] == ("policy_binary", "double")
         assert bag(kept) == bag([(1.0, 2.0, "loses one to a gap", "1990-Q1")])
-        for report in ("removed 5 of 6 rows", "lacks these columns: policy_intensity", "fewer than two"):
-            assert report in caplog.text
+        assert "removed 5 of 6 rows" in caplog.text
+        assert "lacks these columns: policy_intensity" in caplog.text
+        assert "fewer than two" in caplog.text
 
     def test_filters_without_their_column_are_skipped(self, spark, caplog):
         assert sample.prepare_sample(table(spark, "crg double", (1.0,)), self.CONFIG).count() == 1
@@ -87,7 +88,9 @@ class TestWholeAnalysis:
         assert terms.coef["negative_binomial"].equals(terms.coef["ols"])
 
     def test_collinear_and_separating_indicators_are_dropped(self, spark):
-        rows = [row | {"dsr": -2 * row["crnf"]} for row in panel_rows(lambda values: values.crg > 0)]
+        rows = [
+            row | {"dsr": -2 * row["crnf"]} for row in panel_rows(lambda values: values.crg > 0)
+        ]
         panel = input_table(spark, "analysis_panel", rows).drop("cbpol")
         with analysis.screened_sample(panel, DEFAULT_ANALYSIS) as screened:
             assert screened.regressors == ["crnf", "rpp", "cpp", "reer"]
@@ -95,7 +98,9 @@ class TestWholeAnalysis:
     def test_no_regressor_left_is_an_error(self, spark, outputs):
         panel = input_table(spark, "analysis_panel", panel_rows(lambda values: values.crg > 0))
         with pytest.raises(EmptyInputError, match="no indicator is left"):
-            analysis.run_analysis(panel, AnalysisConfig(indicators=["crg"], max_missing_ratio=1), outputs)
+            analysis.run_analysis(
+                panel, AnalysisConfig(indicators=["crg"], max_missing_ratio=1), outputs
+            )
 
 
 class TestWithoutAFit:

@@ -27,10 +27,14 @@ def read_csv(folder: str) -> pd.DataFrame:
 
 def write_sheets(folder: Path) -> str:
     write_input(folder, "policy_loosening", [MONTH])
-    return write_input(folder, "policy_tightening", [MONTH | {"ltv_t": 2}, MONTH | {"obs_month": 13}])
+    return write_input(
+        folder, "policy_tightening", [MONTH | {"ltv_t": 2}, MONTH | {"obs_month": 13}]
+    )
 
 
-def test_a_rerun_replaces_every_output_even_of_a_source_that_is_gone(spark, tmp_path, outputs, caplog):
+def test_a_rerun_replaces_every_output_even_of_a_source_that_is_gone(
+    spark, tmp_path, outputs, caplog
+):
     scope = [Country("NAM", "Isle", "NA"), Country("OLD", "", "NA")]
     first, second = tmp_path / "first", tmp_path / "second"
     write_input(first, "credit_gap", [GAP])
@@ -108,7 +112,11 @@ class TestPanels:
         assert bag(panel) == bag([("NA", "2005-Q3", None, -0.25)])
 
     def test_unknown_sources_and_zeroed_values_are_reported(self, spark, outputs, caplog):
-        rows = [GAP, GAP | {"cg_dtype": "A", "obs_value": "12d"}, GAP | {"cg_dtype": "C", "obs_value": None}]
+        rows = [
+            GAP,
+            GAP | {"cg_dtype": "A", "obs_value": "12d"},
+            GAP | {"cg_dtype": "C", "obs_value": None},
+        ]
         source = input_table(spark, "credit_gap", rows)
         saved = indicators.save_panels({"credit_gap": source, "rainfall": source}, outputs)
         assert list(saved) == ["credit_gap"]
@@ -170,7 +178,9 @@ class TestSheets:
         assert bag(report) == bag([("odd", 1, 0, 1, 1, 0, False)])
         assert "obs_year is not numeric" in caplog.text and "ltv_t is not numeric" in caplog.text
 
-    def test_filled_copies_are_saved_and_an_empty_sheet_only_warns(self, spark, tmp_path, outputs, caplog):
+    def test_filled_copies_are_saved_and_an_empty_sheet_only_warns(
+        self, spark, tmp_path, outputs, caplog
+    ):
         write_input(tmp_path, "policy_loosening", [])
         folder = write_input(tmp_path, "policy_tightening", [MONTH], "policy_tightening_2025")
         assert policy_jobs.load_policy_sheets(spark, folder, outputs.folder).count() == 1

@@ -41,7 +41,9 @@ def test_whatever_a_csv_writer_quotes_is_split_back(spark, documents):
     bodies = []
     for number, lines in enumerate(documents):
         text = io.StringIO()
-        csv.writer(text, quoting=csv.QUOTE_ALL if number % 2 else csv.QUOTE_MINIMAL).writerows(lines)
+        csv.writer(text, quoting=csv.QUOTE_ALL if number % 2 else csv.QUOTE_MINIMAL).writerows(
+            lines
+        )
         bodies.append((number, text.getvalue()))
     for row in split_documents(table(spark, "number int, body string", *bodies), "body").collect():
         header, *lines = documents[row.number]
@@ -57,7 +59,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_fields_are_found_by_their_first_heading(spark):
-    body = '\ufeff\r\nTITLE,OBS_VALUE,OBS_VALUE,freq\r\n"a, ""b""", NaN ,2,Q\r\ncut\r\n\r\n"",NA,,\r\n'
+    body = '\ufeff\r\nTITLE,OBS_VALUE,OBS_VALUE,freq\r\n'
+    body += '"a, ""b""", NaN ,2,Q\r\ncut\r\n\r\n"",NA,,\r\n'
     records = downloads.all_records(downloads_of(spark, download(1, body)))
     assert bag(records.select("record_no", "title", "obs_value", "freq")) == bag(
         [(1, 'a, "b"', " NaN ", None), (2, None, "NA", None)]
@@ -88,10 +91,13 @@ def test_ingesting_twice_saves_each_record_once(spark, outputs):
     )
     for _ in range(2):
         report = downloads.ingest(responses, outputs)
-    assert bag(report.drop("dataset")) == bag([(1, "ok", 1, 1), (2, "ok", 1, 0), (3, "empty", 0, 0)])
+    assert bag(report.drop("dataset")) == bag(
+        [(1, "ok", 1, 1), (2, "ok", 1, 0), (3, "empty", 0, 0)]
+    )
     assert len(list(Path(outputs.path("records")).glob("dataset=*"))) == 2
     saved = spark.read.parquet(outputs.path("records")).orderBy("download_id").collect()
-    assert [(row.obs_value, row.other_fields) for row in saved] == [("1", {}), ("3", {"GAUGE": "north"})]
+    assert [row.obs_value for row in saved] == ["1", "3"]
+    assert [row.other_fields for row in saved] == [{}, {"GAUGE": "north"}]
     assert list(pd.read_parquet(outputs.path("rejected/downloads")).reason) == ["empty"]
     bad_lines = pd.read_parquet(outputs.path("rejected/lines"))
     assert bad_lines[["line", "reason"]].values.tolist() == [["cut,off", "expected 4 fields"]]
@@ -105,7 +111,8 @@ def test_ingesting_fails_without_a_good_download(spark, outputs):
 
 def test_upserts_are_repeatable_and_ignore_older_releases(spark, outputs):
     stored = [
-        {"borrowers_cty": "NA", "cg_dtype": code, "time_period": "q", "obs_value": "1"} for code in "AAB"
+        {"borrowers_cty": "NA", "cg_dtype": code, "time_period": "q", "obs_value": "1"}
+        for code in "AAB"
     ]
     source = input_table(spark, "credit_gap", stored)
     newer = downloads_of(
@@ -132,7 +139,9 @@ class TestPolicyRateRefresh:
 
     @staticmethod
     def release(spark, day, lines):
-        return downloads_of(spark, download(day, RATE_HEADER + lines, "central_bank_policy_rate", day))
+        return downloads_of(
+            spark, download(day, RATE_HEADER + lines, "central_bank_policy_rate", day)
+        )
 
     def test_rates_fall_vanish_and_return(self, spark, source, outputs):
         first = self.release(spark, 1, "M,NA,2005-01,2,A\nM,NA,2005-04,4,M\nM,NA,2005-07,6,\n")
@@ -140,7 +149,9 @@ class TestPolicyRateRefresh:
             [("2005-Q1", 3, 5), ("2005-Q3", 6, None), ("2005-Q4", 1, 1)]
         )
         second = self.release(spark, 2, "M,NA,2005-02,1,A\nM,NA,2005-04,8,A\n")
-        expected = bag([("2005-Q1", 2, 5), ("2005-Q2", 8, 4), ("2005-Q3", 6, None), ("2005-Q4", 1, 1)])
+        expected = bag(
+            [("2005-Q1", 2, 5), ("2005-Q2", 8, 4), ("2005-Q3", 6, None), ("2005-Q4", 1, 1)]
+        )
         for releases in (second, first):
             assert bag(refresh_policy_rates(source, releases, outputs).drop("country")) == expected
 

@@ -109,7 +109,9 @@ class TestLogit:
         rows["active"] = rows.active.mask(rows.period == "p0", 0).mask(rows.period == "p3", 1)
         fit, mixed = fit_logit(design_of(rows)), dense.with_both_outcomes(rows, "period")
         assert list(fit.effects[0, [0, 3]]) == [-math.inf, math.inf]
-        assert_close(fit.slopes[0], dense.logit(dense.matrix(mixed, X, "period"), mixed.active).coef[X])
+        assert_close(
+            fit.slopes[0], dense.logit(dense.matrix(mixed, X, "period"), mixed.active).coef[X]
+        )
 
     def test_one_outcome_has_no_fit_of_either_kind(self):
         design = design_of(simulated().assign(active=0.0))
@@ -194,10 +196,13 @@ class TestAcrossTasks:
             models = {"activation": [fit_logit, fit_l1_logit]}
             fits = grouped.fit_by_group(collapsed, "country_code", X, models)
         fits = fits.toPandas().set_index(["country_code", "term"]).sort_index()
-        assert set(fits.method["never active"]) == {"none"} and fits.coef["never active"].isna().all()
+        assert set(fits.method["never active"]) == {"none"}
+        assert fits.coef["never active"].isna().all()
         for name in list(countries)[:4]:
             method = "l1_logit" if "separated" in name else "logit"
-            expected = getattr(dense, method)(dense.matrix(countries[name], X), countries[name].active)
+            expected = getattr(dense, method)(
+                dense.matrix(countries[name], X), countries[name].active
+            )
             assert set(fits.method[name]) == {method}
             assert_close(fits.coef[name], expected.coef.sort_index(), 1e-6)
 

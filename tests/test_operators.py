@@ -32,7 +32,9 @@ class TestColumns:
         assert selected.columns == ["b", "a"] and "gone" in caplog.text
 
     def test_renaming_is_simultaneous_and_ignores_absent_columns(self, spark):
-        swapped = columns.rename_present(table(spark, "a int, b int"), {"a": "b", "b": "a", "x": "y"})
+        swapped = columns.rename_present(
+            table(spark, "a int, b int"), {"a": "b", "b": "a", "x": "y"}
+        )
         assert swapped.columns == ["b", "a"]
 
     def test_only_endings_are_stripped_and_may_not_collide(self, spark):
@@ -53,7 +55,9 @@ class TestColumns:
 
 class TestReshape:
     def test_pivot_takes_copies_once_and_keeps_keys_with_other_codes(self, spark):
-        rows = table(spark, LONG, ("k", "A", 1.0), ("k", "A", 1.0), ("m", "X", 2.0), ("n", None, 3.0))
+        rows = table(
+            spark, LONG, ("k", "A", 1.0), ("k", "A", 1.0), ("m", "X", 2.0), ("n", None, 3.0)
+        )
         wide = reshape.strict_pivot(rows, ["key"], "code", "value", {"A": "a", "B": "b"})
         assert bag(wide) == bag([("k", 1.0, None), ("m", None, None), ("n", None, None)])
 
@@ -65,7 +69,9 @@ class TestReshape:
     def test_discovered_codes_become_sorted_columns_whatever_they_hold(self, spark):
         codes = ["b.1", "Z", "it's `x`", "é"]
         rows = table(spark, LONG, *(("k", code, 1.0) for code in codes))
-        assert reshape.strict_pivot(rows, ["key"], "code", "value").columns == ["key", *sorted(codes)]
+        assert reshape.strict_pivot(rows, ["key"], "code", "value").columns == [
+            "key", *sorted(codes)
+        ]
 
     def test_too_many_levels_fail_instead_of_being_cut(self, spark):
         with pytest.raises(TooManyValuesError):
@@ -85,13 +91,17 @@ class TestReshape:
 
 class TestAggregate:
     def test_roll_up_skips_null_keys_nan_and_text(self, spark):
-        rows = table(spark, LONG, ("k", "A", 1.0), ("k", "B", 3.0), ("k", "C", math.nan), (None, "A", 9))
+        rows = table(
+            spark, LONG, ("k", "A", 1.0), ("k", "B", 3.0), ("k", "C", math.nan), (None, "A", 9)
+        )
         assert bag(roll_up(rows, ["key"], F.avg)) == bag([("k", 2.0)])
         assert bag(roll_up(rows, ["key"], F.max)) == bag([("k", 3.0)])
 
     def test_the_latest_row_wins_even_with_a_null_value(self, spark):
         rows = table(spark, LONG, ("k", "1", 5.0), ("k", "2", None), ("m", "1", 7.0))
-        assert bag(latest_per_key(rows, ["key"], ["code"])) == bag([("k", "2", None), ("m", "1", 7.0)])
+        assert bag(latest_per_key(rows, ["key"], ["code"])) == bag(
+            [("k", "2", None), ("m", "1", 7.0)]
+        )
 
 
 class TestFilters:
@@ -147,7 +157,9 @@ class TestMerge:
             "good": table(spark, "key string, v int", ("k", 1)),
         }
         merged = merge_panels(panels, ["key"], "inner")
-        assert [row.asDict() for row in merged.collect()] == [{"key": "k", "empty_v": None, "good_v": 1}]
+        assert [row.asDict() for row in merged.collect()] == [
+            {"key": "k", "empty_v": None, "good_v": 1}
+        ]
         assert "empty" in caplog.text and "keyless" in caplog.text
 
     def test_of_two_columns_with_one_name_the_first_is_kept(self, spark):
@@ -166,7 +178,9 @@ class TestMerge:
             merge_panels({"a": table(spark, "key string", ("k",))}, [])
 
     def test_concat_aligns_by_name(self, spark):
-        stacked = concat([table(spark, "a int, b int", (1, 2)), table(spark, "c int, a int", (3, 4))])
+        stacked = concat(
+            [table(spark, "a int, b int", (1, 2)), table(spark, "c int, a int", (3, 4))]
+        )
         assert bag(stacked) == bag([(1, 2, None), (4, None, 3)])
 
 
@@ -213,14 +227,18 @@ class TestOrder:
             assert list(curve.point_no) == list(range(1, own.score.nunique() + 1))
 
     def test_approximate_auc_holds_its_bound_with_ties(self, spark, scored):
-        rows = spark.createDataFrame(scored).repartition(5).withColumn("gone", F.expr("double(null)"))
+        rows = spark.createDataFrame(scored).repartition(5).withColumn(
+            "gone", F.expr("double(null)")
+        )
         estimates = roc.approx_auc(rows, ["score", "gone"], F.col("n_active") > 0, 0.02)
         gone, score = estimates.orderBy("variable").collect()
         assert score.auc == pytest.approx(brute_force.auc(scored.n_active, scored.score), abs=0.02)
         assert tuple(gone) == ("gone", 0, 0, None)
 
     def test_one_class_has_no_auc(self, spark):
-        counts = table(spark, "score double, n_active int, n_inactive int", (0.0, 2, 0), (-0.0, 1, 0))
+        counts = table(
+            spark, "score double, n_active int, n_inactive int", (0.0, 2, 0), (-0.0, 1, 0)
+        )
         assert bag(roc.exact_auc(counts)) == bag([(3, 0, None)])
         assert bag(roc.roc_points(counts)) == bag([(1, 0.0, 3, 0, 1.0, None)])
 
@@ -276,10 +294,15 @@ class TestStatistics:
         rows = table(spark, "y double, x double", (0, 0), (0, 4), (0, None), (1, 7), (2, 9))
         bins = histograms(rows, ["x"], "y", 2).drop("variable")
         assert bag(bins) == bag(
-            [(0, 0, 0, 2, 1, 0.25), (0, 1, 2, 4, 1, 0.25), (1, 0, 6.5, 7, 0, 0), (1, 1, 7, 7.5, 1, 2)]
+            [(0, 0, 0, 2, 1, 0.25), (0, 1, 2, 4, 1, 0.25)]
+            + [(1, 0, 6.5, 7, 0, 0), (1, 1, 7, 7.5, 1, 2)]
         )
 
     def test_reports_on_an_empty_table(self, spark):
         empty = table(spark, "entity string, x double")
-        assert bag(quality.missing_summary(empty)) == bag([("entity", 0, 0, None, 1), ("x", 0, 0, None, 2)])
-        assert bag(quality.panel_shape(empty, "entity", "period")) == bag([(0, 2, None, None, 0, 0, 0)])
+        assert bag(quality.missing_summary(empty)) == bag(
+            [("entity", 0, 0, None, 1), ("x", 0, 0, None, 2)]
+        )
+        assert bag(quality.panel_shape(empty, "entity", "period")) == bag(
+            [(0, 2, None, None, 0, 0, 0)]
+        )

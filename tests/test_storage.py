@@ -19,7 +19,9 @@ AWKWARD = ["NA", "NaN", "007", " a ", "a,b", '"', 'x"y', "\\", "a\nb", "a\r\nb",
 
 class TestCsv:
     def test_saved_csv_reads_back_unchanged(self, spark, outputs):
-        rows = [(text, 0.1 + 0.2, True) for text in AWKWARD] + [("", -0.0, False), (None, None, None)]
+        rows = [(text, 0.1 + 0.2, True) for text in AWKWARD] + [
+            ("", -0.0, False), (None, None, None)
+        ]
         saved = outputs.csv("t", table(spark, "text string, x double, flag boolean", *rows))
         assert bag(saved) == bag(rows)
         for file in Path(outputs.path("t")).glob("*.csv"):
@@ -38,7 +40,9 @@ class TestCsv:
         assert (row.obs_value, row.value_type, row.ref_area) == ("1.5", "R", "NA")
 
     def test_an_exported_sheet_gets_its_declared_types(self, spark, tmp_path):
-        (tmp_path / "policy_tightening.csv").write_text("Country,Year,Month,LTV_T\nX,2005.0,7,1.0\n")
+        (tmp_path / "policy_tightening.csv").write_text(
+            "Country,Year,Month,LTV_T\nX,2005.0,7,1.0\n"
+        )
         sheet = read_table(spark, str(tmp_path), "policy_tightening")
         assert sheet.dtypes[1:] == [("obs_year", "int"), ("obs_month", "int"), ("ltv_t", "int")]
         assert bag(sheet) == bag([("X", 2005, 7, 1)])
@@ -97,8 +101,12 @@ class TestKeyedTable:
 
     def test_updates_deletions_and_compaction(self, spark, stored):
         before = stored.read()
-        stored.update(table(spark, self.CHANGES, ("a", 2, False), ("b", None, True), ("c", 2, False)))
-        stored.update(table(spark, self.CHANGES, ("a", 3, False), ("c", None, True), ("d", 3, False)))
+        stored.update(
+            table(spark, self.CHANGES, ("a", 2, False), ("b", None, True), ("c", 2, False))
+        )
+        stored.update(
+            table(spark, self.CHANGES, ("a", 3, False), ("c", None, True), ("d", 3, False))
+        )
         assert bag(stored.read()) == bag([("a", 3), ("d", 3)]) and not stored.superseded()
         stored.update(table(spark, self.CHANGES, ("b", 4, False)))
         assert bag(stored.read()) == bag([("a", 3), ("b", 4), ("d", 3)])

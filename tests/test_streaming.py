@@ -20,7 +20,8 @@ class Feed:
     """A landing folder and a job that is started anew on it for every run."""
 
     def __init__(self, spark, folder, outputs, table, job):
-        self.spark, self.folder, self.outputs, self.table, self.job = spark, folder, outputs, table, job
+        self.spark, self.folder, self.outputs = spark, folder, outputs
+        self.table, self.job = table, job
         self.folder.mkdir()
 
     def deliver(self, *rows):
@@ -115,5 +116,7 @@ def test_actions_are_published_once_per_listing(spark, feed_of):
     feed.deliver(MONTH | {"ltv_t": 2, "sum_17_t": 2}, MONTH | {"iso2": None, "ltv_t": 1}).run()
     actions = feed.deliver(MONTH | {"rr_fcd_t": 1}, MONTH | {"iso2": "ZZ", "ltv_t": 1}).run()
     assert bag(actions.select("year_month", "policy_tool", "obs", "country_name")) == bag(
-        ("2005-07", *action, name) for action in [("ltv", 2), ("rr_fcd", 1)] for name in ("NEW", "OLD")
+        ("2005-07", *action, name) for action in [("ltv", 2), ("rr_fcd", 1)] for name in (
+            "NEW", "OLD"
+        )
     )
