@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelwright.functions.expressions import as_column
+from panelwright.functions.expressions import array_of, as_column, literal
 
 MONTH_KEY_PATTERN = r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"
 QUARTER_KEY_FORM = r"([0-9]{4})-?Q([1-4])"
 
+UNKNOWN_QUARTER = "Q?"
+_QUARTER_OF_MONTH = [UNKNOWN_QUARTER, *(f"Q{(month + 2) // 3}" for month in range(1, 13))]
+
 
 def is_valid_month(year: Column | str, month: Column | str) -> Column:
     """Whether the year has four digits and the month is 1 to 12; false for nulls."""
@@ -17,15 +20,13 @@ def is_valid_month(year: Column | str, month: Column | str) -> Column:
     return year.isNotNull() & month.isNotNull() & year.between(1000, 9999) & month.between(1, 12)
 
 
-def quarter_number(month: Column | str) -> Column:
-    """1 to 4, or null for a month outside 1 to 12. Fractional months are truncated."""
-    month = as_column(month).try_cast("int")
-    return F.when(month.between(1, 12), F.ceil(month / 3).cast("int"))
-
-
 def quarter_label(month: Column | str) -> Column:
-    """``Q1`` to ``Q4``, or ``Q?`` for a month that is null or outside 1 to 12."""
-    return F.concat(F.lit("Q"), F.coalesce(quarter_number(month).cast("string"), F.lit("?")))
+    """``Q1`` to ``Q4``, or ``Q?`` for a month that is null or outside 1 to 12.
+
+    Fractional months are truncated.
+    """
+    labels = array_of(map(literal, _QUARTER_OF_MONTH))
+    return F.coalesce(F.get(labels, as_column(month).try_cast("int")), F.lit(UNKNOWN_QUARTER))
 
 
 def quarter_key(year: Column | str, month: Column | str, separator: str = "-") -> Column:
@@ -43,7 +44,7 @@ def month_key(year: Column | str, month: Column | str) -> Column:
 
 def quarter_end(year: Column | str, month: Column | str) -> Column:
     """The last day of the month's quarter; null for an invalid month."""
-    last_month = F.make_date(as_column(year), quarter_number(month) * 3, F.lit(1))
+    last_month = F.make_date(as_column(year), F.ceil(as_column(month) / 3) * 3, F.lit(1))
     return F.when(is_valid_month(year, month), F.last_day(last_month))
 
 
@@ -61,7 +62,7 @@ def month_of_key(key: Column | str) -> Column:
 def quarter_of_month_key(key: Column | str) -> Column:
     """``2005-Q3`` for ``2005-07``. Check the key with :func:`is_month_key` first."""
     key = as_column(key)
-    return F.concat(F.substring(key, 1, 5), quarter_label(month_of_key(key)))
+    return F.concat_ws("-", F.substring(key, 1, 4), quarter_label(month_of_key(key)))
 
 
 def canonical_quarter(text: Column | str) -> Column:

@@ -38,7 +38,7 @@ def histograms(
         .join(F.broadcast(ranges), keys)  # at most two rows per variable
         .groupBy(*keys, "low", "high", bin_no.alias("bin_no"))
         .agg(F.sum("_weight").alias("n"))
-        .groupBy(*keys, "low", "high")
+        .groupBy(*keys, "low", "high")  # at most one row per bin is left to collect
         .agg(
             F.expr("map_from_entries(collect_list(struct(bin_no, n))) as counts"),
             F.sum("n").alias("total"),

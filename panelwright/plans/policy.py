@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from panelwright.errors import EmptyInputError, SchemaError
-from panelwright.functions.expressions import per_column, quoted, sum_of
-from panelwright.functions.labels import decode, label_of
+from panelwright.functions.expressions import array_of, literal, per_column, quoted, sum_of
 from panelwright.functions.missing import missing_in_row
 from panelwright.functions.periods import (
     is_valid_month,
@@ -97,9 +96,15 @@ def tools(sheet: DataFrame) -> list[str]:
     return [name for name in count_columns(sheet) if name != SHEET_TOTAL]
 
 
+def split_tool(name: str) -> tuple[str, str]:
+    """The main tool in a tool's name, and its subcategory, which is empty for the main tool."""
+    match = SUBCATEGORY_TOOL.fullmatch(name)
+    return (match["tool"], match["subcategory"]) if match else (name, "")
+
+
 def main_tools(sheet: DataFrame) -> list[str]:
     """The tools that are no subcategory of another."""
-    return [name for name in tools(sheet) if not SUBCATEGORY_TOOL.fullmatch(name)]
+    return [name for name, subcategory in map(split_tool, tools(sheet)) if not subcategory]
 
 
 def lined_up(sheet: DataFrame) -> DataFrame:
@@ -144,16 +149,16 @@ def monthly_actions(sheet: DataFrame) -> DataFrame:
 
 def actions_by_subcategory(sheet: DataFrame) -> DataFrame:
     """One row per sheet row and tool, with ``rr_fcd`` split into tool ``rr`` and ``fcd``."""
-    parts = [match for name in tools(sheet) if (match := SUBCATEGORY_TOOL.fullmatch(name))]
-    cells = melt(filled(sheet), ["iso2", "obs_year", "obs_month"], tools(sheet), "column", "obs")
-    return cells.select(
+    names, subcategories = zip(*map(split_tool, tools(sheet)), strict=True)
+    folded = filled(sheet).select(
         "iso2",
         F.col("obs_year").alias("year"),
         F.col("obs_month").alias("month"),
-        decode("column", {part[0]: part["tool"] for part in parts}).alias("policy_tool"),
-        label_of("column", {part[0]: part["subcategory"] for part in parts}).alias("subcategory"),
-        "obs",
+        array_of(f"nullif({literal(name)}, '')" for name in subcategories).alias("subcategory"),
+        per_column("{0}", tools(sheet)).alias("obs"),
     )
+    cells = unfold(folded, "policy_tool", names, ["subcategory", "obs"])
+    return cells.select("iso2", "year", "month", "policy_tool", "subcategory", "obs")
 
 
 def taken_actions(sheet: DataFrame) -> DataFrame:

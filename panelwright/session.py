@@ -8,8 +8,7 @@ from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
     # Codes repeat and counts are mostly 0, so a row takes only a few bytes in Parquet or in a
-    # shuffle. Spark's usual sizes would put tens of millions of rows into one task.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    # shuffle. Spark's usual minimum sizes would give one task millions of rows while others idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streaming state has a row for every country and quarter, so it belongs on disk.

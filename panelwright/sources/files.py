@@ -1,7 +1,8 @@
-"""Finding files through the session's Hadoop file systems."""
+"""Finding and marking files through the session's Hadoop file systems."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from panelwright.errors import ConfigError, MissingInputError
@@ -16,8 +17,8 @@ def under(folder: str, path: str) -> str:
 
 def matches(spark: SparkSession, pattern: str, limit: int | None = None) -> list[str]:
     """The files and folders that match a glob pattern, sorted by path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    file_system, path = _locate(spark, pattern)
+    found = file_system.globStatus(path)
     count = 0 if found is None else len(found)
     return [found[i].getPath().toString() for i in range(count)[:limit]]
 
@@ -30,3 +31,20 @@ def find_one(spark: SparkSession, pattern: str) -> str:
     if len(found) > 1:
         raise ConfigError(f"{pattern} has more than one match: {', '.join(found)}")
     return found[0]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one already."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from panelwright.errors import ConfigError
 from panelwright.runtime import for_each, run_folder
-from panelwright.sources.files import under
+from panelwright.sources.files import exists, touch, under
 from panelwright.sources.tables import CSV_OPTIONS, read_saved_csv
 
 log = logging.getLogger(__name__)
@@ -22,23 +23,24 @@ MAX_CSV_ROWS_PER_FILE = 2_000_000
 class Outputs:
     """An output folder in which every table has a subfolder of its own.
 
-    Saving a table replaces its earlier or half-written version, so a job can simply be run
-    again. The output folder itself, and anything else in it, is left alone. Each method returns
-    the table as read back from its files, which also cuts its lineage.
+    Saving a table replaces the version, whole or half-written, that an earlier run saved, so a
+    job can simply be run again. Nothing else is ever replaced: a subfolder that the library didn't
+    make stops the job. Each method returns the table as read back from its files.
     """
 
     folder: str
+    is_new: bool = False
 
     @classmethod
     def of(cls, spark: SparkSession, job: str, folder: str | None = None) -> Outputs:
         """``folder`` if given, else a new one for this run in the session's shared folder."""
-        return cls(str(folder) if folder else run_folder(spark, job))
+        return cls(str(folder)) if folder else cls(run_folder(spark, job), is_new=True)
 
     def path(self, name: str) -> str:
         return under(self.folder, name)
 
     def within(self, name: str) -> Outputs:
-        return Outputs(self.path(name))
+        return Outputs(self.path(name), self.is_new)
 
     def parquet(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save as Parquet, with one folder per value of ``partition_by``."""
@@ -67,4 +69,17 @@ class Outputs:
 
     def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
         log.info("writing %s", self.path(name))
+        if self.is_new or self._claim(df.sparkSession, name):
+            return df.write
         return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+    def _claim(self, spark: SparkSession, name: str) -> bool:
+        """Mark a table's place as ours, and tell whether it is still free."""
+        parent, _, leaf = self.path(name).rpartition("/")
+        marker = f"{parent}/.{leaf}.panelwright"
+        if not exists(spark, self.path(name)):
+            touch(spark, marker)
+            return True
+        if not exists(spark, marker):
+            raise ConfigError(f"{self.path(name)} exists and is no output of an earlier run")
+        return False

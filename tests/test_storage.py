@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from panelwright import runtime
 from panelwright.errors import ConfigError, EmptyInputError, MissingInputError
+from panelwright.plans.observations import text_volume_report
+from panelwright.session import SQL_DEFAULTS, apply_defaults
 from panelwright.sources.catalog import CatalogEntry, load_catalog
 from panelwright.sources.keyed_table import DELETED, KeyedTable
 from panelwright.sources.tables import read_table
@@ -32,6 +34,8 @@ class TestCsv:
         outputs.csv("credit_gap", input_table(spark, "credit_gap", [*rows, {"obs_value": ""}]))
         loaded = read_table(spark, outputs.folder, "credit_gap")
         assert bag(loaded) == bag(input_table(spark, "credit_gap", [*rows, {}]))
+        volumes = text_volume_report({"credit_gap": loaded}).select("country", "comment_chars")
+        assert bag(volumes) == bag([*((text, len(text)) for text in AWKWARD), (None, 0)])
 
     def test_a_publisher_s_file_is_matched_by_heading(self, spark, tmp_path):
         text = '\ufeffOBS_VALUE,VALUE,"REF_AREA",TITLE\r\n1.5,R,NA,"two\r\nlines"\r\n'
@@ -89,6 +93,14 @@ class TestOutputs:
         assert bag(saved) == bag([("007", 2)])
         assert Path(outputs.path("notes.txt")).read_text() == "keep"
 
+    def test_a_folder_that_someone_else_made_is_not_replaced(self, spark, outputs):
+        theirs = Path(outputs.path("sample/theirs.txt"))
+        theirs.parent.mkdir(parents=True)
+        theirs.write_text("keep")
+        with pytest.raises(ConfigError, match="no output of an earlier run"):
+            outputs.parquet("sample", spark.range(1))
+        assert theirs.read_text() == "keep"
+
 
 class TestKeyedTable:
     CHANGES = f"key string, n int, {DELETED} boolean"
@@ -148,6 +160,14 @@ class TestRuntime:
         first, second = (runtime.run_folder(spark, "job") for _ in range(2))
         assert first != second and first.startswith(runtime.shared_folder(spark))
 
+    def test_defaults_never_override_a_chosen_setting(self, spark):
+        chosen, unset, *_ = SQL_DEFAULTS
+        spark.conf.set(chosen, "1m")
+        spark.conf.unset(unset)
+        settings = [apply_defaults(spark).conf.get(key) for key in (chosen, unset)]
+        spark.conf.set(chosen, SQL_DEFAULTS[chosen])
+        assert settings == ["1m", SQL_DEFAULTS[unset]]
+
     def test_concurrent_actions_all_end_before_a_failure_is_raised(self, spark):
         done = []
         with pytest.raises(ZeroDivisionError):
