@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -28,9 +29,9 @@ def series_key(code_columns: Sequence[str]) -> Column:
     return F.expr(f"concat_ws('.', {codes})")
 
 
-def display_name(name: Column | str) -> Column:
-    """A column name as an axis title: ``house_prices`` becomes ``House Prices``."""
-    return F.initcap(F.translate(as_column(name), "_", " "))
+def display_name(column: Column | str, names: Sequence[str]) -> Column:
+    """An axis title for each of ``names``: ``house_prices`` becomes ``House Prices``."""
+    return decode(column, {name: string.capwords(name, "_").replace("_", " ") for name in names})
 
 
 def stars(p_value: Column | str) -> Column:

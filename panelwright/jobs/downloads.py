@@ -12,19 +12,22 @@ from panelwright.sources.outputs import Outputs
 from panelwright.sources.tables import read_table, read_tables
 
 
+def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "source_downloads"))
+
+
 @job
 def ingest_source_downloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the records of good downloads by dataset, set the rest aside, and give each a status."""
-    downloads = spread(read_table(spark, data_dir, "source_downloads"))
-    return ingest(downloads, Outputs.of(spark, "ingest", output_dir))
+    return ingest(_downloads(spark, data_dir), Outputs.of(spark, "ingest", output_dir))
 
 
 @job
 def concat_download_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the CSV records of all successful fetches into one table, matching fields by heading."""
-    return all_records(spread(read_table(spark, data_dir, "source_downloads")))
+    return all_records(_downloads(spark, data_dir))
 
 
 @job

@@ -12,7 +12,7 @@ from panelwright.jobs.registry import job
 from panelwright.operators.columns import fill_blanks
 from panelwright.operators.merge import concat
 from panelwright.plans import policy, scope
-from panelwright.runtime import for_each, materialize, spread, together
+from panelwright.runtime import for_each, materialize, together
 from panelwright.sources.files import under
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.schemas import sheet_schema
@@ -90,7 +90,7 @@ def tightening_quarterly_panel(
     policy.check_sheet("tightening", sheet)
     actions, _ = together(
         spark,
-        lambda: policy.quarterly_actions(sheet).then(materialize).then(spread),
+        lambda: policy.quarterly_actions(sheet).then(materialize),
         lambda: outputs.parquet("rejected/policy_tightening", policy.undated_rows(sheet)),
     )
     outputs.csv("tightening_panel", actions.by_tool())
@@ -123,7 +123,7 @@ def main_tools_quarterly(
     actions = policy.quarterly_actions(
         _tightening(spark, data_dir), policy.CODE_KEYS, policy.main_tools, separator=""
     )
-    panel = actions.then(materialize).then(spread).by_tool().toDF(*keys, *files.values())
+    panel = actions.then(materialize).by_tool().toDF(*keys, *files.values())
     outputs = Outputs.of(spark, "main-tools", output_dir)
     for_each(spark, lambda name, measure: outputs.csv(name, panel.select(*keys, measure)), files)
     return panel

@@ -110,16 +110,12 @@ def screened_sample(
     if not indicators:
         raise EmptyInputError("the sample has none of the configured indicators")
     with period_cells(model_rows(sample, indicators), indicators, counts, [BINARY]) as cells:
-        if not cells.n_rows:
-            raise EmptyInputError("no row has all the variables that the models need")
         log.info("%d complete rows, %d of them with an action", cells.n_rows, cells.n_active)
         ranges = separation(cells.frame, indicators, BINARY).collect()
         if separating := [row.variable for row in ranges if not row.kept]:
             log.info("dropping %s: the ranges under the two outcomes don't meet", separating)
         independent = not_collinear(cells, config.max_correlation)
         kept = [name for name in independent if name not in separating]
-        if not kept:
-            raise EmptyInputError("no indicator is left to use as a regressor")
         with pooled(cells, kept) as opened:
             yield opened
 
@@ -165,6 +161,10 @@ def run_analysis(dataset: DataFrame, config: AnalysisConfig, outputs: Outputs) -
     """Prepare the sample, fit the three models and save all results, replacing earlier ones."""
     sample = outputs.parquet("sample", prepare_sample(dataset, config))
     with screened_sample(sample, config, counts=True) as opened:
+        if not opened.cells.n_rows:
+            raise EmptyInputError("no row has all the variables that the models need")
+        if not opened.regressors:
+            raise EmptyInputError("no indicator is left to use as a regressor")
         described, modelled = together(
             dataset.sparkSession,
             lambda: outputs.parquet_all(_descriptive_tables(sample, opened.regressors, config)),

@@ -49,7 +49,7 @@ def indicator_distributions(panel: DataFrame, indicators: Sequence[str]) -> Data
     bins = histograms(panel, indicators, BINARY, INDICATOR_BINS)
     return bins.select(
         F.col("variable").alias("indicator"),
-        display_name("variable").alias("display_name"),
+        display_name("variable", indicators).alias("display_name"),
         F.expr("* except (variable)"),
     )
 

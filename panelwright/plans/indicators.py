@@ -51,11 +51,15 @@ class Treatment:
     keep: str = "true"
     monthly: bool = False
 
+    def check(self, source: DataFrame) -> None:
+        """Fail if the source lacks a column that its panel needs."""
+        required = [SOURCES[self.source].country, *self.code_columns, "time_period", "obs_value"]
+        require_columns(source, required, self.source)
+
     def observations(self, source: DataFrame) -> DataFrame:
         """The rows that feed the panel, with its keys and ``value``, which is 0 for no number."""
+        self.check(source)
         country = SOURCES[self.source].country
-        required = [country, *self.code_columns, "time_period", "obs_value"]
-        require_columns(source, required, self.source)
         rows = complete_rows(source.where(self.keep), [country, "time_period"])
         derived = {"country": F.col(country), "number": to_number("obs_value")}
         if self.monthly:

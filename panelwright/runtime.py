@@ -67,13 +67,14 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or checkpoint that is about to grow or get costly.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small table whose rows are costly to process.
 
-    Input that already has enough partitions, as any large table does, is not shuffled.
+    A small file has few row groups, and each goes to one task however the file is split. A table
+    with more splits than there are cores, as any large one has, is not shuffled.
     """
-    cores = parallelism(df.sparkSession)
-    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores)
+    cores = parallelism(scan.sparkSession)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -11,6 +11,7 @@ from panelwright.config import DEFAULT_ANALYSIS, AnalysisConfig
 from panelwright.errors import EmptyInputError
 from panelwright.jobs import models
 from panelwright.jobs import sample as sample_jobs
+from panelwright.models.estimators import fit_logit
 from panelwright.plans import analysis, sample
 from panelwright.sources.schemas import INDICATORS
 from tests.support import bag, input_table, table, write_input
@@ -95,6 +96,11 @@ class TestWholeAnalysis:
         with analysis.screened_sample(panel, DEFAULT_ANALYSIS) as screened:
             assert screened.regressors == ["crnf", "rpp", "cpp", "reer"]
 
+    def test_screening_may_leave_nothing_to_estimate(self, spark):
+        panel = input_table(spark, "analysis_panel", panel_rows(lambda values: values.crg > 0))
+        with analysis.screened_sample(panel, AnalysisConfig(indicators=["crg"])) as screened:
+            assert analysis.effects(screened.fit(fit_logit)).isEmpty()
+
     def test_no_regressor_left_is_an_error(self, spark, outputs):
         panel = input_table(spark, "analysis_panel", panel_rows(lambda values: values.crg > 0))
         with pytest.raises(EmptyInputError, match="no indicator is left"):

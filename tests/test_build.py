@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelwright.config import BuildConfig, Country
 from panelwright.errors import EmptyInputError, MissingInputError, SchemaError
@@ -134,6 +135,19 @@ class TestPanels:
         folder = write_input(tmp_path, "credit_gap", [GAP | {"cg_dtype": None}])
         assert indicator_jobs.pivot_discovered_codes(spark, folder).isEmpty()
 
+    def test_cardinality_estimates_ignore_repeats_and_order(self, spark):
+        rows = spark.range(0, 50_000, 1, 1).selectExpr(
+            "string(id % 3000) as borrowers_cty",
+            "string(id % 7) as cg_dtype",
+            "string(id) as time_period",
+        )
+        again = rows.union(rows).repartition(5)
+        reports = [
+            observations.cardinality_report({"credit_gap": source}) for source in (rows, again)
+        ]
+        assert reports[0].collect() == reports[1].withColumn("n_rows", F.lit(50_000)).collect()
+        assert reports[0].first()[2:] == pytest.approx([3000, 21_000, 50_000], rel=0.05)
+
     def test_unfit_sources_are_told_apart(self, spark):
         sources = {
             "empty": input_table(spark, "credit_gap", []),

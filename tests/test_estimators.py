@@ -1,14 +1,17 @@
 """The estimators on simulated rows: hard cases, failures, and samples split over many tasks."""
 
 import math
+import subprocess
+import sys
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from panelwright.models import blocks, cells, grouped
+from panelwright.models import blocks, cells, grouped, two_way
 from panelwright.models.blocks import Block, local_total
 from panelwright.models.cells import collapse
 from panelwright.models.estimators import (
@@ -46,7 +49,9 @@ def design_of(rows, regressors=X):
     level, levels = pd.factorize(rows.period, sort=True)
     ones = np.ones(len(rows))
     block = Block.of([0 * ones, level, ones, rows.active, rows.y, *rows[regressors].T.to_numpy()])
-    return Design.of(partial(local_total, block.pieces(100)), 1, len(levels), len(regressors))
+    return Design.of(
+        partial(local_total, block.pieces(len(rows) // 5 + 1)), 1, len(levels), len(regressors)
+    )
 
 
 def assert_same_fit(fit, expected):
@@ -154,6 +159,14 @@ class TestLeastSquares:
         assert_close(np.log(p_values(t_values, dof)), np.log(expected))
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    shipped = cloudpickle.dumps(
+        [grouped._fit_in_task, grouped._report, two_way._derivatives, fit_l1_logit]
+    )
+    load = "import pickle, sys; sys.modules['panelwright'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)
+
+
 class TestAcrossTasks:
     """With a tiny share per task, the hot country is split and sums take several stages."""
 

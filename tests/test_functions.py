@@ -88,7 +88,7 @@ def test_stars_need_a_p_value_strictly_below_the_level(spark):
 
 def test_display_names(spark):
     expected = {"house_prices": "House Prices", "CRG": "Crg"}
-    assert_maps(spark, "name string", labels.display_name("name"), expected)
+    assert_maps(spark, "name string", labels.display_name("name", list(expected)), expected)
 
 
 def test_nan_is_missing_but_zero_and_empty_text_are_not(spark):
