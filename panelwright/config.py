@@ -11,7 +11,7 @@ from panelwright.errors import ConfigError
 from panelwright.operators.filters import Comparison
 from panelwright.sources.catalog import DEFAULT_CATALOG, CatalogEntry
 from panelwright.sources.schemas import INDICATORS, OUTCOMES, SHEET_ENDINGS
-from panelwright.sources.tables import table_pattern
+from panelwright.sources.tables import SHEET_PATTERNS, table_pattern
 
 Settings = TypeVar("Settings")
 
@@ -72,8 +72,8 @@ class BuildConfig:
     input_dir: str
     output_dir: str | None = None
     sheet: str = "tightening"
-    tightening_pattern: str = "policy_tightening*"
-    loosening_pattern: str = "policy_loosening*"
+    tightening_pattern: str = SHEET_PATTERNS["tightening"]
+    loosening_pattern: str = SHEET_PATTERNS["loosening"]
     scope_pattern: str = table_pattern("country_scope")
     sources: Sequence[CatalogEntry] = DEFAULT_CATALOG
     countries: Sequence[Country] = ()

@@ -20,13 +20,20 @@ def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_source_downloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the records of good downloads by dataset, set the rest aside, and give each a status."""
+    """Save the records of good downloads by dataset, set the rest aside, and give each a status.
+
+    A failed fetch or an error page doesn't stop the load; it fails only if nothing is usable.
+    """
     return ingest(_downloads(spark, data_dir), Outputs.of(spark, "ingest", output_dir))
 
 
 @job
 def concat_download_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the CSV records of all successful fetches into one table, matching fields by heading."""
+    """Put the CSV records of all successful fetches into one table, matching fields by heading.
+
+    Responses differ in which columns they have and in what order. Fields stay text, and lines of
+    the wrong length are left out.
+    """
     return all_records(_downloads(spark, data_dir))
 
 
@@ -34,7 +41,11 @@ def concat_download_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_credit_gap_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Revise and extend the stored credit-to-GDP observations with the newest downloaded values."""
+    """Revise and extend the stored credit-to-GDP observations with the newest downloaded values.
+
+    ``change_type`` tells whether a row was kept, updated or inserted, and ``download_id`` where
+    its value came from. Give the same ``output_dir`` again to apply further downloads.
+    """
     source, downloads = read_tables(spark, data_dir, ["credit_gap", "source_downloads"]).values()
     return upsert_credit_gap(source, downloads, Outputs.of(spark, "revisions", output_dir))
 
@@ -43,7 +54,11 @@ def upsert_credit_gap_revisions(
 def refresh_policy_rate_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored policy rate panel for raised, lowered, new and withdrawn monthly rates."""
+    """Update the stored policy rate panel for raised, lowered, new and withdrawn monthly rates.
+
+    ``previous_max`` is the value before any release. A quarter whose months were all withdrawn
+    disappears. Give the same ``output_dir`` again to apply further downloads.
+    """
     names = ["central_bank_policy_rate", "source_downloads"]
     source, downloads = read_tables(spark, data_dir, names).values()
     return refresh_policy_rates(source, downloads, Outputs.of(spark, "revisions", output_dir))

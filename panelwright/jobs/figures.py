@@ -27,7 +27,10 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def policy_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the activation rate and mean intensity over the quarters, with crises marked."""
+    """Follow the activation rate and mean intensity over the quarters, with crises marked.
+
+    ``policy_binary`` is taken as it is, so a month with two actions counts twice in the rate.
+    """
     return figures.trends(_panel(spark, data_dir))
 
 
@@ -35,7 +38,11 @@ def policy_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_correlations(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Correlate each pair of indicators over all rows that have both."""
+    """Correlate each pair of indicators over all rows that have both.
+
+    ``n_pairs`` tells how many rows a correlation rests on, since the indicators start in different
+    years.
+    """
     return figures.correlation_triangle(_panel(spark, data_dir), config.indicators)
 
 
@@ -43,7 +50,11 @@ def indicator_correlations(
 def indicator_histograms(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Give each indicator's histogram in quarters with an action and in those without."""
+    """Give each indicator's histogram in quarters with an action and in those without.
+
+    Densities make the two comparable, though actions are rare. Outcomes other than 0 and 1 are
+    left out.
+    """
     return figures.indicator_distributions(_panel(spark, data_dir), config.indicators)
 
 
@@ -51,7 +62,10 @@ def indicator_histograms(
 def indicator_profile_by_outcome(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Give the mean and range of each indicator when a tool was used and when it wasn't."""
+    """Give the mean and range of each indicator when a tool was used and when it wasn't.
+
+    ``n_countries`` shows when a difference rests on only a few countries.
+    """
     panel = _panel(spark, data_dir)
     profile = distributions.profile(panel, TOOL, config.indicators, BINARY, COUNTRY)
     return profile.withColumnsRenamed(_PANEL_TERMS)
@@ -61,7 +75,11 @@ def indicator_profile_by_outcome(
 def approx_indicator_quantiles(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Estimate each indicator's percentiles by outcome, to within 0.1% of their rank."""
+    """Estimate each indicator's percentiles by outcome, to within 0.1% of their rank.
+
+    Unlike means, they show whether actions cluster in the tails. The panel is read once and never
+    sorted.
+    """
     estimates = distributions.approx_percentiles(
         _panel(spark, data_dir), config.indicators, BINARY, PERCENTILES, PERCENTILE_RANK_ERROR
     )
@@ -72,7 +90,11 @@ def approx_indicator_quantiles(
 def indicator_roc_curves(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Trace the full ROC curve of each indicator as a signal that an action is taken."""
+    """Trace the full ROC curve of each indicator as a signal that an action is taken.
+
+    Each point gives the hits and false alarms of warning whenever the indicator reaches that
+    threshold.
+    """
     scores = roc.variables_as_scores(_panel(spark, data_dir), [], config.indicators, is_active())
     return roc.roc_points(scores, ["variable"]).withColumnsRenamed(_PANEL_TERMS)
 
@@ -81,7 +103,10 @@ def indicator_roc_curves(
 def indicator_auc_by_tool(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Measure exactly how well each indicator alone ranks the quarters in which a tool was used."""
+    """Measure exactly how well each indicator alone ranks the quarters in which a tool was used.
+
+    An AUC of 0.5 is no signal, and one below it means that low values go with action.
+    """
     rows = complete_rows(_panel(spark, data_dir), [TOOL])
     scores = roc.variables_as_scores(rows, [TOOL], config.indicators, is_active())
     return roc.exact_auc(scores, [TOOL, "variable"]).withColumnsRenamed(_PANEL_TERMS)
@@ -91,6 +116,9 @@ def indicator_auc_by_tool(
 def approx_indicator_auc(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Estimate each indicator's AUC to within 0.002, without sorting or shuffling the panel."""
+    """Estimate each indicator's AUC to within 0.002, without sorting or shuffling the panel.
+
+    Use it when the panel is too large to be worth an exact curve. The row counts are exact.
+    """
     estimates = roc.approx_auc(_panel(spark, data_dir), config.indicators, is_active(), AUC_ERROR)
     return estimates.withColumnsRenamed(_PANEL_TERMS)

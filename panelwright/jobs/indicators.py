@@ -1,17 +1,19 @@
-"""Jobs that turn raw sources into country and quarter panels, and merge those."""
+"""Jobs that turn raw sources into country and quarter panels, and merge those.
+
+In every panel, a value that is no number counts as 0, and rows without a country or period are
+left out. Where a cell takes one value, copies count once and two different values fail the job.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwright.jobs.registry import job
-from panelwright.operators.merge import concat
+from panelwright.operators.merge import concat_as
 from panelwright.plans import indicators
 from panelwright.plans.indicators import PANEL_KEYS, TREATMENTS, Treatment
-from panelwright.runtime import for_each
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.tables import read_table, read_tables
 
@@ -24,18 +26,17 @@ def _saved_panel(
 
 
 def _panels(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return for_each(
-        spark,
-        lambda name, treatment: treatment.panel(read_table(spark, data_dir, name)),
-        {name: TREATMENTS[name] for name in names},
-    )
+    return indicators.panels_of(read_tables(spark, data_dir, names))
 
 
 @job
 def credit_gap_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save credit to GDP, its trend and the gap between them per country and quarter."""
+    """Save credit to GDP, its trend and the gap between them per country and quarter.
+
+    The gap is the column ``trend_actual``. The analysis uses the trend, ``trend_hp_filter``.
+    """
     return _saved_panel(indicators.CREDIT_GAP, spark, data_dir, output_dir)
 
 
@@ -43,7 +44,11 @@ def credit_gap_panel(
 def total_credit_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save break-adjusted credit at market value, in percent of GDP, by borrower and lender."""
+    """Save break-adjusted credit at market value, in percent of GDP, by borrower and lender.
+
+    Five borrower sectors and two groups of lenders, all sectors and domestic banks, make ten
+    columns.
+    """
     return _saved_panel(indicators.TOTAL_CREDIT, spark, data_dir, output_dir)
 
 
@@ -51,7 +56,10 @@ def total_credit_panel(
 def debt_service_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the debt service ratios of households, firms and the private sector as a whole."""
+    """Save the debt service ratios of households, firms and the private sector as a whole.
+
+    The ratio is the share of income that goes to interest and repayments.
+    """
     return _saved_panel(indicators.DEBT_SERVICE, spark, data_dir, output_dir)
 
 
@@ -59,7 +67,10 @@ def debt_service_panel(
 def residential_price_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save real house prices as an index and as a yearly change."""
+    """Save real house prices as an index and as a yearly change.
+
+    Nominal series are left out, so that inflation doesn't pass for a housing boom.
+    """
     return _saved_panel(indicators.RESIDENTIAL_PRICES, spark, data_dir, output_dir)
 
 
@@ -67,7 +78,11 @@ def residential_price_panel(
 def commercial_price_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the mean of each country's quarterly commercial property price series."""
+    """Save the mean of each country's quarterly commercial property price series.
+
+    Countries publish very different sets of series, so all areas, types and compilers are averaged
+    alike. Series priced in USD, AED or PHP are left out.
+    """
     return _saved_panel(indicators.COMMERCIAL_PRICES, spark, data_dir, output_dir)
 
 
@@ -75,7 +90,10 @@ def commercial_price_panel(
 def exchange_rate_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save quarterly means of the monthly nominal and real broad-basket exchange rates."""
+    """Save quarterly means of the monthly nominal and real broad-basket exchange rates.
+
+    A quarter's mean is over the months that it has. Rows with a malformed month are set aside.
+    """
     return _saved_panel(indicators.EXCHANGE_RATES, spark, data_dir, output_dir)
 
 
@@ -83,7 +101,11 @@ def exchange_rate_panel(
 def policy_rate_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the highest monthly central bank rate of each quarter."""
+    """Save the highest monthly central bank rate of each quarter.
+
+    Months that the source marks as missing are skipped, and rows with a malformed month are set
+    aside.
+    """
     return _saved_panel(indicators.POLICY_RATES, spark, data_dir, output_dir)
 
 
@@ -91,18 +113,22 @@ def policy_rate_panel(
 def process_indicator_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save all seven panels as CSV, and describe each value column as it was saved."""
+    """Save all seven panels as CSV, and describe each value column as it was saved.
+
+    The counts and sums are taken from the files, so a recipient can check a copy against them.
+    """
     sources = read_tables(spark, data_dir, TREATMENTS)
     panels = indicators.save_panels(sources, Outputs.of(spark, "panels", output_dir), Outputs.csv)
-    return concat(
-        indicators.describe_panel(panel, PANEL_KEYS).select(F.lit(name).alias("dataset"), "*")
-        for name, panel in panels.items()
-    )
+    totals = {name: indicators.describe_panel(panel, PANEL_KEYS) for name, panel in panels.items()}
+    return concat_as("dataset", totals)
 
 
 @job
 def commercial_prices_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average commercial property prices per country, kind of property and quarter."""
+    """Average commercial property prices per country, kind of property and quarter.
+
+    It shows what the overall average hides, such as offices falling while shops rise.
+    """
     source = read_table(spark, data_dir, "commercial_property_price")
     return indicators.prices_by_property_type(source)
 
@@ -111,29 +137,41 @@ def commercial_prices_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_discovered_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the credit gap source with a column for every code found, and describe those columns."""
+    """Save the credit gap source with a column for every code found, and describe those columns.
+
+    The regular panel has fixed columns and would ignore a series that the publisher adds. A code
+    without a label is its own column name.
+    """
     source = read_table(spark, data_dir, "credit_gap")
     return indicators.save_all_credit_gap_codes(source, Outputs.of(spark, "pivot", output_dir))
 
 
 @job
 def merge_indicator_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the seven panels side by side, keeping every country quarter that any of them has."""
+    """Put the seven panels side by side, keeping every country quarter that any of them has.
+
+    Each value column is prefixed with its source's name, and is null where that source has no row.
+    """
     return indicators.merge_indicators(_panels(spark, data_dir, TREATMENTS))
 
 
 @job
 def merge_indicator_panels_inner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the seven panels side by side for the country quarters that all of them have."""
+    """Put the seven panels side by side for the country quarters that all of them have.
+
+    An empty source doesn't empty the result: it is skipped, and its columns are null.
+    """
     return indicators.merge_indicators(_panels(spark, data_dir, TREATMENTS), "inner")
 
 
 @job
 def merge_indicator_panels_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge credit gap, debt service and policy rate on the first one's keys, and on the last's."""
+    """Merge credit gap, debt service and policy rate on the first one's keys, and on the last's.
+
+    ``merge_mode`` is ``left`` or ``right``. The merges go step by step, so in the second a credit
+    gap value survives only if debt service has its key too.
+    """
     names = ["credit_gap", "debt_service_ratio", "central_bank_policy_rate"]
     panels = _panels(spark, data_dir, names)
-    return concat(
-        indicators.merge_indicators(panels, how).select(F.lit(how).alias("merge_mode"), "*")
-        for how in ("left", "right")
-    )
+    merges = {how: indicators.merge_indicators(panels, how) for how in ("left", "right")}
+    return concat_as("merge_mode", merges)

@@ -63,7 +63,11 @@ def run_policy_analysis(
     output_dir: str | None = None,
     config: AnalysisConfig = DEFAULT_ANALYSIS,
 ) -> DataFrame:
-    """Run the whole analysis: sample, screening, three models with fallbacks and figure tables."""
+    """Run the whole analysis: sample, screening, three models with fallbacks and figure tables.
+
+    Returns the indicators' estimates in each model. All coefficients, fit statistics, the sample
+    summary and the figure tables are saved.
+    """
     panel = read_table(spark, data_dir, "analysis_panel")
     result = analysis.run_analysis(panel, config, Outputs.of(spark, "analysis", output_dir))
     return result.indicator_coefficients().select(
@@ -75,7 +79,11 @@ def run_policy_analysis(
 def activation_logit(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Estimate how each indicator moves the log-odds of a policy action."""
+    """Estimate how each indicator moves the log-odds of a policy action.
+
+    A period in which every row has the same outcome counts in ``n_obs`` but says nothing about the
+    indicators.
+    """
     with _sample(spark, data_dir, config) as sample:
         return sample.fit(fit_logit).coefficients().select(*_INFERENCE, "n_obs")
 
@@ -84,7 +92,10 @@ def activation_logit(
 def activation_logit_l1(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Fit the L1-penalized logit, which has a solution even under separation but no p-values."""
+    """Fit the L1-penalized logit, which has a solution even under separation but no p-values.
+
+    The penalty has weight 1 and covers the indicators and period dummies, not the intercept.
+    """
     with _sample(spark, data_dir, config) as sample:
         table = sample.fit(fit_l1_logit).coefficients()
     return table.select("term", "coef", "p_value", "log_likelihood", "n_obs")
@@ -94,7 +105,10 @@ def activation_logit_l1(
 def intensity_negative_binomial(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Estimate how each indicator moves the number of actions, allowing for overdispersion."""
+    """Estimate how each indicator moves the number of actions, allowing for overdispersion.
+
+    The variance is mu + alpha * mu**2. There is no fit if a count is negative or alpha tends to 0.
+    """
     with _sample(spark, data_dir, config, counts=True) as sample:
         table = sample.fit(fit_negative_binomial).coefficients()
     return table.select(*_INFERENCE, "alpha", "n_obs")
@@ -104,7 +118,10 @@ def intensity_negative_binomial(
 def intensity_ols(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Fit the number of actions by least squares, and list every term including the dummies."""
+    """Fit the number of actions by least squares, and list every term including the dummies.
+
+    It is the simplest cross-check of the count model. Standard errors are the classical ones.
+    """
     with _sample(spark, data_dir, config, counts=True) as sample:
         table = sample.fit(fit_least_squares).coefficients(all_terms=True)
     return table.select(*_INFERENCE, "n_obs")
@@ -114,7 +131,10 @@ def intensity_ols(
 def model_fit_statistics(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Compare the logit, count and linear models by likelihood, AIC and explained variation."""
+    """Compare the logit, count and linear models by likelihood, AIC and explained variation.
+
+    No fallback is used here, so a model without a fit shows as nulls.
+    """
     with _sample(spark, data_dir, config, counts=True) as sample:
         return analysis.fit_statistics(analysis.fit_models(sample, fallbacks={})).drop("method")
 
@@ -123,7 +143,11 @@ def model_fit_statistics(
 def marginal_effects(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Drop collinear indicators and give the change in probability per deviation of the rest."""
+    """Drop collinear indicators and give the change in probability per deviation of the rest.
+
+    Effects are taken at the sample's activation rate, which makes log-odds readable as changes
+    in probability.
+    """
     with (
         analysis.period_cells(_rows(spark, data_dir, config), config.indicators) as cells,
         pooled(cells, analysis.not_collinear(cells, config.max_correlation)) as sample,
@@ -139,7 +163,11 @@ def activation_scores(
     output_dir: str | None = None,
     config: AnalysisConfig = DEFAULT_ANALYSIS,
 ) -> DataFrame:
-    """Save the fitted logit, and every row's log-odds and probability of an action."""
+    """Save the fitted logit, and every row's log-odds and probability of an action.
+
+    The saved model holds the means and deviations too, so it can score other rows later. In a
+    period with one outcome only, the probability is that outcome.
+    """
     rows = _rows(spark, data_dir, config)
     with analysis.full_sample(rows, config.indicators) as sample:
         scorer = sample.fit(fit_logit).scorer()
@@ -153,7 +181,10 @@ def activation_scores(
 def activation_score_histograms(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Give the histograms of fitted probabilities in quarters with and without an action."""
+    """Give the histograms of fitted probabilities in quarters with and without an action.
+
+    The less the two overlap, the better the logit tells such quarters apart.
+    """
     with _sample(spark, data_dir, config) as sample:
         scores = analysis.score_counts(sample.fit(fit_logit))
         return materialize(figures.score_distributions(scores))
@@ -163,7 +194,10 @@ def activation_score_histograms(
 def activation_roc_curve(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Trace the fitted logit's hits and false alarms at every probability threshold."""
+    """Trace the fitted logit's hits and false alarms at every probability threshold.
+
+    Use it to choose the probability at which to expect an action.
+    """
     with _sample(spark, data_dir, config) as sample:
         return roc_points(analysis.score_counts(sample.fit(fit_logit)))
 
@@ -175,7 +209,10 @@ def activation_model_auc(
     output_dir: str | None = None,
     config: AnalysisConfig = DEFAULT_ANALYSIS,
 ) -> DataFrame:
-    """Save the fitted logit's unbinned ROC curve and return the area under it."""
+    """Save the fitted logit's unbinned ROC curve and return the area under it.
+
+    This is measured on the rows that were fitted; ``activation_logit_backtest`` uses later ones.
+    """
     outputs = Outputs.of(spark, "roc", output_dir)
     with _sample(spark, data_dir, config) as sample:
         return outputs.parquet_all(analysis.roc_tables(sample.fit(fit_logit)))["roc_auc"]
@@ -185,7 +222,11 @@ def activation_model_auc(
 def activation_logit_country_effects(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Fit the logit with country effects too, so that only changes within a country count."""
+    """Fit the logit with country effects too, so that only changes within a country count.
+
+    Countries and periods with one outcome only carry no information and are removed; the counts
+    describe what is left.
+    """
     rows = _rows(spark, data_dir, config)
     with analysis.period_cells(rows, config.indicators, keys=[COUNTRY]) as cells:
         fit = two_way_logit(cells, COUNTRY, config.indicators)
@@ -196,7 +237,10 @@ def activation_logit_country_effects(
 def intensity_ols_country_effects(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Fit the number of actions by least squares with country and period effects."""
+    """Fit the number of actions by least squares with country and period effects.
+
+    The estimates are those of the regression with all dummies, for any number of countries.
+    """
     rows = _rows(spark, data_dir, config)
     with analysis.period_cells(rows, config.indicators, counts=True, keys=[COUNTRY]) as cells:
         return _two_way_table(spark, two_way_least_squares(cells, COUNTRY, config.indicators))
@@ -206,7 +250,10 @@ def intensity_ols_country_effects(
 def activation_logit_any_tool(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Model whether a country used any tool in a quarter, so that each quarter counts once."""
+    """Model whether a country used any tool in a quarter, so that each quarter counts once.
+
+    In the main logit a country weighs as much as it has tools.
+    """
     quarters = robustness.without_tools(_rows(spark, data_dir, config), config.indicators)
     with analysis.full_sample(quarters, config.indicators, keys=[COUNTRY]) as sample:
         return sample.fit(fit_logit).coefficients().select("term", "coef", "std_error", "n_obs")
@@ -216,7 +263,10 @@ def activation_logit_any_tool(
 def activation_logit_by_tool(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Fit a logit without period effects for each tool, to see what each one responds to."""
+    """Fit a logit without period effects for each tool, to see what each one responds to.
+
+    Tools with fewer than 20 rows of either outcome are left out.
+    """
     fits = robustness.logit_by_tool(_rows(spark, data_dir, config), config.indicators)
     return fits.select(TOOL, "term", "coef", "std_error", "n_obs", "activations")
 
@@ -225,7 +275,11 @@ def activation_logit_by_tool(
 def country_models_with_fallback(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Fit each country's own logit and count model; ``method`` shows where one fell back."""
+    """Fit each country's own logit and count model; ``method`` shows where one fell back.
+
+    Short series are often separated or not overdispersed, and then get an L1 logit or least
+    squares. ``is_unique`` is false where even that leaves some terms undetermined.
+    """
     fits = robustness.models_by_country(_rows(spark, data_dir, config), config.indicators)
     return fits.withColumn("stars", stars("p_value"))
 
@@ -237,6 +291,9 @@ def activation_logit_backtest(
     config: AnalysisConfig = DEFAULT_ANALYSIS,
     last_training_period: str = LAST_TRAINING_PERIOD,
 ) -> DataFrame:
-    """Train a logit without period effects on earlier years and test it on the later ones."""
+    """Train a logit without period effects on earlier years and test it on the later ones.
+
+    A test loss or AUC much worse than in training means that the relationship has changed.
+    """
     rows = _rows(spark, data_dir, config)
     return robustness.backtest(rows, config.indicators, last_training_period)

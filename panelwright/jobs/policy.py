@@ -5,79 +5,94 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelwright.config import BuildConfig
 from panelwright.jobs.registry import job
 from panelwright.operators.columns import fill_blanks
-from panelwright.operators.merge import concat
+from panelwright.operators.merge import concat_as
 from panelwright.plans import policy, scope
 from panelwright.runtime import for_each, materialize, together
 from panelwright.sources.files import under
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.schemas import sheet_schema
-from panelwright.sources.tables import read_as_stored, read_table, read_tables
+from panelwright.sources.tables import (
+    SHEET_PATTERNS,
+    read_as_stored,
+    read_sheet,
+    read_sheets,
+    read_table,
+)
 
 log = logging.getLogger(__name__)
 
 
-def _both_sheets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return policy.read_sheets(spark, data_dir, BuildConfig(data_dir).sheet_patterns)
-
-
-def _tightening(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "policy_tightening")
-
-
 @job
 def load_policy_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a CSV copy of each sheet with its blanks filled, and return both in one layout."""
+    """Save a CSV copy of each sheet with its blanks filled, and return both in one layout.
+
+    Nothing else is cleaned: repeats and invalid dates stay, so the copies mirror the originals.
+    """
     outputs = Outputs.of(spark, "sheets", output_dir)
 
     def save_copy(name: str, sheet: DataFrame) -> DataFrame:
         if sheet.isEmpty():
             log.warning("the %s sheet is empty", name)
         outputs.csv(f"sheets/policy_{name}", fill_blanks(sheet))
-        return policy.filled(sheet).select(F.lit(name).alias("sheet"), "*")
+        return policy.filled(sheet)
 
-    return concat(for_each(spark, save_copy, _both_sheets(spark, data_dir)).values())
+    return concat_as("sheet", for_each(spark, save_copy, read_sheets(spark, data_dir)))
 
 
 @job
 def validate_policy_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sheet's bad dates, missing codes, blank cells and months entered twice."""
+    """Count each sheet's bad dates, missing codes, blank cells and months entered twice.
+
+    The roll-up drops the first, groups the second under the code 0, reads the third as 0 and adds
+    the fourth up, so these counts tell how far to trust it.
+    """
     sheets = for_each(
         spark,
         lambda name, pattern: read_as_stored(spark, under(data_dir, pattern), sheet_schema(name)),
-        BuildConfig(data_dir).sheet_patterns,
+        SHEET_PATTERNS,
     )
     return policy.validation_report(sheets)
 
 
 @job
 def tool_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sheet rows whose stated total differs from the sum of their main tools."""
-    return policy.total_mismatches(_both_sheets(spark, data_dir))
+    """List the sheet rows whose stated total differs from the sum of their main tools.
+
+    The panels ignore the total, so this is the last chance to catch a mistyped cell with it.
+    """
+    return policy.total_mismatches(read_sheets(spark, data_dir))
 
 
 @job
 def quarter_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the month key, quarter keys and quarter end of every date in the tightening sheet."""
-    return policy.calendar_keys(_tightening(spark, data_dir))
+    """Show the month key, quarter keys and quarter end of every date in the tightening sheet.
+
+    Invalid dates are listed too, with null keys and the number of rows that they cost.
+    """
+    return policy.calendar_keys(read_sheet(spark, data_dir, "tightening"))
 
 
 @job
 def policy_actions_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the tightening sheet one row per country, month and count column."""
-    return policy.monthly_actions(_tightening(spark, data_dir))
+    """Give the tightening sheet one row per country, month and count column.
+
+    Nothing is dropped: zeros, the sheet's own total and invalid months, marked ``Q?``, all stay.
+    """
+    return policy.monthly_actions(read_sheet(spark, data_dir, "tightening"))
 
 
 @job
 def tool_subcategories_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List monthly tightenings with main tool and subcategory in columns of their own."""
-    actions = policy.actions_by_subcategory(_tightening(spark, data_dir))
+    """List monthly tightenings with main tool and subcategory in columns of their own.
+
+    A null subcategory marks the main tool's own count.
+    """
+    actions = policy.actions_by_subcategory(read_sheet(spark, data_dir, "tightening"))
     return actions.withColumnRenamed("obs", "obs_tightening")
 
 
@@ -85,9 +100,14 @@ def tool_subcategories_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def tightening_quarterly_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save tightenings per country, tool and quarter as CSV, and set undated rows aside."""
-    sheet, outputs = _tightening(spark, data_dir), Outputs.of(spark, "tightening", output_dir)
+    """Save tightenings per country, tool and quarter as CSV, and set undated rows aside.
+
+    ``obs_agg`` is the number of actions and ``obs_bin`` the most in one month. Quarters without an
+    action are included, because the models need them too.
+    """
+    sheet = read_sheet(spark, data_dir, "tightening")
     policy.check_sheet("tightening", sheet)
+    outputs = Outputs.of(spark, "tightening", output_dir)
     actions, _ = together(
         spark,
         lambda: policy.quarterly_actions(sheet).then(materialize),
@@ -101,8 +121,12 @@ def tightening_quarterly_panel(
 def loosening_quarterly_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count loosenings per country, tool and quarter with its last day; set undated rows aside."""
-    sheet = read_table(spark, data_dir, "policy_loosening")
+    """Count loosenings per country, tool and quarter with its last day; set undated rows aside.
+
+    The measures are those of the tightening panel. ``quarter_end`` is there for joins to dated
+    data.
+    """
+    sheet = read_sheet(spark, data_dir, "loosening")
     policy.check_sheet("loosening", sheet)
     outputs = Outputs.of(spark, "loosening", output_dir)
     outputs.parquet("rejected/policy_loosening", policy.undated_rows(sheet))
@@ -114,14 +138,17 @@ def loosening_quarterly_panel(
 def main_tools_quarterly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the main tools' quarterly totals and monthly maxima as two CSV tables."""
+    """Save the main tools' quarterly totals and monthly maxima as two CSV tables.
+
+    Subcategories are left out, so the tools can be summed. Quarters are spelled as in ``2005Q3``.
+    """
     keys = ["iso2", "policy_tool", "year_quarter"]
     files = {
         "main_tool_totals": "obs_tightening_aggregated",
         "main_tool_maxima": "obs_tightening_binary",
     }
     actions = policy.quarterly_actions(
-        _tightening(spark, data_dir), policy.CODE_KEYS, policy.main_tools, separator=""
+        read_sheet(spark, data_dir, "tightening"), policy.CODE_KEYS, policy.main_tools, separator=""
     )
     panel = actions.then(materialize).by_tool().toDF(*keys, *files.values())
     outputs = Outputs.of(spark, "main-tools", output_dir)
@@ -131,19 +158,31 @@ def main_tools_quarterly(
 
 @job
 def net_policy_stance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set tightenings against loosenings of the main tools per country and quarter."""
-    return policy.net_stance(**_both_sheets(spark, data_dir))
+    """Set tightenings against loosenings of the main tools per country and quarter.
+
+    A positive ``net_stance`` means that policy got tighter on balance. A side is null if its sheet
+    has no row for the quarter.
+    """
+    return policy.net_stance(**read_sheets(spark, data_dir))
 
 
 @job
 def policy_activity_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare yearly tightening across the regions and income classes of the countries in scope."""
-    tables = read_tables(spark, data_dir, ["policy_tightening", "country_scope"])
-    return scope.activity_by_group(*tables.values()).withColumnRenamed("actions", "tightenings")
+    """Compare yearly tightening across the regions and income classes of the countries in scope.
+
+    The number of active countries tells a broad wave from one country acting many times.
+    """
+    sheet = read_sheet(spark, data_dir, "tightening")
+    countries = read_table(spark, data_dir, "country_scope")
+    return scope.activity_by_group(sheet, countries).withColumnRenamed("actions", "tightenings")
 
 
 @job
 def scope_country_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the countries that the final dataset will hold, without building it."""
-    tables = read_tables(spark, data_dir, ["policy_tightening", "country_scope"])
-    return scope.covered_countries(*tables.values())
+    """List the countries that the final dataset will hold, without building it.
+
+    A listed country is missing here if the tightening sheet has no validly dated row for it.
+    """
+    sheet = read_sheet(spark, data_dir, "tightening")
+    countries = read_table(spark, data_dir, "country_scope")
+    return scope.covered_countries(sheet, countries)

@@ -31,13 +31,20 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_analysis_sample(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Select the analysis variables and apply the period, country and missing-value filters."""
+    """Select the analysis variables and apply the period, country and missing-value filters.
+
+    The limits come from ``config``. The job reports absent variables and the number of rows
+    removed, and fails if none is left.
+    """
     return sample.prepare_sample(_panel(spark, data_dir), config)
 
 
 @job
 def analysis_sample_with_text_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce a sample cut with the text bounds 1990Q1 and 2023Q4, which lose all of 1990."""
+    """Reproduce a sample cut with the text bounds 1990Q1 and 2023Q4, which lose all of 1990.
+
+    It is for comparing with results that were made that way; see ``period_range_comparison``.
+    """
     config = AnalysisConfig(first_period="1990Q1", last_period="2023Q4", period_comparison="text")
     return sample.prepare_sample(_panel(spark, data_dir), config)
 
@@ -46,7 +53,10 @@ def analysis_sample_with_text_bounds(spark: SparkSession, data_dir: str) -> Data
 def sample_filter_funnel(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Show for each country how many rows each sample filter leaves."""
+    """Show for each country how many rows each sample filter leaves.
+
+    Use it to find out why a country is missing from the sample, before loosening a limit.
+    """
     return sample.filter_funnel(sample.select_variables(_panel(spark, data_dir), config), config)
 
 
@@ -54,7 +64,10 @@ def sample_filter_funnel(
 def period_range_comparison(
     spark: SparkSession, data_dir: str, first: str = "1990Q1", last: str = "2023Q4"
 ) -> DataFrame:
-    """Show the periods that are lost when bounds without a hyphen are compared as text."""
+    """Show the periods that are lost when bounds without a hyphen are compared as text.
+
+    ``1990-Q4`` sorts before ``1990Q1``, so such a lower bound silently drops its whole year.
+    """
     return sample.compare_period_bounds(_panel(spark, data_dir), first, last)
 
 
@@ -62,37 +75,55 @@ def period_range_comparison(
 def panel_summary(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Sum the panel up in one row: shape, periods, countries, missing data and variables."""
+    """Sum the panel up in one row: shape, periods, countries, missing data and variables.
+
+    It is the first look at a new delivery, and warns if outcomes or indicators are lacking.
+    """
     return sample.summary(_panel(spark, data_dir), config)
 
 
 @job
 def missing_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the panel's columns by how many of their values are missing."""
+    """Rank the panel's columns by how many of their values are missing.
+
+    The models need complete rows, so the top of this list decides how large their sample is.
+    """
     return quality.missing_summary(_panel(spark, data_dir))
 
 
 @job
 def coverage_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the filled share of every column in each quarter."""
+    """Give the filled share of every column in each quarter.
+
+    Rows without a period are left out. Null and NaN are missing; 0 and empty text are not.
+    """
     return quality.coverage(_panel(spark, data_dir), [PERIOD]).drop("n_missing")
 
 
 @job
 def coverage_matrix_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the filled shares out with quarters across, to see when each variable starts and ends."""
+    """Lay the filled shares out with quarters across, to see when each variable starts and ends.
+
+    The columns are the quarters that occur in the panel.
+    """
     return quality.coverage_matrix(_panel(spark, data_dir), PERIOD)
 
 
 @job
 def coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the filled share of every column for each country."""
+    """Give the filled share of every column for each country.
+
+    A country with a coverage of 0 for any indicator drops out of the models altogether.
+    """
     return quality.coverage(_panel(spark, data_dir), [COUNTRY]).drop("n_missing")
 
 
 @job
 def missingness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing cells in 200 bands of the ordered rows: a heat map that fits on a page."""
+    """Count missing cells in 200 bands of the ordered rows: a heat map that fits on a page.
+
+    Rows are ordered by country and period, so stripes show gaps that belong to whole countries.
+    """
     return quality.missing_by_band(_panel(spark, data_dir), [COUNTRY, PERIOD], MISSINGNESS_BANDS)
 
 
@@ -100,7 +131,10 @@ def missingness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_outliers(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """List the indicator values that lie unusually far from their mean."""
+    """List the indicator values that lie unusually far from their mean.
+
+    They are only listed for review; no job removes them. The limit is in standard deviations.
+    """
     panel = nan_to_null(_panel(spark, data_dir))
     found = outliers(panel, [COUNTRY, PERIOD, TOOL], config.indicators, config.outlier_threshold)
     return found.withColumnsRenamed({"variable": "indicator", "value": "obs_value"})
@@ -110,7 +144,10 @@ def indicator_outliers(
 def standardized_model_frame(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Keep the complete rows and express every indicator in standard deviations from its mean."""
+    """Keep the complete rows and express every indicator in standard deviations from its mean.
+
+    These are the values that the models see. The job fails if no row is complete.
+    """
     rows = sample.standardized_rows(_panel(spark, data_dir), config.indicators)
     return rows.select(COUNTRY, PERIOD, TOOL, BINARY, INTENSITY, *config.indicators)
 
@@ -119,7 +156,10 @@ def standardized_model_frame(
 def prune_collinear_indicators(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Tell which indicators move so closely with an earlier one that the models drop them."""
+    """Tell which indicators move so closely with an earlier one that the models drop them.
+
+    The order in ``config.indicators`` decides which of two such indicators survives.
+    """
     rows = sample.model_rows(_panel(spark, data_dir), config.indicators)
     pairs = correlations(rows, config.indicators).collect()
     matrix = {(pair.later, pair.earlier): pair.correlation for pair in pairs}
@@ -135,7 +175,10 @@ def prune_collinear_indicators(
 def separation_guard(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Find indicators that alone split active from inactive quarters, overall and by country."""
+    """Find indicators that alone split active from inactive quarters, overall and by country.
+
+    A logit on such an indicator has no finite estimate. The overall rows have a null country.
+    """
     rows = sample.model_rows(_panel(spark, data_dir), config.indicators)
     ranges = separation(rows, config.indicators, BINARY, also_by=COUNTRY)
     return ranges.withColumnRenamed("variable", "indicator")
@@ -148,7 +191,11 @@ def build_design_matrix(
     output_dir: str | None = None,
     config: AnalysisConfig = DEFAULT_ANALYSIS,
 ) -> DataFrame:
-    """Save the sparse regression matrix with both outcomes, and return check sums per term."""
+    """Save the sparse regression matrix with both outcomes, and return check sums per term.
+
+    The terms are the intercept, the standardized indicators and a dummy for each period but the
+    first. The sums are taken from the saved rows.
+    """
     rows = with_outcomes(sample.model_rows(_panel(spark, data_dir), config.indicators))
     matrix = design_matrix(rows, config.indicators, PERIOD, _MATRIX_LABELS)
     outputs = Outputs.of(spark, "design", output_dir).within("design_matrix")
@@ -160,6 +207,9 @@ def build_design_matrix(
 def dense_design_matrix(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_ANALYSIS
 ) -> DataFrame:
-    """Give the regression matrix with a column per term, for tools that don't read sparse rows."""
+    """Give the regression matrix with a column per term, for tools that don't read sparse rows.
+
+    Each row also has its country, period, tool and both outcomes.
+    """
     rows = with_outcomes(sample.model_rows(_panel(spark, data_dir), config.indicators))
     return dense_matrix(rows, config.indicators, PERIOD, _MATRIX_LABELS)

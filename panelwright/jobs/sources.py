@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.functions.numbers import to_number
 from panelwright.jobs.registry import job
 from panelwright.plans import observations
 from panelwright.plans.scope import check_scope, within_scope
@@ -15,31 +14,50 @@ from panelwright.sources.tables import read_table, read_tables
 
 @job
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each source whether it has the columns and numbers needed to process it."""
+    """Tell for each source whether it has the columns and numbers needed to process it.
+
+    Nothing fails here: an unfit source gets a row with ``is_valid`` false and the counts that
+    explain it.
+    """
     return observations.validation_report(read_tables(spark, data_dir, SOURCES))
 
 
 @job
 def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each source's first five rows by country, period and value."""
+    """Show each source's first five rows by country, period and value.
+
+    A distributed table has no first rows of its own, so they are ordered as raw text, nulls last.
+    """
     return observations.preview(read_tables(spark, data_dir, SOURCES))
 
 
 @job
 def value_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values that panels read as 0, by source and country, and show the bias."""
+    """Count the values that panels read as 0, by source and country, and show the bias.
+
+    ``mean_numeric`` leaves such values out and ``mean_filled`` counts them as 0. A wide gap marks
+    a country whose panel values shouldn't be trusted.
+    """
     return observations.coercion_report(read_tables(spark, data_dir, SOURCES))
 
 
 @job
 def repeated_observation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find observations given more than once; ``n_values`` above 1 marks a real conflict."""
+    """Find observations given more than once; ``n_values`` above 1 marks a real conflict.
+
+    Run it when a panel fails on two values for one cell, to see all such cells at once. Values are
+    compared as text.
+    """
     return observations.repeats_report(read_tables(spark, data_dir, SOURCES))
 
 
 @job
 def approx_source_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each source's countries, series and country periods in one cheap pass."""
+    """Estimate each source's countries, series and country periods in one cheap pass.
+
+    The estimates are good to a few percent, which is enough for sizing shuffles. Rows without a
+    country or period are left out.
+    """
     return observations.cardinality_report(read_tables(spark, data_dir, SOURCES))
 
 
@@ -47,22 +65,31 @@ def approx_source_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_source_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save all sources as one long table with numeric values, in a folder per dataset."""
-    rows = observations.stacked(read_tables(spark, data_dir, SOURCES))
-    typed = rows.withColumn("obs_value", to_number("obs_value"))
-    return Outputs.of(spark, "stack", output_dir).parquet("observations", typed, ["dataset"])
+    """Save all sources as one long table with numeric values, in a folder per dataset.
+
+    Every row is kept. A source's codes become one dotted ``series_key``, and a value that is no
+    number becomes null.
+    """
+    sources = read_tables(spark, data_dir, SOURCES)
+    return observations.save_stacked(sources, Outputs.of(spark, "stack", output_dir))
 
 
 @job
 def decode_total_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out the credit source's codes; a code without a label stays as it is."""
+    """Spell out the credit source's codes; a code without a label stays as it is.
+
+    Every row is kept, and a value that is no number becomes 0, as in the panels.
+    """
     rows = observations.decoded("total_credit", read_table(spark, data_dir, "total_credit"))
     return rows.withColumnRenamed("time_period", "year_quarter")
 
 
 @job
 def decode_commercial_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out the covered area and kind of property of every commercial price observation."""
+    """Spell out the covered area and kind of property of every commercial price observation.
+
+    Every row is kept, of any frequency and unit; a value that is no number becomes 0.
+    """
     name = "commercial_property_price"
     return observations.decoded(name, read_table(spark, data_dir, name))
 
@@ -71,7 +98,10 @@ def decode_commercial_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_credit_trend_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export every country's credit-to-GDP trend as CSV."""
+    """Export every country's credit-to-GDP trend as CSV.
+
+    The extract is for use in other tools, so repeats stay and an unreadable value is left empty.
+    """
     source = read_table(spark, data_dir, "credit_gap")
     series = observations.extract_series("credit_gap", source, cg_dtype="B")
     return Outputs.of(spark, "export", output_dir).csv("credit_trend", series)
@@ -81,7 +111,10 @@ def export_credit_trend_series(
 def export_non_financial_credit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export credit to the whole non-financial sector, in percent of GDP, as CSV."""
+    """Export credit to the whole non-financial sector, in percent of GDP, as CSV.
+
+    All lenders, valuations and adjustments are included, so a quarter can occur several times.
+    """
     source = read_table(spark, data_dir, "total_credit")
     series = observations.extract_series("total_credit", source, unit_type="770", tc_borrowers="C")
     return Outputs.of(spark, "export", output_dir).csv("non_financial_credit", series)
@@ -91,7 +124,11 @@ def export_non_financial_credit(
 def apply_country_scope(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the commercial prices of the countries under study, with their attributes."""
+    """Save the commercial prices of the countries under study, with their attributes.
+
+    One country sends far more observations than the others, so they are joined where they lie,
+    without a shuffle by country. An empty scope fails the job.
+    """
     names = ["commercial_property_price", "country_scope"]
     prices, scope = read_tables(spark, data_dir, names).values()
     check_scope(scope)

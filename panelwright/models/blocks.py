@@ -37,6 +37,7 @@ class Block:
         return cls(matrix.take(np.lexsort((matrix[1], matrix[0])), axis=1))
 
     def where(self, keep: np.ndarray) -> Block:
+        """The marked cells."""
         return self if keep.all() else Block(self.matrix.compress(keep, axis=1))
 
     def intercept_only(self) -> Block:
@@ -46,6 +47,7 @@ class Block:
         return Block(matrix)
 
     def pieces(self, size: int) -> list[Block]:
+        """The same cells in blocks of at most ``size``, which bounds the memory of a pass."""
         return [Block(self.matrix[:, i : i + size]) for i in range(0, len(self.group), size)]
 
 

@@ -50,6 +50,7 @@ class Cells:
 
     @property
     def n_tasks(self) -> int:
+        """How many tasks a pass over the cells should have."""
         return max(1, math.ceil(self.n_cells / self.task_cells))
 
     def large_groups(self, key: str) -> list[str]:

@@ -60,7 +60,7 @@ def dense_matrix(
     """The same matrix with one column per term."""
     levels, scales = _levels_and_scales(rows, regressors, level)
     wide = one_hot(standardize(rows, scales), level, DUMMY_PREFIX, levels)
-    columns = [*keep, *term_names(regressors, levels)]
+    columns = [*keep, INTERCEPT, *regressors, *wide.columns[len(rows.columns) :]]
     return wide.withColumn(INTERCEPT, F.lit(1.0)).selectExpr(*map(quoted, columns))
 
 

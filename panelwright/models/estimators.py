@@ -42,6 +42,7 @@ class Design:
 
     @classmethod
     def of(cls, total: Total, n_groups: int, n_levels: int, n_regressors: int) -> Design:
+        """Take the outcome totals in a first pass."""
         totals = total(partial(likelihood.level_totals, n_groups, n_levels))
         return cls(total, LevelTotals(*totals), n_regressors)
 
@@ -59,6 +60,7 @@ class Design:
         return replace(self, totals=totals)
 
     def evaluate(self, family: Family, parameters: np.ndarray) -> Derivatives:
+        """The likelihood and its derivatives at ``parameters``, in one pass."""
         slopes, effects = self.split(parameters)
         return Derivatives(*self.total(partial(self.derivatives, family, slopes, effects)))
 
@@ -100,7 +102,7 @@ class Fit:
 
     @property
     def unique(self) -> np.ndarray:
-        """Whether every slope has one finite estimate, with a degree of freedom to judge it by."""
+        """Whether every slope has one finite estimate, with a degree of freedom to spare."""
         return self.converged & self.identified.all(axis=1) & (self.dof is None or self.dof > 0)
 
     def estimates(self) -> Estimates:

@@ -34,7 +34,7 @@ class Derivatives(NamedTuple):
     """Gradient and observed information per group. Among effects the information is diagonal.
 
     ``slope_scale`` is the slopes' own information before any effect is taken out. Rounding error
-    is judged against it.
+    is measured against it.
     """
 
     log_likelihood: np.ndarray
@@ -46,6 +46,7 @@ class Derivatives(NamedTuple):
     cross_information: np.ndarray
 
     def of(self, groups: np.ndarray | int) -> Derivatives:
+        """The derivatives of some groups only."""
         return Derivatives(*(array[groups] for array in self))
 
 

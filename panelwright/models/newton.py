@@ -51,6 +51,8 @@ class Solution(NamedTuple):
 
 
 class Optimum(NamedTuple):
+    """Where each group's search ended, and whether that is a maximum."""
+
     parameters: np.ndarray
     derivatives: Derivatives
     converged: np.ndarray
@@ -104,10 +106,12 @@ def solve(at: Derivatives, free: np.ndarray) -> Solution:
 
 
 def relative_size(change: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """Each group's largest change, relative for large parameters and absolute for small ones."""
     return (np.abs(change) / (1 + np.abs(parameters))).max(axis=-1)
 
 
 def capped(change: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The step, shortened where it would go further than a quadratic model can be trusted."""
     return change * (LARGEST_STEP / np.maximum(size, LARGEST_STEP))[:, None]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelwright.errors import ConfigError, EmptyInputError
 from panelwright.functions.expressions import quoted
 from panelwright.operators.columns import absent, affix_values
-from panelwright.runtime import for_each
+from panelwright.runtime import for_each_table
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +25,15 @@ def concat(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def concat_as(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Concatenate named tables, with each row's origin in a first column called ``label``."""
+    return concat(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+
+
 def join_panels(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join two tables that both grow with the data, and so without broadcasting either.
 
-    Left to itself, Spark would judge them by their file sizes, which compression makes tiny.
+    Left to itself, Spark would go by their file sizes, which compression makes tiny.
     """
     return left.join(right.hint("merge"), list(keys), how)
 
@@ -89,10 +94,7 @@ def _prefixed(panels: Mapping[str, DataFrame], keys: Sequence[str]) -> dict[str,
 
 
 def _non_empty(panels: Mapping[str, DataFrame]) -> list[DataFrame]:
-    if not panels:
-        return []
-    spark = next(iter(panels.values())).sparkSession
-    empty = for_each(spark, lambda _, panel: panel.isEmpty(), panels)
+    empty = for_each_table(lambda _, panel: panel.isEmpty(), panels)
     for name in filter(empty.get, panels):
         log.warning("skipping panel %s: it is empty", name)
     return [panel for name, panel in panels.items() if not empty[name]]

@@ -108,8 +108,6 @@ def one_hot(
 ) -> DataFrame:
     """Add a 0/1 column for each of a column's sorted levels but the first."""
     levels = distinct_levels(df, column) if levels is None else levels
-    dummies = {
-        f"{prefix}{level}": F.expr(f"int({quoted(column)} <=> {literal(level)})")
-        for level in levels[1:]
-    }
-    return df.withColumns(dummies)
+    names = column_names((f"{prefix}{level}" for level in levels[1:]), df.columns).values()
+    dummies = (F.expr(f"int({quoted(column)} <=> {literal(level)})") for level in levels[1:])
+    return df.withColumns(dict(zip(names, dummies, strict=True)))

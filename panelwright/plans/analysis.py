@@ -26,7 +26,7 @@ from panelwright.models.estimators import (
 )
 from panelwright.models.pooled import STATISTICS_LAYOUT, Model, PooledSample, pooled
 from panelwright.operators.columns import present
-from panelwright.operators.merge import concat
+from panelwright.operators.merge import concat_as
 from panelwright.operators.quality import missing_summary
 from panelwright.operators.roc import exact_auc, roc_points
 from panelwright.operators.screening import collinearity, separation
@@ -191,11 +191,9 @@ def _model_tables(sample: PooledSample) -> dict[str, DataFrame]:
     for name, model in models.items():
         if model.fit.method != name:
             log.warning("the %s model has no fit; using %s instead", name, model.fit.method)
+    terms = {name: model.coefficients(all_terms=True) for name, model in models.items()}
     return {
-        "coefficients": concat(
-            model.coefficients(all_terms=True).select(F.lit(name).alias("model"), "*")
-            for name, model in models.items()
-        ),
+        "coefficients": concat_as("model", terms),
         "fit_statistics": fit_statistics(models),
         "figures/effects": effects(models[LOGIT]),
         "figures/score_histograms": figures.score_distributions(score_counts(models[LOGIT])),

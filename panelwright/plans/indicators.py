@@ -28,7 +28,7 @@ from panelwright.operators.reshape import (
     strict_pivot,
 )
 from panelwright.plans import codes
-from panelwright.runtime import for_each, together
+from panelwright.runtime import for_each_table, together
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.schemas import SOURCES
 
@@ -159,6 +159,11 @@ TREATMENTS = {
 Save = Callable[[Outputs, str, DataFrame], DataFrame]
 
 
+def panels_of(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The panel of each named source, not saved anywhere."""
+    return for_each_table(lambda name, source: TREATMENTS[name].panel(source), sources)
+
+
 def save_panel(
     treatment: Treatment, source: DataFrame, outputs: Outputs, save: Save = Outputs.parquet
 ) -> DataFrame:
@@ -185,10 +190,8 @@ def save_panels(
     known = {name: source for name, source in sources.items() if name in TREATMENTS}
     if not known:
         raise EmptyInputError("none of the sources has a known treatment")
-    return for_each(
-        next(iter(known.values())).sparkSession,
-        lambda name, source: save_panel(TREATMENTS[name], source, outputs, save),
-        known,
+    return for_each_table(
+        lambda name, rows: save_panel(TREATMENTS[name], rows, outputs, save), known
     )
 
 

@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -31,12 +31,9 @@ from panelwright.operators.columns import (
     require_columns,
     strip_endings,
 )
-from panelwright.operators.merge import concat
+from panelwright.operators.merge import concat, concat_as
 from panelwright.operators.reshape import melt, unfold
-from panelwright.runtime import for_each
-from panelwright.sources.files import under
-from panelwright.sources.schemas import SHEET_ENDINGS, SHEET_IDS, SHEET_TOTAL, sheet_schema
-from panelwright.sources.tables import read_path
+from panelwright.sources.schemas import SHEET_ENDINGS, SHEET_IDS, SHEET_TOTAL
 
 log = logging.getLogger(__name__)
 
@@ -75,17 +72,6 @@ MEASURES = ("obs_agg", "obs_bin")
 _ENDINGS = tuple(SHEET_ENDINGS.values())
 
 
-def read_sheets(
-    spark: SparkSession, folder: str, patterns: Mapping[str, str]
-) -> dict[str, DataFrame]:
-    """Find each named sheet by its file pattern. A sheet without a match is an error."""
-    return for_each(
-        spark,
-        lambda name, pattern: read_path(spark, under(folder, pattern), sheet_schema(name)),
-        patterns,
-    )
-
-
 def count_columns(sheet: DataFrame) -> list[str]:
     """The tool and total columns of a sheet, without their endings."""
     return [name.rpartition("_")[0] for name in sheet.columns if name.endswith(_ENDINGS)]
@@ -244,9 +230,8 @@ def net_stance(tightening: DataFrame, loosening: DataFrame) -> DataFrame:
 
 def total_mismatches(sheets: Sheets) -> DataFrame:
     """The rows whose stated total is not the sum of their main tools."""
-    totals = concat(
-        lined_up(sheet).select(
-            F.lit(name).alias("sheet"),
+    totals = {
+        name: lined_up(sheet).select(
             "iso2",
             "obs_year",
             "obs_month",
@@ -254,8 +239,8 @@ def total_mismatches(sheets: Sheets) -> DataFrame:
             main_total(sheet).alias("main_total"),
         )
         for name, sheet in sheets.items()
-    )
-    differing = totals.where("stated_total <> main_total")
+    }
+    differing = concat_as("sheet", totals).where("stated_total <> main_total")
     return differing.withColumn("difference", F.expr("stated_total - main_total"))
 
 
@@ -274,7 +259,7 @@ def calendar_keys(sheet: DataFrame) -> DataFrame:
 
 def validation_report(sheets: Sheets) -> DataFrame:
     """Per sheet, the rows that would break or distort the roll-up. No sheet makes this fail."""
-    return concat(_validate(name, sheet) for name, sheet in sheets.items())
+    return concat_as("sheet", {name: _validate(name, sheet) for name, sheet in sheets.items()})
 
 
 def _validate(name: str, sheet: DataFrame) -> DataFrame:
@@ -299,7 +284,6 @@ def _validate(name: str, sheet: DataFrame) -> DataFrame:
     )
     well_formed = not absent(sheet, REQUIRED_COLUMNS) and bool(tools(sheet))
     return months.agg(
-        F.lit(name).alias("sheet"),
         F.expr("coalesce(sum(n), 0) as n_rows"),
         F.expr("coalesce(sum(n) filter (where not dated), 0) as n_bad_dates"),
         F.expr("coalesce(sum(n) filter (where iso2 is null), 0) as n_null_codes"),

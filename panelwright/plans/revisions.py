@@ -12,7 +12,7 @@ from panelwright.functions.periods import is_month_key, quarter_of_month_key
 from panelwright.operators.aggregate import latest_per_key, roll_up
 from panelwright.operators.filters import complete_rows
 from panelwright.operators.lookup import lookup_join
-from panelwright.operators.merge import concat
+from panelwright.operators.merge import concat, join_panels
 from panelwright.plans.downloads import RELEASE_ORDER, latest_revisions
 from panelwright.plans.indicators import PANEL_KEYS, POLICY_RATES
 from panelwright.runtime import materialize, together
@@ -31,7 +31,8 @@ def upsert_credit_gap(source: DataFrame, downloads: DataFrame, outputs: Outputs)
     """
     spark = source.sparkSession
     table = KeyedTable(spark, outputs.path("credit_gap_observations"), CREDIT_GAP_KEYS)
-    original = complete_rows(source, CREDIT_GAP_KEYS).groupBy(*CREDIT_GAP_KEYS).agg(
+    observations = complete_rows(source, table.keys).groupBy(*table.keys)
+    original = observations.agg(
         F.max(to_number("obs_value", fill=0)).alias("obs_value"),
         F.expr("cast(null as timestamp_ntz) as fetched_at"),
         F.expr("bigint(null) as download_id"),
@@ -95,9 +96,13 @@ def _record(downloads: DataFrame, ledger: KeyedTable) -> DataFrame:
 
 
 def _newer_than_stored(revisions: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The revisions that beat the stored row of their key, which is attached as ``stored``."""
-    others = [name for name in stored.columns if name not in keys]
-    paired = revisions.join(stored.select(*keys, F.struct(*others).alias("stored")), keys, "left")
+    """The revisions that beat the stored row of their key, which is attached as ``stored``.
+
+    The stored table is cut down to the revised keys first, so that it isn't shuffled as a whole.
+    """
+    row = F.struct(*(name for name in stored.columns if name not in keys)).alias("stored")
+    affected = lookup_join(stored, revisions.select(*keys), keys, "left_semi")
+    paired = join_panels(revisions, affected.select(*keys, row), keys, "left")
     stored_release = F.struct(*(f"stored.{name}" for name in RELEASE_ORDER))
     never_revised = F.col("stored.download_id").isNull()
     return paired.where(never_revised | (F.struct(*RELEASE_ORDER) > stored_release))

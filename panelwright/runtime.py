@@ -25,6 +25,11 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 16
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -33,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="panelwright-")
     if context.getCheckpointDir() is None:
@@ -98,6 +103,13 @@ def for_each(
     return dict(zip(items, results, strict=True))
 
 
+def for_each_table(
+    action: Callable[[Key, DataFrame], Result], tables: Mapping[Key, DataFrame]
+) -> dict[Key, Result]:
+    """Call ``action(name, table)`` for all tables side by side, in their own session."""
+    return for_each(next(iter(tables.values())).sparkSession, action, tables) if tables else {}
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small. More than ``limit`` is an error, never a cut."""
     rows = df.take(limit + 1)

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from panelwright.runtime import is_local, parallelism
+
 SQL_DEFAULTS = {
     # Codes repeat and counts are mostly 0, so a row takes only a few bytes in Parquet or in a
     # shuffle. Spark's usual minimum sizes would give one task millions of rows while others idle.
@@ -26,8 +28,11 @@ _STARTUP_SETTINGS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set those of ``SQL_DEFAULTS`` for which neither the cluster nor the caller chose a value."""
-    for key, value in SQL_DEFAULTS.items():
+    """Fill in the settings for which neither the cluster nor the caller chose a value."""
+    cores = parallelism(spark)
+    # Spark's 200 shuffle partitions are too many for one machine and too few for a large cluster.
+    partitions = cores if is_local(spark) else max(200, 4 * cores)
+    for key, value in {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": partitions}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from panelwright.errors import ConfigError
-from panelwright.runtime import for_each, run_folder
+from panelwright.runtime import for_each_table, run_folder
 from panelwright.sources.files import exists, touch, under
 from panelwright.sources.tables import CSV_OPTIONS, read_saved_csv
 
@@ -37,9 +37,11 @@ class Outputs:
         return cls(str(folder)) if folder else cls(run_folder(spark, job), is_new=True)
 
     def path(self, name: str) -> str:
+        """Where the table of that name is saved."""
         return under(self.folder, name)
 
     def within(self, name: str) -> Outputs:
+        """A subfolder for a group of tables."""
         return Outputs(self.path(name), self.is_new)
 
     def parquet(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -61,10 +63,8 @@ class Outputs:
     ) -> dict[str, DataFrame]:
         """Save several named tables side by side."""
         folders = partition_by or {}
-        return for_each(
-            next(iter(tables.values())).sparkSession,
-            lambda name, table: self.parquet(name, table, folders.get(name, ())),
-            tables,
+        return for_each_table(
+            lambda name, df: self.parquet(name, df, folders.get(name, ())), tables
         )
 
     def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from panelwright.operators.columns import conform, rename_present
-from panelwright.runtime import for_each
+from panelwright.runtime import for_each, parallelism, small_table
 from panelwright.sources.files import find_one, matches, under
-from panelwright.sources.schemas import HEADING_ALIASES, SCHEMAS
+from panelwright.sources.schemas import HEADING_ALIASES, SCHEMAS, SHEET_ENDINGS, sheet_schema
 
 # RFC 4180 quoting. The fixed line separator keeps carriage returns inside values intact.
 CSV_OPTIONS = {
@@ -23,6 +24,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Sheets are exported anew with each edition, so their names may carry a suffix such as a date.
+SHEET_PATTERNS = {sheet: f"policy_{sheet}*" for sheet in SHEET_ENDINGS}
+
 # A Unicode noncharacter. As the null marker it stops Spark from reading "" as null.
 _NEVER_IN_TEXT = "\uffff"
 
@@ -42,6 +46,20 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return for_each(spark, lambda name, _: read_table(spark, folder, name), dict.fromkeys(names))
 
 
+def read_sheet(
+    spark: SparkSession, folder: str, sheet: str, pattern: str | None = None
+) -> DataFrame:
+    """The ``tightening`` or ``loosening`` sheet, found by its file pattern."""
+    return read_path(spark, under(folder, pattern or SHEET_PATTERNS[sheet]), sheet_schema(sheet))
+
+
+def read_sheets(
+    spark: SparkSession, folder: str, patterns: Mapping[str, str] = SHEET_PATTERNS
+) -> dict[str, DataFrame]:
+    """Both policy sheets by name, opened side by side."""
+    return for_each(spark, partial(read_sheet, spark, folder), patterns)
+
+
 def read_path(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
     """The one Parquet or CSV table that matches ``pattern``, with the types in ``schema``."""
     return conform(read_as_stored(spark, pattern, schema), schema)
@@ -71,10 +89,10 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
 
 def _read_text_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV from any producer: columns in any order and case, lines that end in LF or CRLF."""
-    options = {**CSV_OPTIONS, "multiLine": True, "enforceSchema": False}
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        return spark.read.schema(schema).options(**options).csv(path)
+    lines = spark.read.text(path, lineSep="\n")
+    if (first_line := lines.first()) is None:
+        return small_table(spark, [], schema)
+    options = {**CSV_OPTIONS, "multiLine": not _worth_splitting(lines), "enforceSchema": False}
     if first_line.value.endswith("\r"):
         del options["lineSep"]
     headings = next(csv.reader([first_line.value.lstrip("\ufeff").rstrip("\r")]))
@@ -83,6 +101,18 @@ def _read_text_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return rename_present(table, {heading: _column_name(heading, schema) for heading in headings})
 
 
+def _worth_splitting(lines: DataFrame) -> bool:
+    """Whether the files are large, and safe to cut between any two lines.
+
+    Spark gives a whole file to one task if values may hold line breaks. None does if every line
+    closes the quotes that it opens, which one parallel pass over the raw text can tell.
+    """
+    n_splits = lines.rdd.getNumPartitions()
+    if n_splits <= parallelism(lines.sparkSession) or n_splits <= len(lines.inputFiles()):
+        return False
+    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def _column_name(heading: str, schema: StructType) -> str:
     name = heading.lower()
     return alias if (alias := HEADING_ALIASES.get(name)) in schema.names else name

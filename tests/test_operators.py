@@ -43,6 +43,10 @@ class TestColumns:
         with pytest.raises(SchemaError, match="ltv"):
             columns.strip_endings(table(spark, "ltv_t int, ltv_l int"), ["_t", "_l"])
 
+    def test_affixes_spare_the_keys(self, spark):
+        marked = columns.affix_values(table(spark, "key string, v int"), ["key"], "gap_", "_banks")
+        assert marked.columns == ["key", "gap_v_banks"]
+
     def test_conforming_truncates_and_nulls_what_does_not_fit(self, spark):
         rows = table(spark, "n string, code int", ("2.9", 628), ("x", None), ("1e20", 771))
         conformed = columns.conform(rows, StructType.fromDDL("n int, code string, absent int"))
@@ -88,6 +92,10 @@ class TestReshape:
         assert dummies.columns == ["id", "year_b", "year_c"]
         assert bag(dummies) == bag([(1, 1, 0), (2, 0, 0), (3, 0, 1), (4, 0, 0)])
 
+    def test_one_hot_keeps_levels_apart_that_differ_in_case(self, spark):
+        rows = table(spark, "period string", ("0",), ("Q",), ("q",))
+        assert reshape.one_hot(rows, "period", "in_").columns == ["period", "in_Q", "in_q_"]
+
 
 class TestAggregate:
     def test_roll_up_skips_null_keys_nan_and_text(self, spark):

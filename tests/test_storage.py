@@ -43,6 +43,23 @@ class TestCsv:
         [row] = read_table(spark, str(tmp_path), "residential_property_price").collect()
         assert (row.obs_value, row.value_type, row.ref_area) == ("1.5", "R", "NA")
 
+    @pytest.mark.parametrize(("comment", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
+    def test_a_large_file_is_split_unless_values_span_lines(
+        self, spark, tmp_path, comment, is_split
+    ):
+        lines = ["OBS_VALUE,OBS_COMMENT", *(f"{n}," for n in range(30_000)), f"-1,{comment}"]
+        (tmp_path / "credit_gap.csv").write_text("\n".join(lines))
+        spark.conf.set(
+            "spark.sql.files.maxPartitionBytes", 190_000 // (2 * runtime.parallelism(spark))
+        )
+        try:
+            loaded = read_table(spark, str(tmp_path), "credit_gap")
+            rows = loaded.withColumn("task", F.spark_partition_id()).collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert sorted(int(row.obs_value) for row in rows) == list(range(-1, 30_000))
+        assert (len({row.task for row in rows}) > 1) == is_split
+
     def test_an_exported_sheet_gets_its_declared_types(self, spark, tmp_path):
         (tmp_path / "policy_tightening.csv").write_text(
             "Country,Year,Month,LTV_T\nX,2005.0,7,1.0\n"
