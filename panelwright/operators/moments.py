@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import array_of, literal, per_column, quoted
+from panelwright.runtime import small_table
 
 # A variance this far below the mean square is what rounding leaves of a constant column.
 _ROUNDING = 1e-13
@@ -87,9 +88,12 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         array_of(f"sum({x} * {x})" for x in shifted).alias("squares"),
         array_of(f"sum({shifted[i]} * {shifted[j]})" for i, j in pairs).alias("products"),
     )
+    # A pattern without any value gives every pair its row even if the table is empty.
+    nothing = small_table(df.sparkSession, [(0,)], "n bigint")
     positions = array_of(f"array({i}, {j})" for i, j in pairs).cast("array<array<int>>")
     per_pair = (
-        patterns.select("*", F.posexplode(positions).alias("no", "at"))
+        patterns.unionByName(nothing, allowMissingColumns=True)
+        .select("*", F.posexplode(positions).alias("no", "at"))
         .selectExpr("*", "at[0] as i", "at[1] as j", "double(products[no]) as xy")
         .groupBy("i", "j")
         .agg(

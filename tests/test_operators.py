@@ -282,6 +282,11 @@ class TestStatistics:
             else:
                 assert_close(correlation, both.corr().iloc[0, 1])
 
+    def test_correlations_of_no_rows_or_one_column(self, spark):
+        empty = table(spark, "a double, b double")
+        assert bag(moments.correlations(empty, ["a", "b"])) == bag([("b", "a", 0, None)])
+        assert moments.correlations(table(spark, "a double", (1,)), ["a"]).isEmpty()
+
     def test_a_dropped_variable_still_causes_later_ones_to_be_dropped(self):
         ties = {("b", "a"): 0.9, ("c", "a"): 0.8, ("c", "b"): -0.85}
         ties |= {("d", "a"): 0.8, ("d", "b"): -0.8, ("d", "c"): None}
