@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from panelwright.sources.catalog import DEFAULT_CATALOG, CatalogEntry
 from panelwright.sources.schemas import INDICATORS, OUTCOMES, SHEET_ENDINGS
 from panelwright.sources.tables import SHEET_PATTERNS, table_pattern
 
+log = logging.getLogger(__name__)
+
 Settings = TypeVar("Settings")
 
 # Columns of the final dataset and the names they have as analysis variables.
@@ -112,6 +115,9 @@ class AnalysisConfig:
                 raise ConfigError(f"{name} must lie between 0 and 1")
         if len(set(self.variables)) < len(self.variables):
             raise ConfigError("a variable is listed twice")
+        for bound in filter(None, (self.first_period, self.last_period)):
+            if self.period_comparison == "text" and "-" not in bound:
+                log.warning("as text, the bound %s doesn't sort among periods like 1990-Q1", bound)
 
     @property
     def numeric_variables(self) -> list[str]:
@@ -135,7 +141,8 @@ def load_config(path: str) -> tuple[BuildConfig | None, AnalysisConfig]:
         raise ConfigError(f"cannot read {path}: {error}") from error
     if unknown := sorted(set(sections) - {"build", "analysis"}):
         raise ConfigError(f"unknown sections in {path}: {', '.join(unknown)}")
-    analysis = _settings(AnalysisConfig, sections.get("analysis", {}))
+    given = sections.get("analysis", {})
+    analysis = _settings(AnalysisConfig, given | {"renames": _renames(given.get("renames", {}))})
     if "build" not in sections:
         return None, analysis
     build = dict(sections["build"])
@@ -145,6 +152,12 @@ def load_config(path: str) -> tuple[BuildConfig | None, AnalysisConfig]:
     return _settings(BuildConfig, build), analysis
 
 
+def _renames(given: Mapping[str, str]) -> dict[str, str]:
+    """The usual names plus the given ones, which may take a name over from another column."""
+    usual = {column: name for column, name in VARIABLE_NAMES.items() if name not in given.values()}
+    return {**usual, **given}
+
+
 def _settings(kind: type[Settings], values: Mapping[str, Any]) -> Settings:
     frozen = {name: tuple(value) for name, value in values.items() if isinstance(value, list)}
     try:

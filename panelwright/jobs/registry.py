@@ -3,25 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import wraps
-from typing import Concatenate, ParamSpec
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from panelwright.session import apply_defaults
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
-Options = ParamSpec("Options")
-Job = Callable[Concatenate[SparkSession, Options], DataFrame]
+JOBS: dict[str, Callable[..., DataFrame]] = {}
 
-JOBS: dict[str, Job] = {}
 
-
-def job(function: Job[Options]) -> Job[Options]:
-    """Offer a function on the command line, and run it with the library's Spark defaults."""
-
-    @wraps(function)
-    def run(spark: SparkSession, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
-        return function(apply_defaults(spark), *args, **kwargs)
-
-    JOBS[function.__name__] = run
-    return run
+def job(function: Job) -> Job:
+    """Offer a function on the command line. The function itself is left as it is."""
+    JOBS[function.__name__] = function
+    return function

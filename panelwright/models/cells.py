@@ -30,18 +30,23 @@ MAX_TASK_CELLS = 1_000_000
 class Cells:
     """Cached cells with the columns ``count``, ``n_rows`` and ``n_active``, and their summary.
 
-    ``level`` is the column whose values, sorted in ``levels``, each get an effect of their own.
+    ``level`` is the column whose values each get an effect, and ``level_rows`` counts their rows.
     """
 
     frame: DataFrame
     level: str | None
-    levels: list[str]
+    level_rows: dict[str, int]
     n_cells: int
     n_rows: int
     n_active: int
     scales: dict[str, Scale]
     correlations: Correlations
 
+    @property
+    def levels(self) -> list[str]:
+        """The values of ``level`` in code point order."""
+        return sorted(self.level_rows)
+
     @property
     def task_cells(self) -> int:
         """One task's fair share. A group with more cells than this is split across tasks."""
@@ -115,7 +120,7 @@ def collapse(
         yield Cells(
             frame=frame,
             level=level,
-            levels=sorted(part[level] for part in parts) if level else [],
+            level_rows={part[level]: part.n_rows for part in parts} if level else {},
             n_cells=sum(part.n_cells for part in parts),
             n_rows=sum(part.n_rows for part in parts),
             n_active=sum(part.n_active for part in parts),

@@ -80,6 +80,7 @@ def _fit_in_task(report: Callable[[pa.Array, Design], pa.Table], cells: pa.Table
 def _report(
     key: str, terms: Sequence[str], models: Models, names: pa.Array, design: Design
 ) -> pa.Table:
+    """Fit every model to the named groups, trying each estimator on those still without a fit."""
     tables = []
     for model, estimators in models.items():
         pending = np.full(len(names), True)

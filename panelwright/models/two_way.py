@@ -92,8 +92,13 @@ def two_way_least_squares(cells: Cells, entity: str, regressors: Sequence[str])
 def _entity_blocks(
     cells: Cells, entity: str, regressors: Sequence[str]
 ) -> Iterator[tuple[Total, int]]:
+    """Pack the cells by entity. Gives a way to sum over them and the number of large entities."""
     large = cells.large_groups(entity)
-    numbers = numbered(cells.with_level_no(), entity, large, "large_no", "left").selectExpr(
+    # The last level becomes the baseline. In a tiny one, the rounding error of all the others
+    # would pass for information, so the largest goes last.
+    by_size = sorted(cells.levels, key=cells.level_rows.get)
+    with_levels = numbered(cells.frame, cells.level, by_size, "level_no")
+    numbers = numbered(with_levels, entity, large, "large_no", "left").selectExpr(
         quoted(entity), "coalesce(large_no, -1) as large_no", *cells.block_columns(regressors)
     )
     kept_whole, scattered = F.xxhash64(entity), F.xxhash64(*numbers.columns)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelwright.operators.columns import conform, rename_present
 from panelwright.runtime import for_each, parallelism, small_table
+from panelwright.session import apply_defaults
 from panelwright.sources.files import find_one, matches, under
 from panelwright.sources.schemas import HEADING_ALIASES, SCHEMAS, SHEET_ENDINGS, sheet_schema
 
@@ -68,9 +69,10 @@ def read_path(spark: SparkSession, pattern: str, schema: StructType) -> DataFram
 def read_as_stored(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
     """The table with the columns and types that its files really have; CSV columns are text.
 
-    Forcing ``schema`` on the scan would turn a missing column into silent nulls.
+    Forcing ``schema`` on the scan would turn a missing column into silent nulls. Every input is
+    opened here, so this is also where the session gets the defaults that suit these tables.
     """
-    path = find_one(spark, pattern)
+    path = find_one(apply_defaults(spark), pattern)
     return _read_text_csv(spark, path, schema) if _is_csv(spark, path) else spark.read.parquet(path)
 
 

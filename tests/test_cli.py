@@ -35,6 +35,18 @@ def test_sources_and_countries_can_be_listed(tmp_path):
     assert build.countries == (Country("NAM", "Namibia", "NA"),)
 
 
+def test_a_rename_takes_its_name_over_and_keeps_the_others(tmp_path):
+    text = "[analysis.renames]\ncredit_gap_actual = 'crg'"
+    renames = load_config(config_file(tmp_path, text))[1].renames
+    assert renames["credit_gap_actual"] == "crg" and "credit_gap_trend_hp_filter" not in renames
+    assert renames["obs_bin"] == "policy_binary"
+
+
+def test_a_bound_that_would_lose_a_year_is_warned_of(tmp_path, caplog):
+    load_config(config_file(tmp_path, "[analysis]\nfirst_period = '1990Q1'"))
+    assert "1990Q1" in caplog.text
+
+
 @pytest.mark.parametrize(
     "text",
     [

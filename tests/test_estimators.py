@@ -3,6 +3,7 @@
 import math
 import subprocess
 import sys
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -232,6 +233,19 @@ class TestAcrossTasks:
         assert (fit.n_rows, fit.n_entities, fit.n_levels) == (600, 25, 4)
         assert_close(list(fit.slopes.values()), expected.coef[X])
 
+    @pytest.mark.parametrize("seed", range(3))
+    def test_a_tiny_last_period_does_not_upset_a_huge_two_way_logit(self, spark, seed):
+        rows = simulated(seed=seed)
+        stray = rows.head(2).assign(period="zz", active=[0.0, 1.0], a=[1.0, -1], b=[1.0, -1])
+        copies = F.expr("if(period = 'zz', 1, 1000000)")
+        weights = {name: F.col(name) * copies for name in ("n_rows", "n_active")}
+        with self.cells_of(spark, pd.concat([rows, stray])) as collapsed:
+            huge = replace(collapsed, frame=collapsed.frame.withColumns(weights))
+            fit = two_way_logit(huge, "country_code", X)
+        mixed = dense.with_both_outcomes(rows, "country_code")
+        expected = dense.logit(dense.matrix(mixed, X, "period", "country_code"), mixed.active)
+        assert_close(list(fit.slopes.values()), expected.coef[X], 1e-6)
+
     def test_two_way_least_squares_on_a_panel_in_two_pieces(self, spark):
         island = simulated(60, 1).assign(period=lambda r: r.period + "x", country_code="island")
         rows = pd.concat([simulated(), island], ignore_index=True)
