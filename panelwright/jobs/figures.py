@@ -12,6 +12,7 @@ from panelwright.operators.filters import complete_rows
 from panelwright.plans import figures
 from panelwright.plans.analysis import is_active
 from panelwright.plans.sample import BINARY, COUNTRY, TOOL
+from panelwright.runtime import bundled
 from panelwright.sources.tables import read_table
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -80,8 +81,9 @@ def approx_indicator_quantiles(
     Unlike means, they show whether actions cluster in the tails. The panel is read once and never
     sorted.
     """
+    panel = bundled(_panel(spark, data_dir))
     estimates = distributions.approx_percentiles(
-        _panel(spark, data_dir), config.indicators, BINARY, PERCENTILES, PERCENTILE_RANK_ERROR
+        panel, config.indicators, BINARY, PERCENTILES, PERCENTILE_RANK_ERROR
     )
     return estimates.withColumnsRenamed(_PANEL_TERMS)
 
@@ -120,5 +122,6 @@ def approx_indicator_auc(
 
     Use it when the panel is too large to be worth an exact curve. The row counts are exact.
     """
-    estimates = roc.approx_auc(_panel(spark, data_dir), config.indicators, is_active(), AUC_ERROR)
+    panel = bundled(_panel(spark, data_dir))
+    estimates = roc.approx_auc(panel, config.indicators, is_active(), AUC_ERROR)
     return estimates.withColumnsRenamed(_PANEL_TERMS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright.jobs.registry import job
 from panelwright.plans import observations
 from panelwright.plans.scope import check_scope, within_scope
+from panelwright.runtime import bundled, for_each_table
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.schemas import SOURCES
 from panelwright.sources.tables import read_table, read_tables
@@ -58,7 +59,8 @@ def approx_source_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     The estimates are good to a few percent, which is enough for sizing shuffles. Rows without a
     country or period are left out.
     """
-    return observations.cardinality_report(read_tables(spark, data_dir, SOURCES))
+    sources = read_tables(spark, data_dir, SOURCES)
+    return observations.cardinality_report(for_each_table(lambda _, scan: bundled(scan), sources))
 
 
 @job

@@ -24,6 +24,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 16
 
+# Enough tasks for a cluster that is still growing when a job starts.
+_MIN_BUNDLES = 1000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
@@ -82,6 +85,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
+def bundled(scan: DataFrame) -> DataFrame:
+    """Read a huge table in few, long tasks, for aggregates that keep a large sketch per task.
+
+    One task has to merge all those sketches. With this, their number grows with the cluster
+    instead of with the data. Nothing is shuffled, and a table of moderate size is left as it is.
+    """
+    most = max(_MIN_BUNDLES, 2 * parallelism(scan.sparkSession))
+    return scan.coalesce(most) if scan.rdd.getNumPartitions() > most else scan
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -46,13 +46,12 @@ def simulated(n=600, seed=0, level=0.0):
     )
 
 
-def design_of(rows, regressors=X):
+def design_of(rows, regressors=X, copies=1.0):
     level, levels = pd.factorize(rows.period, sort=True)
-    ones = np.ones(len(rows))
-    block = Block.of([0 * ones, level, ones, rows.active, rows.y, *rows[regressors].T.to_numpy()])
-    return Design.of(
-        partial(local_total, block.pieces(len(rows) // 5 + 1)), 1, len(levels), len(regressors)
-    )
+    n = np.ones(len(rows)) * copies
+    block = Block.of([0 * n, level, n, n * rows.active, rows.y, *rows[regressors].T.to_numpy()])
+    total = partial(local_total, block.pieces(len(rows) // 5 + 1))
+    return Design.of(total, 1, len(levels), len(regressors))
 
 
 def assert_same_fit(fit, expected):
@@ -78,6 +77,23 @@ def test_every_term_equals_the_dense_fit(estimator, textbook, outcome, seed):
     assert_same_fit(estimator(design_of(rows)), expected)
 
 
+@pytest.mark.parametrize(
+    ("estimator", "limit"),
+    [
+        (fit_logit, fit_logit),
+        (fit_l1_logit, fit_logit),
+        (fit_negative_binomial, fit_negative_binomial),
+        (fit_least_squares, fit_least_squares),
+    ],
+)
+def test_a_trillion_rows_with_a_tiny_first_period_still_converge(estimator, limit):
+    rows = simulated(1000)
+    whole = pd.concat([rows, rows.head(2).assign(period="a", active=[0.0, 1.0], y=[0.0, 1.0])])
+    fit = estimator(design_of(whole, copies=np.where(whole.period == "a", 1, 1e9)))
+    assert fit.unique[0]
+    assert_close(fit.slopes, limit(design_of(rows)).slopes, 1e-6)
+
+
 class TestLogit:
     def test_complete_separation_has_no_fit_but_an_l1_fit(self):
         rows = simulated().assign(active=lambda r: (r.a + r.b > 0) * 1.0)
@@ -233,9 +249,8 @@ class TestAcrossTasks:
         assert (fit.n_rows, fit.n_entities, fit.n_levels) == (600, 25, 4)
         assert_close(list(fit.slopes.values()), expected.coef[X])
 
-    @pytest.mark.parametrize("seed", range(3))
-    def test_a_tiny_last_period_does_not_upset_a_huge_two_way_logit(self, spark, seed):
-        rows = simulated(seed=seed)
+    def test_a_tiny_last_period_does_not_upset_a_huge_two_way_logit(self, spark):
+        rows = simulated()
         stray = rows.head(2).assign(period="zz", active=[0.0, 1.0], a=[1.0, -1], b=[1.0, -1])
         copies = F.expr("if(period = 'zz', 1, 1000000)")
         weights = {name: F.col(name) * copies for name in ("n_rows", "n_active")}

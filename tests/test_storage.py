@@ -185,6 +185,12 @@ class TestRuntime:
         spark.conf.set(chosen, SQL_DEFAULTS[chosen])
         assert settings == ["1m", SQL_DEFAULTS[unset]]
 
+    def test_only_small_scans_are_spread_and_only_huge_ones_bundled(self, spark):
+        small, huge = spark.range(0, 10, 1, 1), spark.range(0, 10**6, 1, 50_000)
+        assert runtime.spread(small).rdd.getNumPartitions() == runtime.parallelism(spark)
+        assert runtime.bundled(huge).rdd.getNumPartitions() < 5000
+        assert runtime.spread(huge) is huge and runtime.bundled(small) is small
+
     def test_concurrent_actions_all_end_before_a_failure_is_raised(self, spark):
         done = []
         with pytest.raises(ZeroDivisionError):
