@@ -10,7 +10,7 @@ from panelwright.jobs.registry import job
 from panelwright.operators.columns import fill_blanks
 from panelwright.operators.merge import concat_as
 from panelwright.plans import policy, scope
-from panelwright.runtime import for_each, materialize, together
+from panelwright.runtime import for_each, materialize, spread, together
 from panelwright.sources.files import under
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.schemas import sheet_schema
@@ -83,7 +83,7 @@ def policy_actions_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is dropped: zeros, the sheet's own total and invalid months, marked ``Q?``, all stay.
     """
-    return policy.monthly_actions(read_sheet(spark, data_dir, "tightening"))
+    return policy.monthly_actions(spread(read_sheet(spark, data_dir, "tightening")))
 
 
 @job
@@ -92,7 +92,7 @@ def tool_subcategories_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A null subcategory marks the main tool's own count.
     """
-    actions = policy.actions_by_subcategory(read_sheet(spark, data_dir, "tightening"))
+    actions = policy.actions_by_subcategory(spread(read_sheet(spark, data_dir, "tightening")))
     return actions.withColumnRenamed("obs", "obs_tightening")
 
 

@@ -76,7 +76,7 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small table whose rows are costly to process.
+    """Give every core a share of a small table whose rows are costly or about to multiply.
 
     A small file has few row groups, and each goes to one task however the file is split. A table
     with more splits than there are cores, as any large one has, is not shuffled.

@@ -73,9 +73,8 @@ class TestReshape:
     def test_discovered_codes_become_sorted_columns_whatever_they_hold(self, spark):
         codes = ["b.1", "Z", "it's `x`", "é"]
         rows = table(spark, LONG, *(("k", code, 1.0) for code in codes))
-        assert reshape.strict_pivot(rows, ["key"], "code", "value").columns == [
-            "key", *sorted(codes)
-        ]
+        wide = reshape.strict_pivot(rows, ["key"], "code", "value")
+        assert wide.columns == ["key", *sorted(codes)]
 
     def test_too_many_levels_fail_instead_of_being_cut(self, spark):
         with pytest.raises(TooManyValuesError):
@@ -235,9 +234,7 @@ class TestOrder:
             assert list(curve.point_no) == list(range(1, own.score.nunique() + 1))
 
     def test_approximate_auc_holds_its_bound_with_ties(self, spark, scored):
-        rows = spark.createDataFrame(scored).repartition(5).withColumn(
-            "gone", F.expr("double(null)")
-        )
+        rows = spark.createDataFrame(scored).repartition(5).selectExpr("*", "double(null) as gone")
         estimates = roc.approx_auc(rows, ["score", "gone"], F.col("n_active") > 0, 0.02)
         gone, score = estimates.orderBy("variable").collect()
         assert score.auc == pytest.approx(brute_force.auc(scored.n_active, scored.score), abs=0.02)

@@ -45,7 +45,6 @@ def test_only_the_needed_columns_are_read(spark, plan_of):
         (sources.value_coercion_report, 7, 1),
         (indicators.merge_indicator_panels, 7, 7),
         (indicators.merge_indicator_panels_inner, 7, 7),
-        (policy.policy_actions_long, 1, 0),
         (policy.net_policy_stance, 2, 1),
         (sample.coverage_by_country, 1, 1),
         (figures.approx_indicator_auc, 1, 1),
@@ -58,6 +57,17 @@ def test_each_table_is_read_once_and_shuffled_at_most_once(spark, plan_of, job,
     assert not [name for name in operators if re.search("Python|Arrow|Cartesian|Broadcast", name)]
 
 
+def test_melting_shuffles_only_a_sheet_too_small_to_fill_the_cores(spark, plan_of):
+    small = steps(plan_of(policy.policy_actions_long(spark, data_dir("sf0.001"))))
+    assert small.count("Exchange") == 1 and small.index("Exchange") < small.index("Expand")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 32)
+    try:
+        large = steps(plan_of(policy.policy_actions_long(spark, data_dir("sf0.001"))))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (large.count("Scan"), large.count("Exchange")) == (1, 0)
+
+
 def test_tools_are_unfolded_only_after_the_shuffle(spark, plan_of):
     operators = steps(plan_of(policy.loosening_quarterly_panel(spark, data_dir("sf0.001"))))
     assert operators.count("Exchange") == 1
@@ -65,9 +75,8 @@ def test_tools_are_unfolded_only_after_the_shuffle(spark, plan_of):
 
 
 def test_the_sample_s_rows_are_not_shuffled(spark, plan_of):
-    assert "Exchange" not in steps(
-        plan_of(sample.prepare_analysis_sample(spark, data_dir("sf0.001")))
-    )
+    plan = plan_of(sample.prepare_analysis_sample(spark, data_dir("sf0.001")))
+    assert "Exchange" not in steps(plan)
 
 
 def test_a_response_is_split_once(spark, plan_of):

@@ -21,9 +21,8 @@ AWKWARD = ["NA", "NaN", "007", " a ", "a,b", '"', 'x"y', "\\", "a\nb", "a\r\nb",
 
 class TestCsv:
     def test_saved_csv_reads_back_unchanged(self, spark, outputs):
-        rows = [(text, 0.1 + 0.2, True) for text in AWKWARD] + [
-            ("", -0.0, False), (None, None, None)
-        ]
+        rows = [(text, 0.1 + 0.2, True) for text in AWKWARD]
+        rows += [("", -0.0, False), (None, None, None)]
         saved = outputs.csv("t", table(spark, "text string, x double, flag boolean", *rows))
         assert bag(saved) == bag(rows)
         for file in Path(outputs.path("t")).glob("*.csv"):
