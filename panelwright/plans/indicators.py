@@ -76,7 +76,7 @@ class Treatment:
         return self.observations(source).groupBy(*PANEL_KEYS).agg(*extra, *measures)
 
     def malformed(self, source: DataFrame) -> DataFrame:
-        """The rows of a monthly source that are left out only because of their period."""
+        """The wanted rows of a monthly source whose period is no month."""
         return source.where(self.keep).where(~is_month_key("time_period"))
 
 
@@ -106,6 +106,7 @@ TOTAL_CREDIT = Treatment(
         for lender, ending in codes.LENDER_COLUMN_ENDINGS.items()
         for name, cell in _cells("tc_borrowers", codes.BORROWERS, ending, tc_lenders=lender).items()
     },
+    # Percent of GDP, at market value, adjusted for breaks, lent by all sectors or by banks.
     keep="unit_type = '770' and valuation = 'M' and tc_adjust = 'A' and tc_lenders in ('A', 'B')",
 )
 
@@ -117,6 +118,7 @@ RESIDENTIAL_PRICES = Treatment(
     "residential_property_price",
     ("value_type", "unit_measure"),
     _cells("unit_measure", codes.HOUSE_PRICE_UNITS),
+    # Real prices.
     keep="value_type = 'R'",
 )
 
@@ -124,6 +126,7 @@ COMMERCIAL_PRICES = Treatment(
     "commercial_property_price",
     ("freq", "unit_measure"),
     {"average_index": "avg(value)"},
+    # Quarterly series, including the many that name no unit.
     keep=f"freq = 'Q' and (unit_measure is null or unit_measure not in {codes.CURRENCY_UNITS})",
 )
 
@@ -131,6 +134,7 @@ EXCHANGE_RATES = Treatment(
     "effective_exchange_rate",
     ("freq", "eer_type", "eer_basket"),
     {label: _mean_of_months(eer_type=code) for code, label in codes.PRICE_BASES.items()},
+    # Monthly rates against the broad basket of currencies.
     keep="freq = 'M' and eer_basket = 'B'",
     monthly=True,
 )
@@ -139,6 +143,7 @@ POLICY_RATES = Treatment(
     "central_bank_policy_rate",
     ("freq", "obs_status"),
     {"quarterly_max": "max(value)"},
+    # Monthly rates that aren't marked as missing; such a row may still hold a number.
     keep="freq = 'M' and (obs_status is null or obs_status <> 'M')",
     monthly=True,
 )
@@ -156,6 +161,7 @@ TREATMENTS = {
     )
 }
 
+# The format in which panels are saved: Outputs.parquet or Outputs.csv.
 Save = Callable[[Outputs, str, DataFrame], DataFrame]
 
 
@@ -213,6 +219,7 @@ def describe_panel(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def prices_by_property_type(source: DataFrame) -> DataFrame:
     """The commercial price panel, kept apart by kind of property."""
+    require_columns(source, ["re_type"], COMMERCIAL_PRICES.source)
     rows = COMMERCIAL_PRICES.observations(source).where("re_type is not null")
     kind = decode("re_type", codes.PROPERTY_TYPES).alias("real_estate_type")
     return rows.groupBy("country", kind, "year_quarter").agg(

@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelwright.errors import ConfigError
 from panelwright.runtime import small_table
 from panelwright.session import apply_defaults
+from panelwright.sources.files import exists
 from panelwright.sources.keyed_table import KeyedTable
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.schemas import SCHEMAS
@@ -34,9 +36,10 @@ class RunningJob:
 
     def finish(self) -> DataFrame:
         """Wait for the queries to end and return the result. If one fails, all are stopped."""
+        running = self.queries
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.result()
@@ -64,6 +67,9 @@ class StreamOutputs:
         """
         spark, folder = aggregate.sparkSession, self.outputs.path(name)
         table = KeyedTable(spark, folder, keys)
+        if table.version() is not None and not exists(spark, self._progress(name)):
+            # Batches would count from 0 again, and each would be taken for a replay and dropped.
+            raise ConfigError(f"{folder} holds a result, but the job's progress folder is gone")
 
         def store(changes: DataFrame, batch_id: int) -> None:
             if not table.update(changes, version=batch_id):
@@ -85,5 +91,8 @@ class StreamOutputs:
 
     def _writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        progress = self.outputs.path(f"progress/{name}")
-        return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
+        writer = stream.writeStream.option("checkpointLocation", self._progress(name))
+        return writer.trigger(**trigger)
+
+    def _progress(self, name: str) -> str:
+        return self.outputs.path(f"progress/{name}")

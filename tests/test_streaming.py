@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelwright.errors import ConfigError
 from panelwright.sources.keyed_table import KeyedTable
 from panelwright.streaming import jobs
 from panelwright.streaming.feeds import StreamOutputs, read_feed
@@ -71,6 +72,12 @@ def test_a_batch_that_is_cut_short_counts_once(feed_of, monkeypatch, stored_firs
     assert bag(feed.run()) == bag([("NA", "2005-Q3", 3, 3.0)])
 
 
+def test_a_result_without_its_progress_is_not_continued(spark, feed_of, outputs):
+    KeyedTable(spark, outputs.path("commercial_price_panel"), ["id"]).update(spark.range(1))
+    with pytest.raises(ConfigError, match="progress folder is gone"):
+        feed_of("commercial_property_price", jobs.commercial_price_panel).run()
+
+
 def test_an_empty_feed_has_an_empty_result(feed_of):
     assert feed_of("commercial_property_price", jobs.commercial_price_panel).run().isEmpty()
 
