@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelwright.runtime import materialize
 
 SLICE = "_slice"
+_OPENING = "_opening"
 
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], n: int, number: str) -> DataFrame:
@@ -32,6 +33,12 @@ def ordered_slices(
     return df.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def by_slice(sliced: DataFrame) -> DataFrame:
+    """Give each slice a task of its own; hashing the numbers would pile several into one."""
+    n_tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(n_tasks, SLICE)
+
+
 def up_to_row(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The window from the first row of a partition through the current row."""
     ordered = Window.partitionBy(*partition).orderBy(*order)
@@ -43,21 +50,24 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<value>``, the sum through each row, and ``total_<value>``, its group's sum.
 
-    ``order`` must be unique within a group, and neither ``groups`` nor ``values`` may be null.
+    ``order`` must be unique within a group, and ``values`` may not be null.
     """
     sliced = materialize(ordered_slices(df, groups, order))
     slice_keys = [*groups, SLICE]
     through_slice, whole_group = up_to_row(groups, [SLICE]), Window.partitionBy(*groups)
-    offsets = (
+    openings = (
         sliced.groupBy(*slice_keys)
         .agg(*(F.sum(name).alias(name) for name in values))
         .select(
             *slice_keys,
-            *((F.sum(v).over(through_slice) - F.col(v)).alias(f"running_{v}") for v in values),
-            *(F.sum(v).over(whole_group).alias(f"total_{v}") for v in values),
+            F.lit(True).alias(_OPENING),
+            *((F.sum(name).over(through_slice) - F.col(name)).alias(name) for name in values),
+            *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in values),
         )
     )
-    through_row = up_to_row(slice_keys, order)
-    running = {f"running_{v}": F.col(f"running_{v}") + F.sum(v).over(through_row) for v in values}
-    # The window needs a shuffle by slice anyway, and the join shares it.
-    return sliced.join(offsets.hint("shuffle_hash"), slice_keys).withColumns(running).drop(SLICE)
+    # Each slice opens with an extra row that carries the sums of all slices before it.
+    rows = by_slice(sliced.unionByName(openings, allowMissingColumns=True))
+    through_row = up_to_row(slice_keys, [F.asc_nulls_last(_OPENING), *order])
+    running = {f"running_{name}": F.sum(name).over(through_row) for name in values}
+    totals = {f"total_{name}": F.first(f"total_{name}").over(through_row) for name in values}
+    return rows.withColumns(running | totals).where(F.isnull(_OPENING)).drop(SLICE, _OPENING)

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import literal, quoted
-from panelwright.operators.ordering import SLICE, ordered_slices, running_totals, up_to_row
+from panelwright.operators.ordering import (
+    SLICE,
+    by_slice,
+    ordered_slices,
+    running_totals,
+    up_to_row,
+)
 from panelwright.operators.reshape import aggregate_columns, melt
 
 _COUNTS = ("n_active", "n_inactive")
@@ -62,7 +68,8 @@ def exact_auc(
     sliced = ordered_slices(counts.groupBy(*groups, "score").agg(*sums), groups, ["score"])
     through_score = F.sum("n_inactive").over(up_to_row([*groups, SLICE], ["score"]))
     per_slice = (
-        sliced.withColumn("not_above", through_score)
+        by_slice(sliced)
+        .withColumn("not_above", through_score)
         .groupBy(*groups, SLICE)
         .agg(*sums, F.expr("sum(n_active * (not_above - n_inactive / 2)) as wins"))
     )

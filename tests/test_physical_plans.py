@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelwright.jobs import downloads, figures, indicators, policy, sample, sources
 from panelwright.operators import lookup
+from panelwright.operators.roc import roc_points
 from panelwright.plans.indicators import COMMERCIAL_PRICES, TOTAL_CREDIT
 from panelwright.sources.tables import read_table
 from tests.support import data_dir
@@ -91,3 +93,9 @@ def test_a_hot_key_overloads_no_task_when_the_lookup_is_large(spark, monkeypatch
     joined = lookup.lookup_join(facts, names, ["key"], max_broadcast_bytes=1000)
     tasks = joined.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
     assert sum(n for _, n in tasks) == 9000 and max(n for _, n in tasks) < 1000
+
+
+def test_one_huge_curve_is_shared_evenly_among_tasks(spark, many_partitions):
+    scores = spark.range(8000).selectExpr("double(id) as score", "1 as n_active", "1 as n_inactive")
+    tasks = roc_points(scores).withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == 8000 and tasks.value_counts().max() < 1500
