@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.functions.expressions import quoted, sum_of
-from panelwright.runtime import materialize
+from panelwright.functions.expressions import as_column, quoted, sum_of
+from panelwright.runtime import shuffle_partitions, small_table
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
+ROWS_PER_SALT = 256
+SALT = "_salt"
 _BYTES_PER_FIELD = 16
 
 LookupKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -27,6 +30,67 @@ def measured_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(sum_of(sizes))).first()[0] or 0
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Over how many tasks each frequent key of a join is spread.
+
+    Only the ``HOT_KEYS`` most frequent keys are listed, so the list can always be broadcast, and
+    any other key holds less than ``1 / HOT_KEYS`` of the rows. Keys are listed by their hash, so
+    that null, often the most frequent key, is spread too.
+    """
+
+    keys: Sequence[str]
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str]) -> Salting:
+        """Count the keys of ``facts``."""
+        return cls.from_counts(facts.groupBy(*keys).count(), keys)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> Salting:
+        """Use a table that has the ``count`` of facts for each key already."""
+        spark = counts.sparkSession
+        n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(spark)))
+        frequent = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
+        rows = frequent.limit(HOT_KEYS).select(F.xxhash64(*keys), n_salts).collect()
+        return cls(keys, small_table(spark, rows, "_hot long, _n_salts long") if rows else None)
+
+    def deal(self, facts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """Give each row one salt, from the columns ``by`` and from the task that holds the row."""
+        if self.hot is None:
+            return facts.withColumn(SALT, F.lit(0))
+        row_hash = F.xxhash64(F.spark_partition_id(), *map(as_column, by or facts.columns))
+        salted = self._with_n_salts(facts).withColumn(SALT, F.pmod(row_hash, F.col("_n_salts")))
+        return salted.drop("_n_salts")
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        if self.hot is None:
+            return lookup.withColumn(SALT, F.lit(0))
+        salts = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
+        return self._with_n_salts(lookup).withColumn(SALT, salts).drop("_n_salts")
+
+    def _with_n_salts(self, df: DataFrame) -> DataFrame:
+        marked = df.join(F.broadcast(self.hot), F.xxhash64(*self.keys) == F.col("_hot"), "left")
+        return marked.withColumn("_n_salts", F.coalesce("_n_salts", F.lit(1))).drop("_hot")
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: LookupKind = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides on ``keys``, dealing the facts of a frequent key to many tasks.
+
+    The facts are read once more to count their keys, unless ``counts`` has each key's ``count``.
+    """
+    salting = Salting.of(facts, keys) if counts is None else Salting.from_counts(counts, keys)
+    return salting.deal(facts).join(salting.copy(lookup), [*keys, SALT], how).drop(SALT)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -37,22 +101,10 @@ def lookup_join(
     """Join on ``keys`` without sending all rows of a frequent key to one task.
 
     The lookup is measured first. If it is small it is broadcast and the facts stay where they
-    are. Otherwise only its rows for the most frequent keys are broadcast; every other key holds
-    less than ``1 / HOT_KEYS`` of the facts and goes through an ordinary shuffle.
+    are. Otherwise the join is salted.
     """
-    keys = list(keys)
     if measured_bytes(lookup) <= max_broadcast_bytes:
-        return facts.join(F.broadcast(lookup), keys, how)
+        return facts.join(F.broadcast(lookup), list(keys), how)
     if facts.isStreaming:
-        return facts.join(lookup, keys, how)
-
-    # Keys are matched by hash so that null, often the most frequent key, can be hot too.
-    key_hash = F.xxhash64(*keys)
-    counts = facts.groupBy(key_hash.alias("_hot")).count()
-    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot")))
-    is_hot = key_hash == F.col("_hot")
-    hot_lookup = lookup.join(hot, is_hot, "left_semi")
-    if measured_bytes(hot_lookup) > max_broadcast_bytes:
-        return facts.join(lookup, keys, how)
-    frequent = facts.join(hot, is_hot, "left_semi").join(F.broadcast(hot_lookup), keys, how)
-    return frequent.unionByName(facts.join(hot, is_hot, "left_anti").join(lookup, keys, how))
+        return facts.join(lookup, list(keys), how)
+    return salted_join(facts, lookup, keys, how)

@@ -17,7 +17,7 @@ def under(folder: str, path: str) -> str:
 
 def matches(spark: SparkSession, pattern: str, limit: int | None = None) -> list[str]:
     """The files and folders that match a glob pattern, sorted by path."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     found = file_system.globStatus(path)
     count = 0 if found is None else len(found)
     return [found[i].getPath().toString() for i in range(count)[:limit]]
@@ -35,16 +35,17 @@ def find_one(spark: SparkSession, pattern: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one already."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     file_system.createNewFile(located)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the path as that file system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
