@@ -17,14 +17,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | int | float) -> str:
+def literal(value: str | int | float | None) -> str:
     """A SQL literal that reads back as exactly ``value``."""
     if isinstance(value, str):
         # The brace is escaped so that Spark doesn't take ${...} for a variable.
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{") + "'"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
-    return str(value)
+    return "null" if value is None else str(value)
 
 
 def as_column(column: Column | str) -> Column:

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelwright.runtime import materialize
+from panelwright.functions.expressions import as_column, literal
+from panelwright.runtime import materialize, shuffle_partitions
 
 SLICE = "_slice"
 _OPENING = "_opening"
+_SAMPLES_PER_SLICE = 32
 
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], n: int, number: str) -> DataFrame:
@@ -23,20 +25,35 @@ def first_rows(df: DataFrame, order: Sequence[Column | str], n: int, number: str
     return top.withColumn(number, F.row_number().over(Window.orderBy(*order)))
 
 
-def ordered_slices(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Add a slice number that never falls as ``order`` advances within a group.
+class Slices:
+    """Borders that cut the range of some keys into one slice per shuffle partition.
 
-    Slice borders come from a sample, so materialize the result before reading it twice.
+    Keys are text or numbers and ascend, nulls first. The borders come from a sample of ``rows``,
+    which only decides how even the slices are.
     """
-    return df.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
-
 
-def by_slice(sliced: DataFrame) -> DataFrame:
-    """Give each slice a task of its own; hashing the numbers would pile several into one."""
-    n_tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(n_tasks, SLICE)
+    def __init__(self, rows: DataFrame, keys: Sequence[Column | str]) -> None:
+        self._key = F.struct(*(as_column(key).alias(f"col{i}") for i, key in enumerate(keys, 1)))
+        n_slices = shuffle_partitions(rows.sparkSession)
+        lot = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
+        drawn = rows.select(self._key.alias("key"), lot).orderBy("lot")
+        sample = drawn.limit(n_slices * _SAMPLES_PER_SLICE).agg(F.sort_array(F.collect_list("key")))
+        borders = (ordered := sample.first()[0])[:: len(ordered) // n_slices + 1][1:]
+        structs = ", ".join(f"struct({', '.join(map(literal, border))})" for border in borders)
+        self._borders = F.expr(f"array({structs})").cast(f"array<{drawn.dtypes[0][1]}>")
+        self._n_borders = len(borders)
+
+    def numbered(self, df: DataFrame) -> DataFrame:
+        """Add each row's slice number, found by a binary search among the borders."""
+        df = df.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(self._n_borders.bit_length())):
+            is_past = self._key >= F.get(self._borders, F.col(SLICE) + (2**bit - 1))
+            df = df.withColumn(SLICE, F.col(SLICE) + F.when(is_past, 2**bit).otherwise(0))
+        return df
+
+    def dealt(self, numbered: DataFrame) -> DataFrame:
+        """Give each slice a task of its own; hashing the numbers would pile several into one."""
+        return numbered.repartitionById(self._n_borders + 1, SLICE)
 
 
 def up_to_row(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -50,9 +67,11 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<value>``, the sum through each row, and ``total_<value>``, its group's sum.
 
-    ``order`` must be unique within a group, and ``values`` may not be null.
+    ``order`` ascends and must be unique within a group, and ``values`` may not be null.
     """
-    sliced = materialize(ordered_slices(df, groups, order))
+    df = materialize(df)
+    slices = Slices(df, [*groups, *order])
+    sliced = slices.numbered(df)
     slice_keys = [*groups, SLICE]
     through_slice, whole_group = up_to_row(groups, [SLICE]), Window.partitionBy(*groups)
     openings = (
@@ -66,7 +85,7 @@ def running_totals(
         )
     )
     # Each slice opens with an extra row that carries the sums of all slices before it.
-    rows = by_slice(sliced.unionByName(openings, allowMissingColumns=True))
+    rows = slices.dealt(sliced.unionByName(openings, allowMissingColumns=True))
     through_row = up_to_row(slice_keys, [F.asc_nulls_last(_OPENING), *order])
     running = {f"running_{name}": F.sum(name).over(through_row) for name in values}
     totals = {f"total_{name}": F.first(f"total_{name}").over(through_row) for name in values}

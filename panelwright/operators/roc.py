@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import literal, quoted
-from panelwright.operators.ordering import (
-    SLICE,
-    by_slice,
-    ordered_slices,
-    running_totals,
-    up_to_row,
-)
+from panelwright.operators.ordering import SLICE, Slices, running_totals, up_to_row
 from panelwright.operators.reshape import aggregate_columns, melt
 
 _COUNTS = ("n_active", "n_inactive")
@@ -43,7 +37,7 @@ def _sums(names: Sequence[str]) -> list[Column]:
 def roc_points(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The whole ROC curve of each group: one point per distinct score, highest first."""
     scores = counts.groupBy(*groups, "score").agg(*_sums(_COUNTS), F.lit(1).alias("point"))
-    running = running_totals(scores, groups, [F.desc("score")], ["point", *_COUNTS])
+    running = running_totals(scores, groups, [-F.col("score")], ["point", *_COUNTS])
     return running.selectExpr(
         *groups,
         "running_point as point_no",
@@ -65,10 +59,11 @@ def exact_auc(
     The columns in ``also_sum`` are totalled along the way.
     """
     sums = _sums([*_COUNTS, *also_sum])
-    sliced = ordered_slices(counts.groupBy(*groups, "score").agg(*sums), groups, ["score"])
+    slices = Slices(counts, [*groups, "score"])
+    sliced = slices.numbered(counts.groupBy(*groups, "score").agg(*sums))
     through_score = F.sum("n_inactive").over(up_to_row([*groups, SLICE], ["score"]))
     per_slice = (
-        by_slice(sliced)
+        slices.dealt(sliced)
         .withColumn("not_above", through_score)
         .groupBy(*groups, SLICE)
         .agg(*sums, F.expr("sum(n_active * (not_above - n_inactive / 2)) as wins"))

@@ -219,7 +219,7 @@ class TestOrder:
 
     def test_running_totals_carry_across_slices(self, spark):
         rows = spark.range(1000).selectExpr("nullif(id % 3, 0) as group", "id")
-        totals = running_totals(rows, ["group"], [F.desc("id")], ["id"]).toPandas()
+        totals = running_totals(rows, ["group"], [-F.col("id")], ["id"]).toPandas()
         falling = totals.sort_values("id", ascending=False).fillna({"group": 0})
         assert len(falling) == 1000
         assert list(falling.running_id) == list(falling.groupby("group").id.cumsum())
