@@ -85,7 +85,7 @@ class IdEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each UTF-8 text as a byte string, each id as a ``dtype``."""
         if not self._by_word:
-            return self._one_by_one(texts.to_pylist())
+            return self._one_by_one(texts.cast(pa.large_binary()).to_pylist())
         words = Words.of(texts)
         vocabulary, tokens = words.vocabulary()
         data, offsets = flat_bytes(self._recall(vocabulary).take(tokens))
