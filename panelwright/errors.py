@@ -22,4 +22,12 @@ class SchemaError(PanelError):
 
 
 class TooManyValuesError(PanelError):
-    """A list that must stay small, such as the columns of a pivot, outgrew its bound."""
+    """A list that must stay small, such as the labels of a model, outgrew its bound."""
+
+
+class UnreadableInputError(PanelError):
+    """A file that the job needs exists but could not be read."""
+
+
+class ConvergenceError(PanelError):
+    """A fit ran out of passes, so it is not known whether it has a finite solution."""

@@ -13,13 +13,19 @@ SQL_DEFAULTS = {
     # shuffle. Spark's usual minimum sizes would give one task millions of rows while others idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streaming state has a row for every country and quarter, so it belongs on disk.
+}
+
+# Streaming state has a row for every country and quarter, so it belongs on disk.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,15 +35,31 @@ _STARTUP_SETTINGS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings for which neither the cluster nor the caller chose a value."""
-    cores = parallelism(spark)
-    # Spark's 200 shuffle partitions are too many for one machine and too few for a large cluster.
-    partitions = cores if is_local(spark) else max(200, 4 * cores)
-    for key, value in {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": partitions}.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    defaults = _unset(spark, SQL_DEFAULTS | _partitions(spark))
+    if _PARTITIONS in defaults and not is_local(spark):
+        # Adaptive execution merges small partitions but can't split those of an aggregate. So a
+        # shuffle starts with many, and the size of the data decides how many remain.
+        defaults |= _unset(spark, {_INITIAL_PARTITIONS: max(4096, 16 * parallelism(spark))})
+    for key, value in defaults.items():
+        spark.conf.set(key, value)
     return spark
 
 
+def stream_defaults(spark: SparkSession) -> dict[str, str | int]:
+    """The unset settings that a streaming query takes over when it starts."""
+    return _unset(spark, STATE_DEFAULTS | _partitions(spark))
+
+
+def _partitions(spark: SparkSession) -> dict[str, int]:
+    """Spark's 200 are too many for one machine and too few for a large cluster."""
+    cores = parallelism(spark)
+    return {_PARTITIONS: cores if is_local(spark) else max(200, 4 * cores)}
+
+
+def _unset(spark: SparkSession, values: Mapping[str, str | int]) -> dict[str, str | int]:
+    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+
+
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for an application. Master and resources come from ``spark-submit``."""
     startup = {**_STARTUP_SETTINGS, **(settings or {})}

@@ -19,12 +19,12 @@ from panelwright.functions.expressions import array_of, literal, quoted
 
 _BYTE_ORDER_MARK = literal("\\A\ufeff")
 _LINE_END = literal(r"\r?\n")
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = literal(rf'\G("{_QUOTED_TEXT}"(?=,)|[^,]*+),')
-_QUOTED_FIELD = literal(rf'\A"{_QUOTED_TEXT}"\z')
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = literal(rf'\G("{QUOTED_TEXT}"(?=,)|[^,]*+),')
+_QUOTED_FIELD = literal(rf'\A"{QUOTED_TEXT}"\z')
 
 
-def _fields(line: str) -> str:
+def fields_of(line: str) -> str:
     """SQL for the unquoted fields of a line. Most lines hold no quote and take the short way."""
     inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
     unquoted = f"""if(startswith(field, '"') and field rlike {_QUOTED_FIELD}, {inner}, field)"""
@@ -39,7 +39,7 @@ def split_documents(df: DataFrame, text: str) -> DataFrame:
     """
     content = f"regexp_replace(coalesce({quoted(text)}, ''), {_BYTE_ORDER_MARK}, '')"
     lines = f"array_remove(split({content}, {_LINE_END}), '')"
-    split = f"transform({lines}, line -> struct(line as text, {_fields('line')} as fields))"
+    split = f"transform({lines}, line -> struct(line as text, {fields_of('line')} as fields))"
     records = "filter(_lines, (line, i) -> i > 0 and size(line.fields) = _width).fields"
     bad_lines = "filter(_lines, line -> size(line.fields) <> _width).text"
     return (

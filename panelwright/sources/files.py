@@ -39,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same inside any folder."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one already."""
     file_system, located = locate(spark, path)

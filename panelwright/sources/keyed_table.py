@@ -43,6 +43,7 @@ class KeyedTable:
         self.folder = folder
         self.keys = list(keys)
         self.compact_every = compact_every
+        self._written: list[_Commit] = []
 
     def version(self) -> int | None:
         """The number of the last complete update, or None before the first."""
@@ -52,24 +53,16 @@ class KeyedTable:
         """The current rows. The result is unaffected by later updates."""
         if not (live := self._live_commits()):
             raise MissingInputError(f"no table is stored at {self.folder}")
-        snapshot, *updates = live
-        rows = self.spark.read.parquet(snapshot.path)
-        if not updates:
-            return rows
-        layout = rows.withColumns({DELETED: F.lit(False), _VERSION: F.expr("0L")}).schema
-        changes = self.spark.read.schema(layout).parquet(*(update.path for update in updates))
-        untouched = rows.join(changes, self.keys, "left_anti")
-        if len(updates) > 1:
-            changes = latest_per_key(changes, self.keys, [_VERSION])
-        return changes.where(~F.col(DELETED)).select(*rows.columns).unionByName(untouched)
+        return self._merged(live)
 
     def update(self, changes: DataFrame, version: int | None = None) -> bool:
         """Insert or replace one row per key, and remove the keys whose ``DELETED`` column is true.
 
         Returns False and does nothing if ``version`` is stored already, which makes a replayed
-        batch harmless.
+        batch harmless. The folder is listed for the first update only, so a long-running writer
+        doesn't slow down as commits pile up.
         """
-        live = self._live_commits()
+        live, self._written = self._written or self._live_commits(), []
         current = live[-1].version if live else -1
         version = current + 1 if version is None else version
         if version <= current:
@@ -77,11 +70,13 @@ class KeyedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if live:
-            self._write(changes.withColumn(_VERSION, F.expr(f"{version}L")), version, "changes")
+            rows, kind = changes.withColumn(_VERSION, F.expr(f"{version}L")), "changes"
         else:
-            self._write(changes.where(~F.col(DELETED)).drop(DELETED), version, "snapshot")
-        if len(live) >= self.compact_every:
-            self._write(self.read(), version, "snapshot")
+            rows, kind = changes.where(~F.col(DELETED)).drop(DELETED), "snapshot"
+        live = [*live, self._write(rows, version, kind)]
+        if len(live) > self.compact_every:
+            live = [self._write(self._merged(live), version, "snapshot")]
+        self._written = live
         return True
 
     def superseded(self) -> list[str]:
@@ -89,10 +84,23 @@ class KeyedTable:
         live = self._live_commits()
         return [commit.path for commit in self._commits() if live and commit < live[0]]
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _merged(self, live: Sequence[_Commit]) -> DataFrame:
+        snapshot, *updates = live
+        rows = self.spark.read.parquet(snapshot.path)
+        if not updates:
+            return rows
+        layout = rows.withColumns({DELETED: F.lit(False), _VERSION: F.expr("0L")}).schema
+        changes = self.spark.read.schema(layout).parquet(*(update.path for update in updates))
+        untouched = rows.join(changes, self.keys, "left_anti")
+        if len(updates) > 1:
+            changes = latest_per_key(changes, self.keys, [_VERSION])
+        return changes.where(~F.col(DELETED)).select(*rows.columns).unionByName(untouched)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        attempt = uuid.uuid4().hex[:8]
-        writer.parquet(under(self.folder, f"{version:08d}.{kind}.{attempt}"))
+        path = under(self.folder, f"{version:08d}.{kind}.{uuid.uuid4().hex[:8]}")
+        writer.parquet(path)
+        return _Commit(version, kind == "snapshot", path)
 
     def _commits(self) -> list[_Commit]:
         found = map(_COMMIT.fullmatch, matches(self.spark, under(self.folder, "*/_SUCCESS")))

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-import csv
+import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from panelwright.operators.columns import conform, rename_present
-from panelwright.runtime import for_each, parallelism, small_table
-from panelwright.session import apply_defaults
+from panelwright.operators.columns import absent, conform
+from panelwright.runtime import for_each, small_table
+from panelwright.sources.csv_files import read_csv
 from panelwright.sources.files import find_one, matches, under
 from panelwright.sources.schemas import HEADING_ALIASES, SCHEMAS, SHEET_ENDINGS, sheet_schema
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 quoting. The fixed line separator keeps carriage returns inside values intact.
 CSV_OPTIONS = {
     "header": True,
@@ -32,6 +35,17 @@ SHEET_PATTERNS = {sheet: f"policy_{sheet}*" for sheet in SHEET_ENDINGS}
 _NEVER_IN_TEXT = "\uffff"
 
 
+class StoredTable(NamedTuple):
+    """A table's rows and, if it is CSV, the malformed records that count nowhere."""
+
+    rows: DataFrame
+    malformed: DataFrame | None = None
+
+    def typed(self, schema: StructType) -> StoredTable:
+        """The same table with the types in ``schema``."""
+        return self._replace(rows=conform(self.rows, schema))
+
+
 def table_pattern(name: str) -> str:
     """The names under which a table is looked for in a folder."""
     return name + "{,.parquet,.csv}"
@@ -67,13 +81,24 @@ def read_path(spark: SparkSession, pattern: str, schema: StructType) -> DataFram
 
 
 def read_as_stored(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-    """The table with the columns and types that its files really have; CSV columns are text.
+    """The rows of :func:`open_table`, with a warning if malformed records were left out."""
+    rows, malformed = open_table(spark, pattern, schema)
+    if malformed is not None and (n_malformed := malformed.count()):
+        log.warning("leaving out %d malformed records of %s", n_malformed, pattern)
+    return rows
+
 
-    Forcing ``schema`` on the scan would turn a missing column into silent nulls. Every input is
-    opened here, so this is also where the session gets the defaults that suit these tables.
+def open_table(spark: SparkSession, pattern: str, schema: StructType) -> StoredTable:
+    """The table with the types that its files really have; CSV columns are text.
+
+    A declared column is read if any of the files has it, and is null in the others. One that no
+    file has stays absent, so that a check can name it. Other stored columns pass through.
     """
-    path = find_one(apply_defaults(spark), pattern)
-    return _read_text_csv(spark, path, schema) if _is_csv(spark, path) else spark.read.parquet(path)
+    path = find_one(spark, pattern)
+    if not _is_csv(spark, path):
+        return StoredTable(_read_parquet(spark, path, schema))
+    rows, malformed = read_csv(spark, path, partial(_column_name, schema=schema))
+    return StoredTable(rows if rows.columns else small_table(spark, [], schema), malformed)
 
 
 def read_saved_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -89,30 +114,14 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
     return ".csv" in name or bool(matches(spark, f"{path}/*.csv*", limit=1))
 
 
-def _read_text_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV from any producer: columns in any order and case, lines that end in LF or CRLF."""
-    lines = spark.read.text(path, lineSep="\n")
-    if (first_line := lines.first()) is None:
-        return small_table(spark, [], schema)
-    options = {**CSV_OPTIONS, "multiLine": not _worth_splitting(lines), "enforceSchema": False}
-    if first_line.value.endswith("\r"):
-        del options["lineSep"]
-    headings = next(csv.reader([first_line.value.lstrip("\ufeff").rstrip("\r")]))
-    as_text = StructType([StructField(heading, StringType()) for heading in headings])
-    table = spark.read.schema(as_text).options(**options).csv(path)
-    return rename_present(table, {heading: _column_name(heading, schema) for heading in headings})
-
-
-def _worth_splitting(lines: DataFrame) -> bool:
-    """Whether the files are large, and safe to cut between any two lines.
-
-    Spark gives a whole file to one task if values may hold line breaks. None does if every line
-    closes the quotes that it opens, which one parallel pass over the raw text can tell.
-    """
-    n_splits = lines.rdd.getNumPartitions()
-    if n_splits <= parallelism(lines.sparkSession) or n_splits <= len(lines.inputFiles()):
-        return False
-    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Spark looks at one file's columns. All files are asked only if that lacks a declared one."""
+    if not absent(table := spark.read.parquet(path), schema.names):
+        return table
+    stored = spark.read.parquet(path, mergeSchema=True).schema
+    declared = [stored[name] for name in schema.names if name in stored.names]
+    others = [field for field in stored if field.name not in schema.names]
+    return spark.read.schema(StructType(declared + others)).parquet(path)
 
 
 def _column_name(heading: str, schema: StructType) -> str:

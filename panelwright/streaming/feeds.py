@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelwright.errors import ConfigError
-from panelwright.runtime import small_table
-from panelwright.session import apply_defaults
+from panelwright.runtime import settings, small_table
+from panelwright.session import stream_defaults
 from panelwright.sources.files import exists
 from panelwright.sources.keyed_table import KeyedTable
 from panelwright.sources.outputs import Outputs
@@ -21,7 +21,7 @@ def read_feed(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``landing_dir``, under the declared schema of ``table``."""
-    reader = apply_defaults(spark).readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
@@ -80,7 +80,8 @@ class StreamOutputs:
             is_new = table.version() is None
             return small_table(spark, [], aggregate.schema) if is_new else table.read()
 
-        query = self._writer(name, aggregate).outputMode("update").foreachBatch(store).start()
+        with settings(spark, stream_defaults(spark)):
+            query = self._writer(name, aggregate).outputMode("update").foreachBatch(store).start()
         return RunningJob([query], result)
 
     def append(self, name: str, rows: DataFrame) -> RunningJob:

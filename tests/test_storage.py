@@ -10,6 +10,7 @@ from panelwright import runtime
 from panelwright.errors import ConfigError, EmptyInputError, MissingInputError
 from panelwright.plans.observations import text_volume_report
 from panelwright.session import SQL_DEFAULTS, apply_defaults
+from panelwright.sources import csv_files
 from panelwright.sources.catalog import CatalogEntry, load_catalog
 from panelwright.sources.keyed_table import DELETED, KeyedTable
 from panelwright.sources.tables import read_table
@@ -42,22 +43,42 @@ class TestCsv:
         [row] = read_table(spark, str(tmp_path), "residential_property_price").collect()
         assert (row.obs_value, row.value_type, row.ref_area) == ("1.5", "R", "NA")
 
-    @pytest.mark.parametrize(("comment", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
-    def test_a_large_file_is_split_unless_values_span_lines(
-        self, spark, tmp_path, comment, is_split
-    ):
-        lines = ["OBS_VALUE,OBS_COMMENT", *(f"{n}," for n in range(30_000)), f"-1,{comment}"]
-        (tmp_path / "credit_gap.csv").write_text("\n".join(lines))
-        spark.conf.set(
-            "spark.sql.files.maxPartitionBytes", 190_000 // (2 * runtime.parallelism(spark))
-        )
-        try:
+    def test_a_large_file_is_split_although_values_span_lines(self, spark, tmp_path):
+        lines = [f'{n},"a\nb"' if n % 999 == 0 else f"{n}," for n in range(30_000)]
+        (tmp_path / "credit_gap.csv").write_text("\n".join(["OBS_VALUE,OBS_COMMENT", *lines]))
+        with runtime.settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
             loaded = read_table(spark, str(tmp_path), "credit_gap")
             rows = loaded.withColumn("task", F.spark_partition_id()).collect()
-        finally:
-            spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        assert sorted(int(row.obs_value) for row in rows) == list(range(-1, 30_000))
-        assert (len({row.task for row in rows}) > 1) == is_split
+        assert sorted(int(row.obs_value) for row in rows) == list(range(30_000))
+        assert len({row.task for row in rows}) > 5
+
+    @pytest.mark.parametrize(("split_bytes", "chunk_bytes"), [(2**20, 2**20), (23, 2**20), (99, 1)])
+    def test_the_size_of_the_splits_changes_no_row(
+        self, spark, tmp_path, monkeypatch, split_bytes, chunk_bytes
+    ):
+        # Made up for the test, with cut-off, overlong and unclosed records on purpose.
+        first = (
+            '\ufeff\r\nA,B\r\n1,lf\n2,crlf\r\n\n3,"c\rr"\r\n4,"x\r\n\n5,fake\n"",""\n'
+            + "long\n" * 9
+            + '"\n6,5" disk\nshort\n7,1,234\n"8\n",",\n"\n9,""\n10,"open\n11,lost\n12,lost'
+        )
+        (tmp_path / "1.csv").write_bytes(first.encode())
+        (tmp_path / "2.csv").write_bytes(b'b,"C\nD",a\nswapped,extra,13')
+        monkeypatch.setattr(csv_files, "CHUNK_BYTES", chunk_bytes)
+        with runtime.settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            chunks = runtime.materialize(csv_files._chunks(spark, str(tmp_path)))
+        monkeypatch.setattr(csv_files, "_chunks", lambda *_: chunks)
+        rows, malformed = csv_files.read_csv(spark, str(tmp_path), str.lower)
+        spanning = 'x\r\n\n5,fake\n","\n' + "long\n" * 9
+        values = {"1": "lf", "2": "crlf", "3": "c\rr", "4": spanning, "6": '5" disk', "8\n": ",\n"}
+        expected = [(*pair, None) for pair in (*values.items(), ("9", None))]
+        assert rows.columns == ["a", "b", "c\nd"]
+        assert bag(rows) == bag([*expected, ("13", "swapped", "extra")])
+        reasons = {line: r.reason for r in malformed.collect() for line in r.record.splitlines()}
+        assert reasons == {
+            **dict.fromkeys(["short", "7,1,234"], "expected 2 fields"),
+            **dict.fromkeys(['10,"open', "11,lost", "12,lost"], "quote is never closed"),
+        }
 
     def test_an_exported_sheet_gets_its_declared_types(self, spark, tmp_path):
         (tmp_path / "policy_tightening.csv").write_text(
@@ -82,14 +103,12 @@ class TestFinding:
         folder = write_input(tmp_path, "credit_gap", [{"obs_value": "1"}])
         (tmp_path / "blank.csv").touch()
         (tmp_path / "header.csv").write_text("A,B\n")
-        (tmp_path / "broken.parquet").write_text("made up for the test: not a Parquet file")
         reasons = {
             CatalogEntry("a"): "incomplete entry",
             CatalogEntry(None, "credit_gap.parquet"): "incomplete entry",
             CatalogEntry("b", "gone.csv"): "missing file",
             CatalogEntry("c", "blank.csv"): "empty file",
             CatalogEntry("d", "header.csv"): "empty file",
-            CatalogEntry("e", "broken.parquet"): "unreadable file",
         }
         good = CatalogEntry("credit_gap", "credit_gap.parquet")
         loaded = load_catalog(spark, folder, [*reasons, good])
@@ -184,6 +203,12 @@ class TestRuntime:
         spark.conf.set(chosen, SQL_DEFAULTS[chosen])
         assert settings == ["1m", SQL_DEFAULTS[unset]]
 
+    def test_opening_a_table_leaves_the_session_as_it_is(self, spark, tmp_path):
+        session = spark.newSession()
+        before = session.conf.getAll
+        read_table(session, write_input(tmp_path, "credit_gap", []), "credit_gap")
+        assert session.conf.getAll == before
+
     def test_only_small_scans_are_spread_and_only_huge_ones_bundled(self, spark):
         small, huge = spark.range(0, 10, 1, 1), spark.range(0, 10**6, 1, 50_000)
         assert runtime.spread(small).rdd.getNumPartitions() == runtime.parallelism(spark)
