@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import array_of, literal, per_column, quoted
 from panelwright.operators.moments import Scale
-from panelwright.operators.reshape import MAX_LEVELS
 from panelwright.operators.screening import Correlations
-from panelwright.runtime import cached, collect_bounded, parallelism, small_table
+from panelwright.runtime import cached, parallelism, small_table
 
 # A task gets at least the first number of cells, to be worth starting, and at most the second.
 MIN_TASK_CELLS = 20_000
@@ -114,7 +113,7 @@ def collapse(
             F.expr("sum(n_active) as n_active"),
             per_column("struct(sum(n_rows * {0}), min({0}), max({0}))", regressors).alias("x"),
         )
-        parts = collect_bounded(totals.where("n_cells > 0"), MAX_LEVELS, f"values of {level}")
+        parts = totals.where("n_cells > 0").collect()
         means = {name: _mean(parts, position) for position, name in enumerate(regressors)}
         scales, correlations = _spread_around(frame, means)
         yield Cells(

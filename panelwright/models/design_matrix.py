@@ -13,8 +13,8 @@ from panelwright.functions.expressions import array_of, quoted
 from panelwright.models.cells import numbered
 from panelwright.models.pooled import DUMMY_PREFIX, INTERCEPT, term_names
 from panelwright.operators.moments import Scale, scale_aggregate, scales_from, standardize
-from panelwright.operators.reshape import MAX_LEVELS, one_hot
-from panelwright.runtime import collect_bounded, small_table
+from panelwright.operators.reshape import one_hot
+from panelwright.runtime import small_table
 
 
 class DesignMatrix(NamedTuple):
@@ -68,7 +68,7 @@ def _levels_and_scales(
     rows: DataFrame, regressors: Sequence[str], level: str
 ) -> tuple[list[str], dict[str, Scale]]:
     rolled_up = rows.rollup(level).agg(F.grouping(level), scale_aggregate(regressors))
-    margins = collect_bounded(rolled_up, MAX_LEVELS + 1, f"values of {level}")
+    margins = rolled_up.collect()
     levels = sorted(value for value, is_overall, _ in margins if not is_overall)
     if not levels:
         raise EmptyInputError("no row is left for the design matrix")

@@ -87,6 +87,7 @@ class Fit:
 
     ``converged`` says that the best fitted values were found. A slope that isn't ``identified``
     is redundant and was held at 0. The effect of a level that is fitted perfectly is infinite.
+    A search that is ``exhausted`` ran out of passes: a finite fit was neither found nor ruled out.
     """
 
     method: str
@@ -99,6 +100,7 @@ class Fit:
     alpha: np.ndarray | None = None
     residual_sum: np.ndarray | None = None
     dof: np.ndarray | None = None
+    exhausted: np.ndarray | bool = False
 
     @property
     def unique(self) -> np.ndarray:
@@ -149,9 +151,10 @@ def fit_logit(design: Design) -> Fit:
         separated = (at.log_likelihood > math.log(0.5)) & ~step.converged
         return step.failing(separated)
 
-    parameters, at, converged = maximize(evaluate, start, at_start, step_rule)
+    parameters, at, converged, exhausted = maximize(evaluate, start, at_start, step_rule)
     slopes, effects = design.split(parameters)
-    return Fit(LOGIT, converged, free, slopes, effects, at.log_likelihood, solve(at, free))
+    estimates = (slopes, effects, at.log_likelihood, solve(at, free))
+    return Fit(LOGIT, converged, free, *estimates, exhausted=exhausted)
 
 
 def fit_l1_logit(design: Design, weight: float = 1.0) -> Fit:
@@ -160,7 +163,7 @@ def fit_l1_logit(design: Design, weight: float = 1.0) -> Fit:
     start = design.start(np.log((n_active + 0.5) / (n_inactive + 0.5)))
     start[~(n_active.any(axis=1) & n_inactive.any(axis=1))] = np.nan
     evaluate = partial(design.evaluate, likelihood.logit)
-    parameters, at, converged = maximize(
+    parameters, at, converged, exhausted = maximize(
         evaluate,
         start,
         evaluate(start),
@@ -168,7 +171,8 @@ def fit_l1_logit(design: Design, weight: float = 1.0) -> Fit:
         partial(l1_penalty, design.n_regressors, weight),
     )
     slopes, effects = design.split(parameters)
-    return Fit(L1_LOGIT, converged, np.full(slopes.shape, True), slopes, effects, at.log_likelihood)
+    free = np.full(slopes.shape, True)
+    return Fit(L1_LOGIT, converged, free, slopes, effects, at.log_likelihood, exhausted=exhausted)
 
 
 def fit_negative_binomial(design: Design) -> Fit:
@@ -190,7 +194,7 @@ def fit_negative_binomial(design: Design) -> Fit:
         vanishing = now[:, n_regressors] < math.log(SMALLEST_ALPHA)
         return newton_step(at, now, free[groups]).failing(vanishing)
 
-    parameters, at, converged = maximize(evaluate, start, at_start, step_rule)
+    parameters, at, converged, exhausted = maximize(evaluate, start, at_start, step_rule)
     slopes, effects = design.split(parameters)
     return Fit(
         NEGATIVE_BINOMIAL,
@@ -201,6 +205,7 @@ def fit_negative_binomial(design: Design) -> Fit:
         at.log_likelihood,
         solve(at, free),
         alpha=np.exp(slopes[:, n_regressors]),
+        exhausted=exhausted,
     )
 
 

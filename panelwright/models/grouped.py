@@ -32,7 +32,8 @@ LARGE_GROUPS_PER_FIT = 1024
 _PIECE_CELLS = 20_000
 _RESULT = (
     "model string, method string, term string, coef double, std_error double, p_value double,"
-    " is_unique boolean, alpha double, log_likelihood double, n_obs bigint, activations bigint"
+    " is_unique boolean, alpha double, log_likelihood double, n_obs bigint, activations bigint,"
+    " ran_out_of_passes boolean"
 )
 
 
@@ -41,6 +42,7 @@ def fit_by_group(cells: Cells, key: str, regressors: Sequence[str], models: Mode
 
     ``method`` names the estimator that was used, or is ``none`` if not even the last converged.
     The last estimator's result is kept even with redundant regressors, whose estimates are null.
+    ``ran_out_of_passes`` marks where an estimator was given up without being shown to have no fit.
     """
     spark = cells.frame.sparkSession
     large = cells.large_groups(key)
@@ -83,15 +85,16 @@ def _report(
     """Fit every model to the named groups, trying each estimator on those still without a fit."""
     tables = []
     for model, estimators in models.items():
-        pending = np.full(len(names), True)
+        pending, exhausted = np.full(len(names), True), np.full(len(names), False)
         for estimator in estimators:
             if not pending.any():
                 break
             fit = estimator(design.only(pending))
             taken = pending if estimator is estimators[-1] else pending & fit.unique
             groups = np.flatnonzero(taken)
-            columns = {key: names.take(groups.repeat(len(terms)))}
-            tables.append(pa.table(columns | _columns(model, terms, design, fit, groups)))
+            rows, exhausted = groups.repeat(len(terms)), exhausted | fit.exhausted
+            columns = {key: names.take(rows)} | _columns(model, terms, design, fit, groups)
+            tables.append(pa.table(columns | {"ran_out_of_passes": exhausted[rows]}))
             pending = pending & ~taken
     return pa.concat_tables(tables)
 

@@ -51,11 +51,12 @@ class Solution(NamedTuple):
 
 
 class Optimum(NamedTuple):
-    """Where each group's search ended, and whether that is a maximum."""
+    """Where each group's search ended, whether that is a maximum, or whether passes ran out."""
 
     parameters: np.ndarray
     derivatives: Derivatives
     converged: np.ndarray
+    exhausted: np.ndarray
 
 
 StepRule = Callable[[np.ndarray, Derivatives, np.ndarray], Step]
@@ -116,12 +117,16 @@ def capped(change: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def newton_step(at: Derivatives, parameters: np.ndarray, free: np.ndarray) -> Step:
-    """One step of plain maximum likelihood.
+    """One step of plain maximum likelihood."""
+    return judged_step(solve(at, free), at, parameters)
+
+
+def judged_step(solution: Solution, at: Derivatives, parameters: np.ndarray) -> Step:
+    """A solved step, with the decision whether to go on.
 
     If the maximum lies at infinity, as under separation, steps stay large while their gain
     vanishes. That is reported as a failure rather than as a huge estimate.
     """
-    solution = solve(at, free)
     size = relative_size(solution.change, parameters)
     settled = (size < SMALL_STEP) | ((size < CLEAR_STEP) & (solution.gain < NO_GAIN))
     drifting = (size >= CLEAR_STEP) & (solution.gain < FLAT_GAIN)
@@ -166,4 +171,4 @@ def maximize(
         for kept, tried in zip([parameters, *at], [trial, *at_trial], strict=True):
             kept[accepted] = tried[accepted]
         length = np.where(accepted, 1, length / 2)
-    return Optimum(parameters, at, converged)
+    return Optimum(parameters, at, converged, exhausted=running)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from panelwright.errors import ConvergenceError
 from panelwright.functions.labels import stars
 from panelwright.models.blocks import distributed_total, pack
 from panelwright.models.cells import Cells
@@ -73,6 +74,8 @@ class PooledSample:
     def fit(self, estimator: Estimator, fallback: Estimator | None = None) -> Model:
         """Fit with ``estimator``, or with ``fallback`` if that has no unique finite solution."""
         model = Model(self, estimator(self.design))
+        if np.any(model.fit.exhausted):
+            raise ConvergenceError(f"the {model.fit.method} model ran out of passes")
         return model if model.solved or fallback is None else self.fit(fallback)
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from panelwright.errors import ConvergenceError
 from panelwright.functions.expressions import quoted
 from panelwright.models import likelihood
 from panelwright.models.blocks import (
@@ -34,12 +35,14 @@ from panelwright.models.blocks import (
     sum_by,
 )
 from panelwright.models.cells import MIN_TASK_CELLS, Cells, numbered
-from panelwright.models.estimators import Design, Fit, fit_least_squares, fit_logit
+from panelwright.models.entity_effects import outcome_totals, profiled_terms
+from panelwright.models.estimators import Design, fit_least_squares, fit_logit
 from panelwright.models.likelihood import Derivatives, Family, LevelTotals
+from panelwright.models.many_levels import fit_many_levels
 from panelwright.models.newton import reciprocal
 
-_EFFECT_TOLERANCE = 1e-12
-_MAX_EFFECT_STEPS = 200
+# Up to here a step is one pass that sums a level-by-level matrix. Beyond, see :mod:`many_levels`.
+MAX_DENSE_LEVELS = 400
 
 
 class TwoWayFit(NamedTuple):
@@ -74,18 +77,18 @@ def two_way_logit(cells: Cells, entity: str, regressors: Sequence[str]) -> TwoWa
             if (mixed == kept).all():
                 break
             kept = mixed
-        return _result(fit_logit(_design(total, census, len(regressors))), census, regressors)
+        return _fit(total, census, likelihood.logit, regressors)[0]
 
 
 def two_way_least_squares(cells: Cells, entity: str, regressors: Sequence[str]) -> TwoWayFit:
-    """Least squares of the count on an unbalanced panel, exactly and without iterating."""
+    """Least squares of the count on an unbalanced panel."""
     with _entity_blocks(cells, entity, regressors) as (total, n_large):
         census = _census(total, len(cells.levels), n_large)
-        fit = fit_least_squares(_design(total, census, len(regressors)))
+        fit, residual_sum = _fit(total, census, likelihood.gaussian, regressors)
     totals = census.levels
     variation = totals.count_squared.sum() - totals.count.sum() ** 2 / max(cells.n_rows, 1)
-    r_squared = 1 - fit.residual_sum[0] / variation if variation > 0 else math.nan
-    return _result(fit, census, regressors)._replace(r_squared=r_squared)
+    r_squared = 1 - residual_sum / variation if variation > 0 else math.nan
+    return fit._replace(r_squared=r_squared)
 
 
 @contextmanager
@@ -122,10 +125,6 @@ def _pack_entities(n_large: int, cells: pa.Table) -> pa.Table:
     return pa.Table.from_batches([packed_row(Block.of([group, *numbers]).matrix)])
 
 
-def _outcome_totals(index: np.ndarray, size: int, block: Block) -> LevelTotals:
-    return LevelTotals(*(np.bincount(index, values, size) for values in likelihood.outcomes(block)))
-
-
 def _is_mixed(totals: LevelTotals) -> np.ndarray:
     return (totals.n_active > 0) & (totals.n_active < totals.n_rows)
 
@@ -137,7 +136,7 @@ def _total_of_mixed(
 
     def of_mixed(block: Block) -> Sequence[np.ndarray]:
         block = block.where(levels[block.level])
-        entities = _is_mixed(_outcome_totals(block.group, len(large), block))
+        entities = _is_mixed(outcome_totals(block.group, len(large), block))
         entities[: len(large)] = large
         return function(block.where(entities[block.group]))
 
@@ -146,30 +145,40 @@ def _total_of_mixed(
 
 def _census(total: Total, n_levels: int, n_large: int) -> _Census:
     def of_block(block: Block) -> list[np.ndarray]:
-        entities = np.array(_outcome_totals(block.group, n_large, block))
+        entities = np.array(outcome_totals(block.group, n_large, block))
         n_small = np.array(np.count_nonzero(entities[0, n_large:]))
-        levels = np.array(_outcome_totals(block.level, n_levels, block))
+        levels = np.array(outcome_totals(block.level, n_levels, block))
         return [levels, entities[:, :n_large], n_small]
 
     levels, large, n_small = total(of_block)
     return _Census(LevelTotals(*levels), LevelTotals(*large), int(n_small))
 
 
-def _design(total: Total, census: _Census, n_regressors: int) -> Design:
-    """Level dummies come first among the slopes, so that redundant ones become the baselines."""
-    large = LevelTotals(*(values[None] for values in census.large))
-    return Design(total, large, len(census.levels.n_rows) + n_regressors, _derivatives)
-
-
-def _result(fit: Fit, census: _Census, regressors: Sequence[str]) -> TwoWayFit:
-    own = slice(len(census.levels.n_rows), None)
-    solved = fit.converged[0] and fit.identified[0, own].all()
-    return TwoWayFit(
-        slopes=dict(zip(regressors, np.where(solved, fit.slopes[0, own], np.nan), strict=True)),
+def _fit(
+    total: Total, census: _Census, family: Family, regressors: Sequence[str]
+) -> tuple[TwoWayFit, float]:
+    """The fit and, for least squares, its residual sum of squares."""
+    n_levels, n_large, k = len(census.levels.n_rows), len(census.large.n_rows), len(regressors)
+    if n_levels > MAX_DENSE_LEVELS:
+        fit, identified = fit_many_levels(total, family, k, n_levels, n_large)
+        slopes, residual_sum = fit.parameters[0, :k], -2 * fit.derivatives.log_likelihood
+    else:
+        # Level dummies come first among the slopes, so that redundant ones become the baselines.
+        large = LevelTotals(*(values[None] for values in census.large))
+        estimator = fit_logit if family is likelihood.logit else fit_least_squares
+        fit = estimator(Design(total, large, n_levels + k, _derivatives))
+        slopes, identified = fit.slopes[0, n_levels:], fit.identified[0, n_levels:]
+        residual_sum = fit.residual_sum
+    if np.any(fit.exhausted):
+        raise ConvergenceError("the two-way model ran out of passes")
+    solved = fit.converged[0] and identified.all()
+    result = TwoWayFit(
+        slopes=dict(zip(regressors, np.where(solved, slopes, np.nan), strict=True)),
         n_rows=int(census.levels.n_rows.sum()),
         n_entities=census.n_small + int(np.count_nonzero(census.large.n_rows)),
         n_levels=int(np.count_nonzero(census.levels.n_rows)),
     )
+    return result, residual_sum[0] if family is likelihood.gaussian else math.nan
 
 
 def _derivatives(
@@ -179,9 +188,7 @@ def _derivatives(
     n_large, n_levels = effects.shape[1], slopes.shape[1] - len(block.x)
     n_entities = max(n_large, block.group.max(initial=-1) + 1)
     offset = slopes[0, block.level] + slopes[0, n_levels:] @ block.x
-    is_own = block.group >= n_large
-    best = _best_effects(family, block.where(is_own), offset[is_own], n_entities)
-    terms = family(block, offset + np.concatenate([effects[0], best[n_large:]])[block.group])
+    terms = profiled_terms(family, block, offset, effects[0])
 
     weighted = terms.weight * block.x
     by_level = sum_by(block.group * n_levels + block.level, terms.weight, n_entities * n_levels)
@@ -203,26 +210,3 @@ def _derivatives(
         effect_information=entity_weight[None, :n_large],
         cross_information=cross[None, :n_large],
     )
-
-
-def _best_effects(family: Family, block: Block, offset: np.ndarray, n_entities: int) -> np.ndarray:
-    """Each entity's effect, by Newton steps that bisect whenever they leave the known bracket."""
-    totals = _outcome_totals(block.group, n_entities, block)
-    per_row = reciprocal(totals.n_rows)
-    effects = -sum_by(block.group, block.n_rows * offset, n_entities) * per_row
-    if family is likelihood.gaussian:
-        return effects + totals.count * per_row
-
-    effects += np.log((totals.n_active + 0.5) / (totals.n_rows - totals.n_active + 0.5))
-    low, high = np.full(n_entities, -np.inf), np.full(n_entities, np.inf)
-    for attempt in range(_MAX_EFFECT_STEPS):
-        terms = family(block, offset + effects[block.group])
-        score, weight = sum_by(block.group, np.array([terms.score, terms.weight]), n_entities).T
-        step = np.clip(score / np.maximum(weight, 1e-300), -2.0 - attempt, 2.0 + attempt)
-        low, high = np.where(score > 0, effects, low), np.where(score < 0, effects, high)
-        if (np.abs(step) <= _EFFECT_TOLERANCE * (1 + np.abs(effects))).all():
-            break
-        effects = effects + step
-        outside = (effects < low) | (effects > high)
-        effects[outside] = (low[outside] + high[outside]) / 2
-    return effects

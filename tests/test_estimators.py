@@ -3,8 +3,10 @@
 import math
 import subprocess
 import sys
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,8 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from panelwright.models import blocks, cells, grouped, two_way
+from panelwright.errors import ConvergenceError
+from panelwright.models import blocks, cells, grouped, likelihood, newton, two_way
 from panelwright.models.blocks import Block, local_total
 from panelwright.models.cells import collapse
 from panelwright.models.estimators import (
@@ -276,3 +279,46 @@ class TestAcrossTasks:
         with self.cells_of(spark, rows) as collapsed:
             fit = two_way_least_squares(collapsed, "country_code", X)
         assert np.isnan(list(fit.slopes.values())).all() and 0 < fit.r_squared < 1
+
+    def test_running_out_of_passes_is_not_taken_for_having_no_fit(self, spark, monkeypatch):
+        separated = fit_logit(design_of(simulated().assign(active=lambda r: (r.a > 0) * 1.0)))
+        assert not separated.converged[0] and not separated.exhausted[0]
+        monkeypatch.setattr(newton, "MAX_PASSES", 1)
+        with self.cells_of(spark, simulated()) as collapsed, pooled(collapsed, X) as sample:
+            with pytest.raises(ConvergenceError, match="ran out of passes"):
+                sample.fit(fit_logit, fallback=fit_l1_logit)
+
+
+class TestThousandsOfPeriods:
+    @pytest.fixture
+    def rows(self):
+        return simulated(16_400).assign(period=[f"p{i // 4}" for i in range(16_400)])
+
+    @pytest.mark.parametrize("model", [two_way_least_squares, two_way_logit])
+    def test_two_way_models_agree_with_their_mirror_image(self, rows, monkeypatch, model):
+        def fit(entity, level, n_large):
+            groups, (levels, names) = pd.factorize(rows[entity])[0], pd.factorize(rows[level])
+            block = Block.of([groups, levels, 1 + 0 * rows.y, rows.active, rows.y, rows.a, rows.b])
+            opened = nullcontext((partial(local_total, [block]), n_large))
+            monkeypatch.setattr(two_way, "_entity_blocks", lambda *_: opened)
+            return model(SimpleNamespace(levels=names, n_rows=len(rows)), entity, X)
+
+        wide, mirrored = fit("country_code", "period", 2), fit("period", "country_code", 0)
+        assert wide.n_levels == mirrored.n_entities > 3000
+        assert np.isfinite(list(wide.slopes.values())).all()
+        assert_close(*([*f.slopes.values(), f.r_squared] for f in (wide, mirrored)))
+
+    def test_the_passes_run_on_spark(self, spark, rows):
+        frame, fits = spark.createDataFrame(rows), []
+        for level, entity in (("period", "country_code"), ("country_code", "period")):
+            with collapse(frame, X, count=F.col("y"), level=level, keys=[entity]) as collapsed:
+                fits.append(two_way_least_squares(collapsed, entity, X))
+        assert fits[0].n_levels == 4100
+        assert fits[0].slopes == pytest.approx(fits[1].slopes)
+
+    def test_the_l1_logit_reaches_its_optimum(self, rows):
+        design = design_of(rows)
+        fit = fit_l1_logit(design)
+        at = design.evaluate(likelihood.logit, np.hstack([fit.slopes, fit.effects]))
+        assert fit.converged[0] and np.abs(at.effect_score[0, 1:]).max() < 1 + 1e-6
+        assert_close([*at.slope_score[0], at.effect_score.sum()], [1, -1, 0], 1e-3)

@@ -222,6 +222,16 @@ def test_country_models(spark, folder, rows):
         fit = estimator(dense.matrix(own, INDICATORS), own[outcome])
         assert_estimates(terms.loc[country, model], fit, fit.coef.index)
 
+    # With plenty of both outcomes, dense fits alone decide whether a fallback is due.
+    expected = {}
+    for country, own in rows.groupby("country_code"):
+        if min(own.active.sum(), (1 - own.active).sum()) >= 15 and own.period.nunique() > 20:
+            counts = dense.negative_binomial(dense.matrix(own, INDICATORS), own.y)
+            method = "negative_binomial" if counts.alpha > 1e-5 else "ols"
+            expected |= {(country, "logit"): "logit", (country, "negative_binomial"): method}
+    assert "negative_binomial" in expected.values()
+    assert {key: table.method[key].iloc[0] for key in expected} == expected
+
 
 def test_backtest(spark, folder, rows):
     table = by(models.activation_logit_backtest(spark, folder), "sample_name")
