@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.expressions import literal, quoted
 from panelwright.operators.ordering import SLICE, Slices, running_totals, up_to_row
 from panelwright.operators.reshape import aggregate_columns, melt
+from panelwright.runtime import materialize
 
 _COUNTS = ("n_active", "n_inactive")
 
@@ -36,8 +37,23 @@ def _sums(names: Sequence[str]) -> list[Column]:
 
 def roc_points(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The whole ROC curve of each group: one point per distinct score, highest first."""
+    return _points(_running_counts(counts, groups), groups)
+
+
+def curve_and_area(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One ROC curve and the ``auc`` under it, from a single sort of the scores."""
+    running = materialize(_running_counts(counts, []))
+    trapezoids = "sum(n_inactive * (running_n_active - n_active / 2))"
+    area = f"try_divide({trapezoids}, double(sum(n_active)) * sum(n_inactive)) as auc"
+    return _points(running, []), running.selectExpr(area)
+
+
+def _running_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     scores = counts.groupBy(*groups, "score").agg(*_sums(_COUNTS), F.lit(1).alias("point"))
-    running = running_totals(scores, groups, [-F.col("score")], ["point", *_COUNTS])
+    return running_totals(scores, groups, [-F.col("score")], ["point", *_COUNTS])
+
+
+def _points(running: DataFrame, groups: Sequence[str]) -> DataFrame:
     return running.selectExpr(
         *groups,
         "running_point as point_no",

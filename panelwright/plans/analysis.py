@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -28,7 +28,7 @@ from panelwright.models.pooled import STATISTICS_LAYOUT, Model, PooledSample, po
 from panelwright.operators.columns import present
 from panelwright.operators.merge import concat_as
 from panelwright.operators.quality import missing_summary
-from panelwright.operators.roc import exact_auc, roc_points
+from panelwright.operators.roc import curve_and_area
 from panelwright.operators.screening import collinearity, separation
 from panelwright.plans import figures
 from panelwright.plans.sample import BINARY, INTENSITY, PERIOD, model_rows, prepare_sample, summary
@@ -153,8 +153,8 @@ def roc_tables(logit: Model) -> dict[str, DataFrame]:
     """The logit's ROC points on its own sample, and the area under them."""
     cells, scores = logit.sample.cells, score_counts(logit)
     sides = [f"{cells.n_active}L as n_active", f"{cells.n_rows - cells.n_active}L as n_inactive"]
-    area = exact_auc(scores).selectExpr(*sides, "auc")
-    return {"roc_points": roc_points(scores), "roc_auc": area}
+    curve, area = curve_and_area(scores)
+    return {"roc_points": curve, "roc_auc": area.selectExpr(*sides, "auc")}
 
 
 def run_analysis(dataset: DataFrame, config: AnalysisConfig, outputs: Outputs) -> AnalysisResult:
@@ -163,8 +163,8 @@ def run_analysis(dataset: DataFrame, config: AnalysisConfig, outputs: Outputs) -
     with screened_sample(sample, config, counts=True) as opened:
         if not opened.cells.n_rows:
             raise EmptyInputError("no row has all the variables that the models need")
-        if not opened.regressors:
-            raise EmptyInputError("no indicator is left to use as a regressor")
+        if not opened.regressors and len(opened.cells.levels) < 2:
+            raise EmptyInputError("neither an indicator nor a period dummy is left as a regressor")
         described, modelled = together(
             dataset.sparkSession,
             lambda: outputs.parquet_all(_descriptive_tables(sample, opened.regressors, config)),
@@ -177,12 +177,16 @@ def run_analysis(dataset: DataFrame, config: AnalysisConfig, outputs: Outputs) -
 def _descriptive_tables(
     sample: DataFrame, indicators: Sequence[str], config: AnalysisConfig
 ) -> dict[str, DataFrame]:
+    def of_indicators(figure: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+        # With no indicator left, the table keeps its columns and has no rows.
+        return figure(sample, indicators) if indicators else figure(sample, [INTENSITY]).limit(0)
+
     return {
         "sample_summary": summary(sample, config),
         "sample_missing_values": missing_summary(sample),
         "figures/trends": figures.trends(sample),
-        "figures/correlations": figures.correlation_triangle(sample, indicators),
-        "figures/indicator_histograms": figures.indicator_distributions(sample, indicators),
+        "figures/correlations": of_indicators(figures.correlation_triangle),
+        "figures/indicator_histograms": of_indicators(figures.indicator_distributions),
     }
 
 

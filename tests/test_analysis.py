@@ -101,12 +101,14 @@ class TestWholeAnalysis:
         with analysis.screened_sample(panel, AnalysisConfig(indicators=["crg"])) as screened:
             assert analysis.effects(screened.fit(fit_logit)).isEmpty()
 
-    def test_no_regressor_left_is_an_error(self, spark, outputs):
+    def test_period_dummies_alone_are_still_fitted(self, spark, outputs):
         panel = input_table(spark, "analysis_panel", panel_rows(lambda values: values.crg > 0))
-        with pytest.raises(EmptyInputError, match="no indicator is left"):
-            analysis.run_analysis(
-                panel, AnalysisConfig(indicators=["crg"], max_missing_ratio=1), outputs
-            )
+        config = AnalysisConfig(indicators=["crg"], max_missing_ratio=1)
+        result = analysis.run_analysis(panel, config, outputs)
+        assert result.indicator_coefficients().isEmpty()
+        assert result.tables["coefficients"].where("coef is not null").count() == 3 * 3
+        with pytest.raises(EmptyInputError, match="neither an indicator nor a period dummy"):
+            analysis.run_analysis(panel.where("period = '2005-Q1'"), config, outputs)
 
 
 class TestWithoutAFit:
