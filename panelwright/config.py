@@ -49,6 +49,18 @@ CONTROLS = (
     "emerging_economy",
 )
 
+SCOPE_FIELDS = ("name", "iso2", "classification", "region", "eu_member", "g20_member")
+
+# The countries that are studied when a caller lists none of their own.
+DEFAULT_SCOPE = {
+    iso3: dict(zip(SCOPE_FIELDS, values, strict=True))
+    for iso3, *values in (
+        ("QZZ", "Quazel, Republic of", "QZ", "AE", "Northreach", True, True),
+        ("XNA", "São Nalu", "NA", "EMDE", "Amber Coast & Isles", False, True),
+        ("XNO", "Norvel", "NO", "AE", "Höhenland", False, False),
+    )
+}
+
 
 @dataclass(frozen=True)
 class Country:
@@ -63,6 +75,16 @@ class Country:
     g20_member: bool | None = None
 
 
+def listed_countries(scope: Mapping[str, Mapping[str, Any]]) -> list[Country]:
+    """The countries of a nested configuration that maps each iso3 to all of ``SCOPE_FIELDS``."""
+    if not scope:
+        raise ConfigError("the configured scope is empty")
+    for iso3, entry in scope.items():
+        if lacking := [name for name in SCOPE_FIELDS if entry.get(name) is None]:
+            raise ConfigError(f"the scope's entry {iso3} lacks {', '.join(lacking)}")
+    return [Country(iso3, *map(entry.get, SCOPE_FIELDS)) for iso3, entry in scope.items()]
+
+
 @dataclass(frozen=True)
 class BuildConfig:
     """Where the build job finds its inputs and puts its outputs.

@@ -1,8 +1,10 @@
 """The study's datasets in DuckDB SQL."""
 
+from panelwright.jobs.downloads_sql import DOWNLOAD_RECORDS, DOWNLOAD_STATUSES
 from panelwright.jobs.indicators_sql import MERGED_INDICATORS
-from panelwright.jobs.policy_sql import TIGHTENING_PANEL
+from panelwright.jobs.policy_sql import LOOSENING_PANEL, TIGHTENING_PANEL
 from panelwright.jobs.sample_sql import sample_of
+from panelwright.sources.schemas import SOURCES
 
 MERGED_DATASET = f"""
     select *
@@ -28,6 +30,52 @@ FINAL_DATASET = f"""
     from ({MERGED_DATASET}) merged join country_scope on country_code = iso2
 """
 
+LOOSENING_DATASET = f"""
+    select * exclude (quarter_end)
+    from ({LOOSENING_PANEL})
+    left join ({MERGED_INDICATORS}) using (country_code, year_quarter)
+    join (
+        select iso2, country_name, classification, region, eu_member, g20_member from country_scope
+    ) on country_code = iso2
+"""
+
+DATASET_OF_LISTED_COUNTRIES = f"""
+    from ({MERGED_DATASET}) join (
+        values ('QZ', 'Quazel, Republic of', 'AE', 'Northreach', true, true),
+               ('NA', 'São Nalu', 'EMDE', 'Amber Coast & Isles', false, true),
+               ('NO', 'Norvel', 'AE', 'Höhenland', false, false)
+    ) listed (iso2, country_name, classification, region, eu_member, g20_member)
+    on country_code = iso2
+"""
+
+
+def _revised(name: str) -> str:
+    keys = [*SOURCES[name].series, "time_period"]
+    columns = ", ".join(column for column in SOURCES[name].schema.names if column != "obs_comment")
+    same_key = " and ".join(f"stored.{key} is not distinct from newer.{key}" for key in keys)
+    return f"""{name} as (
+        select {columns}
+        from main.{name} as stored
+        anti join (from releases where dataset = '{name}') newer on {same_key}
+        union all
+        select {columns}
+        from releases
+        where dataset = '{name}'
+        qualify row_number() over (
+            partition by {", ".join(keys)}
+            order by fetched_at desc, download_id desc, record_no desc) = 1
+    )"""
+
+
+REVISED_DATASET = f"""
+    with releases as (
+        from ({DOWNLOAD_RECORDS})
+        join (select download_id, fetched_at from source_downloads) using (download_id)
+        semi join (from ({DOWNLOAD_STATUSES}) where status = 'ok') using (download_id)
+    ), {", ".join(map(_revised, SOURCES))}
+    {FINAL_DATASET}
+"""
+
 _VARIABLES = f"""(
     select obs_agg::double as policy_intensity, obs_bin::double as policy_binary,
            credit_gap_trend_hp_filter as crg,

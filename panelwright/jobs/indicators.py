@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.jobs.registry import job
 from panelwright.operators.merge import concat_as
-from panelwright.plans import indicators
+from panelwright.plans import discovery, indicators
 from panelwright.plans.indicators import PANEL_KEYS, TREATMENTS, Treatment
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.tables import read_table, read_tables
@@ -143,7 +143,19 @@ def pivot_discovered_codes(
     without a label is its own column name.
     """
     source = read_table(spark, data_dir, "credit_gap")
-    return indicators.save_all_credit_gap_codes(source, Outputs.of(spark, "pivot", output_dir))
+    return discovery.save_all_credit_gap_codes(source, Outputs.of(spark, "pivot", output_dir))
+
+
+@job
+def process_sources_with_new_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the credit, debt service, house price and exchange rate panels with every code found.
+
+    Returns their filled cells. Those marked ``is_new`` are what the fixed panels leave out.
+    """
+    sources = read_tables(spark, data_dir, discovery.SERIES_CODES)
+    return discovery.save_panels_with_new_codes(sources, Outputs.of(spark, "codes", output_dir))
 
 
 @job

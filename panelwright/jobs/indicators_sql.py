@@ -106,6 +106,45 @@ EXCHANGE_RATE_PANEL = f"""
 
 POLICY_RATE_PANEL = policy_rate_panel_of("central_bank_policy_rate")
 
+CELLS_WITH_NEW_CODES = " union all ".join(
+    f"""
+    select '{name}' as dataset, *, false as is_new
+    from ({panel})
+    unpivot (obs_value for column_name in (columns(* exclude (country, year_quarter))))
+    union all
+    select '{name}', country, {quarter}, code, avg(number), true
+    from (
+        select distinct country, time_period, {code} as code, number
+        from {_rows(name, country)}
+        where {is_new}
+    )
+    group by 2, 3, 4
+    """
+    for name, panel, country, quarter, code, is_new in (
+        (
+            *("total_credit", TOTAL_CREDIT_PANEL, "borrowers_cty", "time_period"),
+            "tc_borrowers || if(tc_lenders = 'A', '_all_sector', '_domestic_banks')",
+            """tc_borrowers not in ('G', 'H', 'N', 'C', 'P') and tc_lenders in ('A', 'B')
+               and unit_type = '770' and valuation = 'M' and tc_adjust = 'A' """,
+        ),
+        (
+            *("debt_service_ratio", DEBT_SERVICE_PANEL, "borrowers_cty", "time_period"),
+            "dsr_borrowers",
+            "dsr_borrowers not in ('H', 'N', 'P')",
+        ),
+        (
+            *("residential_property_price", RESIDENTIAL_PRICE_PANEL, "ref_area", "time_period"),
+            "unit_measure",
+            "unit_measure not in ('628', '771') and value_type = 'R'",
+        ),
+        (
+            *("effective_exchange_rate", EXCHANGE_RATE_PANEL, "ref_area", _QUARTER),
+            "eer_type",
+            f"eer_type not in ('N', 'R') and freq = 'M' and eer_basket = 'B' and {_IS_MONTH}",
+        ),
+    )
+)
+
 _PANELS = {
     "credit_gap": CREDIT_GAP_PANEL,
     "total_credit": TOTAL_CREDIT_PANEL,

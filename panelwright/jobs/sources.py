@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.jobs.registry import job
 from panelwright.plans import observations
+from panelwright.plans.raw_files import save_raw_tables
 from panelwright.plans.scope import check_scope, within_scope
 from panelwright.runtime import bundled, for_each_table
+from panelwright.sources.catalog import CatalogEntry, load_catalog
 from panelwright.sources.outputs import Outputs
 from panelwright.sources.schemas import SOURCES
 from panelwright.sources.tables import read_table, read_tables
@@ -146,3 +150,20 @@ def apply_country_scope(
     )
     outputs = Outputs.of(spark, "scope", output_dir)
     return outputs.parquet("scoped_observations", within_scope(rows, scope))
+
+
+@job
+def load_source_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    more_entries: Sequence[CatalogEntry] = (),
+) -> DataFrame:
+    """Save the sources as CSV, load them back by catalog, and count what came back per country.
+
+    ``more_entries`` are loaded too, with relative paths taken from the output folder.
+    """
+    outputs = Outputs.of(spark, "catalog", output_dir)
+    entries = save_raw_tables(read_tables(spark, data_dir, SOURCES), outputs)
+    loaded = load_catalog(spark, outputs.folder, [*entries, *more_entries])
+    return observations.text_volume_report(loaded.tables)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import as_column, quoted, sum_of
@@ -15,6 +15,7 @@ from panelwright.runtime import shuffle_partitions, small_table
 MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 256
+STREAM_SALTS = 32
 SALT = "_salt"
 _BYTES_PER_FIELD = 16
 
@@ -60,7 +61,7 @@ class Salting:
         """Give each row one salt, from the columns ``by`` and from the task that holds the row."""
         if self.hot is None:
             return facts.withColumn(SALT, F.lit(0))
-        row_hash = F.xxhash64(F.spark_partition_id(), *map(as_column, by or facts.columns))
+        row_hash = _row_hash(by or facts.columns)
         salted = self._with_n_salts(facts).withColumn(SALT, F.pmod(row_hash, F.col("_n_salts")))
         return salted.drop("_n_salts")
 
@@ -101,10 +102,16 @@ def lookup_join(
     """Join on ``keys`` without sending all rows of a frequent key to one task.
 
     The lookup is measured first. If it is small it is broadcast and the facts stay where they
-    are. Otherwise the join is salted.
+    are. Otherwise the join is salted. A stream's keys can't be counted ahead, so all of them are.
     """
     if measured_bytes(lookup) <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
     if facts.isStreaming:
-        return facts.join(lookup, list(keys), how)
+        dealt = facts.withColumn(SALT, F.pmod(_row_hash(facts.columns), F.lit(STREAM_SALTS)))
+        copies = lookup.withColumn(SALT, F.explode(F.lit(list(range(STREAM_SALTS)))))
+        return dealt.join(copies, [*keys, SALT], how).drop(SALT)
     return salted_join(facts, lookup, keys, how)
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.spark_partition_id(), *map(as_column, columns))

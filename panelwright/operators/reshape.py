@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import array_of, literal, per_column, quoted
-from panelwright.runtime import collect_bounded
 
-MAX_LEVELS = 4096
 
-
-def distinct_levels(df: DataFrame, column: str, limit: int = MAX_LEVELS) -> list:
+def distinct_levels(df: DataFrame, column: str) -> list:
     """The sorted non-null values of a column that is to become columns or model terms."""
     values = df.select(quoted(column)).where(f"isnotnull({quoted(column)})").distinct()
-    return sorted(row[0] for row in collect_bounded(values, limit, f"distinct values of {column}"))
+    return sorted(row[0] for row in values.collect())
 
 
 def sole_value(value: str, cell: Mapping[str, str | int], keys: Sequence[str]) -> str:
@@ -32,9 +29,33 @@ def sole_value(value: str, cell: Mapping[str, str | int], keys: Sequence[str]) -
     condition = " and ".join(f"{quoted(name)} = {literal(code)}" for name, code in cell.items())
     in_cell = f"if({condition}, {quoted(value)}, null)"
     codes = ", ".join(f"{name}={code}" for name, code in cell.items())
+    return _sole(in_cell, literal(codes), keys)
+
+
+def sole_values(df: DataFrame, keys: Sequence[str], code: str, value: str) -> DataFrame:
+    """One row per key and code. Copies of a row count once, and conflicting values fail the job."""
+    sole = _sole(quoted(value), f"{literal(f'{code}=')} || {quoted(code)}", keys)
+    return df.groupBy(*keys, code).agg(F.expr(sole).alias(value))
+
+
+def _sole(value: str, cell: str, keys: Sequence[str]) -> str:
     place = "".join(f", string({quoted(key)})" for key in keys)
-    message = f"concat_ws(' ', {literal(f'two different values for {codes} at')}{place})"
-    return f"if(min({in_cell}) <> max({in_cell}), raise_error({message}), max({in_cell}))"
+    message = f"concat_ws(' ', 'two different values for', {cell}, 'at'{place})"
+    return f"if(min({value}) <> max({value}), raise_error({message}), max({value}))"
+
+
+def widen(
+    cells: DataFrame, keys: Sequence[str], code: str, value: str, names: Mapping[str, str]
+) -> DataFrame:
+    """Turn one row per key and code into one row per key, with a column for each code in ``names``.
+
+    A key's cells are gathered in one map, so the aggregation is as cheap for thousands of codes as
+    for three.
+    """
+    entry = F.when(F.col(code).isNotNull(), F.struct(code, value))
+    gathered = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))
+    columns = (f"_cells[{literal(level)}] as {quoted(name)}" for level, name in names.items())
+    return gathered.selectExpr(*map(quoted, keys), *columns)
 
 
 def strict_pivot(
@@ -44,18 +65,16 @@ def strict_pivot(
     value: str,
     names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row per key and one column per code, in one shuffle. Conflicting values fail the job.
+    """One row per key and one column per code. Conflicting values fail the job.
 
     ``names`` maps the wanted codes to their column names; rows with other codes fill no column
     but keep their key. Without it, an extra pass finds the codes that occur.
     """
     if names is None:
         names = column_names(distinct_levels(df, code), keys)
-    if not names:
-        return df.select(*keys).distinct()
-    return df.groupBy(*keys).agg(
-        *(F.expr(sole_value(value, {code: level}, keys)).alias(names[level]) for level in names)
-    )
+    wanted = df.withColumn(code, F.when(F.col(code).isin(list(names)), F.col(code)))
+    valued = wanted.withColumn(value, F.when(F.col(code).isNotNull(), F.col(value)))
+    return widen(sole_values(valued, keys, code, value), keys, code, value, names)
 
 
 def column_names(codes: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:

@@ -14,19 +14,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelwright.errors import EmptyInputError
-from panelwright.functions.labels import decode, label_of
+from panelwright.functions.labels import decode
 from panelwright.functions.numbers import to_number
 from panelwright.functions.periods import is_month_key, month_of_key, quarter_of_month_key
 from panelwright.operators.columns import require_columns
 from panelwright.operators.filters import complete_rows
 from panelwright.operators.merge import MergeKind, merge_panels
-from panelwright.operators.reshape import (
-    aggregate_columns,
-    column_names,
-    distinct_levels,
-    sole_value,
-    strict_pivot,
-)
+from panelwright.operators.reshape import aggregate_columns, sole_value
 from panelwright.plans import codes
 from panelwright.runtime import for_each_table, together
 from panelwright.sources.outputs import Outputs
@@ -225,19 +219,3 @@ def prices_by_property_type(source: DataFrame) -> DataFrame:
     return rows.groupBy("country", kind, "year_quarter").agg(
         F.count("*").alias("n_rows"), F.avg("value").alias("average_index")
     )
-
-
-def save_all_credit_gap_codes(source: DataFrame, outputs: Outputs) -> DataFrame:
-    """Save the source with a column for every series code that occurs, and describe each one."""
-    keys = ["borrowers_cty", "time_period"]
-    rows = CREDIT_GAP.observations(source).where("cg_dtype is not null")
-    labelled = rows.withColumn("series", decode("cg_dtype", codes.CREDIT_GAP_SERIES))
-    names = column_names(distinct_levels(labelled, "series"), keys)
-    wide = strict_pivot(labelled, keys, "series", "value", names)
-    labels = {name: label for label, name in names.items()}
-    numbers = {name: str(number) for number, name in enumerate(labels, start=1)}
-    return describe_panel(outputs.parquet("credit_gap_all_codes", wide), keys).select(
-        label_of("column_name", labels).alias("column_name"),
-        label_of("column_name", numbers).cast("int").alias("column_no"),
-        F.expr("* except (column_name)"),
-    )

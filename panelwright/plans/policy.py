@@ -6,14 +6,23 @@ import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from panelwright.errors import EmptyInputError, SchemaError
-from panelwright.functions.expressions import array_of, literal, per_column, quoted, sum_of
+from panelwright.functions.expressions import (
+    array_of,
+    as_column,
+    literal,
+    per_column,
+    quoted,
+    sum_of,
+)
 from panelwright.functions.missing import missing_in_row
+from panelwright.functions.numbers import to_number
 from panelwright.functions.periods import (
     is_valid_month,
     month_key,
@@ -263,11 +272,8 @@ def validation_report(sheets: Sheets) -> DataFrame:
 
 
 def _validate(name: str, sheet: DataFrame) -> DataFrame:
-    numeric = numeric_columns(sheet)
-    for column in sheet.columns:
-        should_be_numeric = column in ("obs_year", "obs_month") or column.endswith(_ENDINGS)
-        if should_be_numeric and column not in numeric:
-            log.warning("the %s sheet's column %s is not numeric", name, column)
+    for column in _wordy_columns(sheet):
+        log.warning("the %s sheet's column %s is not numeric", name, column)
 
     lacking = {
         column: F.lit(None).cast(SHEET_IDS[column].dataType)
@@ -291,3 +297,12 @@ def _validate(name: str, sheet: DataFrame) -> DataFrame:
         F.expr("count_if(n > 1 and dated and iso2 is not null) as n_repeated_months"),
         F.expr(f"count(*) > 0 and {well_formed} as is_valid"),
     )
+
+
+def _wordy_columns(sheet: DataFrame) -> list[str]:
+    """The date and count columns with a cell that is no number. Text alone is normal for CSV."""
+    expected = [c for c in sheet.columns if c in ("obs_year", "obs_month") or c.endswith(_ENDINGS)]
+    if not (texts := [name for name in expected if name not in numeric_columns(sheet)]):
+        return []
+    faults = (F.bool_or(as_column(name).isNotNull() & to_number(name).isNull()) for name in texts)
+    return list(compress(texts, sheet.agg(*faults).first()))

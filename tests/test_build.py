@@ -1,19 +1,28 @@
 """What the build steps save, set aside, skip and refuse."""
 
+import datetime
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from panelwright.config import BuildConfig, Country
-from panelwright.errors import EmptyInputError, MissingInputError, SchemaError
+from panelwright.config import DEFAULT_SCOPE, BuildConfig, Country, listed_countries
+from panelwright.errors import (
+    ConfigError,
+    EmptyInputError,
+    MissingInputError,
+    SchemaError,
+    UnreadableInputError,
+)
+from panelwright.jobs import datasets
 from panelwright.jobs import indicators as indicator_jobs
 from panelwright.jobs import policy as policy_jobs
 from panelwright.jobs import sources as source_jobs
-from panelwright.plans import indicators, observations, policy
+from panelwright.plans import discovery, indicators, observations, policy, refresh
 from panelwright.plans.build import run_build
-from tests.support import bag, input_table, table, write_input
+from tests.support import arrow_table, bag, input_table, table, write_input
 
 MONTH = {"country": 'Isle, "Upper" ', "iso2": "NA", "ae": 1, "obs_year": 2005, "obs_month": 7}
 GAP = {"borrowers_cty": "NA", "cg_dtype": "B", "time_period": "2005-Q3", "obs_value": "1.5"}
@@ -67,9 +76,58 @@ def test_a_rerun_replaces_every_output_even_of_a_source_that_is_gone(
         "rejected/policy_tightening": 1,
         "rejected/policy_loosening": 0,
         "rejected/central_bank_policy_rate": 1,
+        "skipped_sources": 6,
     }
     assert {name: len(pd.read_parquet(outputs.path(name))) for name in sizes} == sizes
 
+    (second / "credit_gap.parquet").write_text("made up for the test: not a Parquet file")
+    files = sorted(Path(outputs.folder).rglob("*"))
+    with pytest.raises(UnreadableInputError, match="credit_gap"):
+        run_build(spark, BuildConfig(str(second), outputs.folder, countries=scope))
+    assert sorted(Path(outputs.folder).rglob("*")) == files
+
+
+def test_a_refresh_survives_a_stop_and_ignores_repeated_or_older_downloads(
+    spark, tmp_path, outputs, monkeypatch
+):
+    def release(number, day, value, dataset="credit_gap"):
+        # A made-up response.
+        body = f"BORROWERS_CTY,CG_DTYPE,TIME_PERIOD,OBS_VALUE\nNA,B,2005-Q3,{value}\n"
+        fetch = {"fetched_at": datetime.datetime(2025, 1, day), "http_status": 200, "body": body}
+        return fetch | {"download_id": number, "dataset": dataset, "url": "u", "filename": "f"}
+
+    def trend_after(*releases):
+        write_input(tmp_path, "source_downloads", releases)
+        final = datasets.refresh_final_dataset(spark, str(tmp_path), outputs.folder)
+        return bag(final.select("credit_gap_trend_hp_filter"))
+
+    def stop_before_the_second_edition_counts(session, marker):
+        if "/000001." in marker:
+            raise InterruptedError
+        Path(marker).touch()
+
+    write_sheets(tmp_path)
+    write_input(tmp_path, "credit_gap", [GAP, GAP])
+    write_input(tmp_path, "country_scope", [{"iso3": "NAM", "iso2": "NA"}])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "touch", stop_before_the_second_edition_counts)
+        trend_after(release(1, 5, 6))
+    assert trend_after(release(3, 9, 8, "rainfall")) == bag([(1.5,)] * 27)
+    assert pd.read_parquet(outputs.path("unknown_datasets")).values.tolist() == [["rainfall", 1]]
+    assert trend_after(release(1, 5, 7)) == bag([(7.0,)] * 27)
+    assert trend_after(release(1, 5, 7), release(2, 4, 9)) == bag([(7.0,)] * 27)
+    assert len(refresh.complete_editions(spark, outputs)) == 2
+
+
+def test_a_configured_scope_must_be_complete():
+    assert listed_countries(DEFAULT_SCOPE)[2] == Country(
+        "XNO", "Norvel", "NO", "AE", "Höhenland", False, False
+    )
+    with pytest.raises(ConfigError, match="empty"):
+        listed_countries({})
+    with pytest.raises(ConfigError, match="XNO lacks region"):
+        listed_countries({"XNO": DEFAULT_SCOPE["XNO"] | {"region": None}})
+
 
 def test_the_build_writes_nothing_without_sheets_sources_or_scope(spark, tmp_path, outputs):
     config = BuildConfig(str(tmp_path), outputs.folder)
@@ -131,6 +189,22 @@ class TestPanels:
         labels = ["", "X", "a b", "time_period", "trend_hp_filter", "x"]
         assert described.collect() == [(label, i + 1, 1, 1, 1.5) for i, label in enumerate(labels)]
 
+    def test_thousands_of_codes_each_get_a_column(self, spark, tmp_path):
+        rows = [GAP | {"cg_dtype": f"c{n:04d}", "obs_value": str(n)} for n in range(1, 4101)]
+        folder = write_input(tmp_path, "credit_gap", rows)
+        described = indicator_jobs.pivot_discovered_codes(spark, folder)
+        assert bag(described) == bag((f"c{n:04d}", n, 1, 1, n) for n in range(1, 4101))
+
+    def test_new_codes_are_marked_and_reported(self, spark, outputs):
+        new = EXCHANGE | {"eer_type": "r", "obs_value": "4"}
+        rows = [EXCHANGE, new, new, new | {"time_period": "2005-08", "obs_value": ".."}]
+        rows += [new | {"eer_type": None}, new | {"eer_type": "Z", "time_period": "2005M08"}]
+        source = {"effective_exchange_rate": input_table(spark, "effective_exchange_rate", rows)}
+        cells = discovery.save_panels_with_new_codes(source, outputs)
+        expected = [("real", -0.5, False), ("r", 2.0, True)]
+        assert bag(cells.select("column_name", "obs_value", "is_new")) == bag(expected)
+        assert list(read_csv(outputs.path("new_columns")).column_name) == ["r"]
+
     def test_no_codes_give_no_columns(self, spark, tmp_path):
         folder = write_input(tmp_path, "credit_gap", [GAP | {"cg_dtype": None}])
         assert indicator_jobs.pivot_discovered_codes(spark, folder).isEmpty()
@@ -186,11 +260,11 @@ class TestSheets:
         actions = policy.actions_by_subcategory(sheet).where("obs > 0")
         assert bag(actions) == bag([("NA", 2005, 7, "lfx_rr", "fcd", 2)])
 
-    def test_validation_warns_of_text_and_survives_missing_columns(self, spark, caplog):
-        sheet = table(spark, "obs_year string, obs_month int, ltv_t string", ("2005", 7, None))
+    def test_validation_warns_of_words_and_survives_missing_columns(self, spark, caplog):
+        sheet = table(spark, "obs_year string, obs_month int, ltv_t string", ("2005", 7, "two"))
         report = policy.validation_report({"odd": sheet})
         assert bag(report) == bag([("odd", 1, 0, 1, 1, 0, False)])
-        assert "obs_year is not numeric" in caplog.text and "ltv_t is not numeric" in caplog.text
+        assert "obs_year" not in caplog.text and "ltv_t is not numeric" in caplog.text
 
     def test_filled_copies_are_saved_and_an_empty_sheet_only_warns(
         self, spark, tmp_path, outputs, caplog
@@ -202,6 +276,15 @@ class TestSheets:
         assert copy[["iso2", "iso3", "ltv_t"]].values.tolist() == [["NA", "0", "0"]]
         assert "the loosening sheet is empty" in caplog.text
 
+    def test_a_tool_that_only_a_later_file_has_is_kept(self, spark, tmp_path):
+        folder = tmp_path / "policy_tightening.parquet"
+        write_input(folder, "policy_tightening", [MONTH | {"ltv_t": 2}], "part-1")
+        older = arrow_table("policy_tightening", [MONTH]).drop_columns("ltv_t")
+        pq.write_table(older, folder / "part-0.parquet")
+        panel = policy_jobs.tightening_quarterly_panel(spark, str(tmp_path)).collect()
+        assert len(panel) == 27
+        assert [(row.policy_tool, row.obs_agg) for row in panel if row.obs_agg] == [("ltv", 2)]
+
     def test_main_tools_are_saved_as_totals_and_maxima(self, spark, tmp_path, outputs):
         rows = [MONTH | {"ltv_t": 2}, MONTH | {"ltv_t": 1, "obs_month": 8}]
         folder = write_input(tmp_path, "policy_tightening", rows)

@@ -86,7 +86,7 @@ def test_ingesting_twice_saves_each_record_once(spark, outputs):
     responses = downloads_of(
         spark,
         download(1, GAP_HEADER + "NA,A,2005-Q1,1\ncut,off\n"),
-        download(2, "GAUGE,TIME_PERIOD,OBS_VALUE\nnorth,2005,3\n", "../rainfall"),
+        download(2, "GAUGE,TIME_PERIOD,OBS_VALUE\nnorth,2005,3\n", "../rainfall" * 30),
         download(3, None),
     )
     for _ in range(2):
@@ -94,9 +94,10 @@ def test_ingesting_twice_saves_each_record_once(spark, outputs):
     assert bag(report.drop("dataset")) == bag(
         [(1, "ok", 1, 1), (2, "ok", 1, 0), (3, "empty", 0, 0)]
     )
-    assert len(list(Path(outputs.path("records")).glob("dataset=*"))) == 2
+    assert len(list(Path(outputs.path("records")).glob("folder=*"))) == 2
     saved = spark.read.parquet(outputs.path("records")).orderBy("download_id").collect()
     assert [row.obs_value for row in saved] == ["1", "3"]
+    assert [row.dataset for row in saved] == ["credit_gap", "../rainfall" * 30]
     assert [row.other_fields for row in saved] == [{}, {"GAUGE": "north"}]
     assert list(pd.read_parquet(outputs.path("rejected/downloads")).reason) == ["empty"]
     bad_lines = pd.read_parquet(outputs.path("rejected/lines"))

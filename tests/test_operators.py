@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelwright.errors import ConfigError, EmptyInputError, SchemaError, TooManyValuesError
+from panelwright.errors import ConfigError, EmptyInputError, SchemaError
 from panelwright.operators import columns, filters, lookup, moments, quality, reshape, roc
 from panelwright.operators.aggregate import latest_per_key, roll_up
 from panelwright.operators.distributions import histograms
@@ -76,10 +76,6 @@ class TestReshape:
         wide = reshape.strict_pivot(rows, ["key"], "code", "value")
         assert wide.columns == ["key", *sorted(codes)]
 
-    def test_too_many_levels_fail_instead_of_being_cut(self, spark):
-        with pytest.raises(TooManyValuesError):
-            reshape.distinct_levels(spark.range(10), "id", limit=9)
-
     def test_melting_keeps_null_cells(self, spark):
         wide = table(spark, "key string, a int, b int", ("k", 1, None))
         long = reshape.melt(wide, ["key"], ["a", "b"], "tool", "n")
@@ -195,6 +191,7 @@ class TestLookup:
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(self, spark, monkeypatch, how):
         monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+        monkeypatch.setattr(lookup, "ROWS_PER_SALT", 5)
         keys = [7] * 40 + [None] * 30 + list(range(50))
         facts = table(spark, "key int, n int", *((key, i % 3) for i, key in enumerate(keys)))
         names = table(spark, "key int, name string", *((k, "x") for k in [7, None, *range(30)]))

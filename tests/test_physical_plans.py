@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from panelwright.jobs import downloads, figures, indicators, policy, sample, sources
 from panelwright.operators import lookup
-from panelwright.operators.roc import roc_points
+from panelwright.operators.roc import exact_auc, roc_points
+from panelwright.plans.build import with_indicators
 from panelwright.plans.indicators import COMMERCIAL_PRICES, TOTAL_CREDIT
+from panelwright.plans.policy import quarterly_actions
+from panelwright.runtime import settings
 from panelwright.sources.tables import read_table
 from tests.support import data_dir
 
@@ -89,9 +92,11 @@ def test_a_response_is_split_once(spark, plan_of):
 def test_a_hot_key_overloads_no_task_when_the_lookup_is_large(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(lookup, "HOT_KEYS", 3)
     facts = spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as key")
-    names = spark.range(9000).selectExpr("id as key", "string(id) as name").hint("merge")
-    joined = lookup.lookup_join(facts, names, ["key"], max_broadcast_bytes=1000)
-    tasks = joined.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
+    names = spark.range(9000).selectExpr("id as key", "string(id) as name")
+    shuffling = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 32}
+    with settings(spark, shuffling):
+        joined = lookup.lookup_join(facts, names, ["key"], max_broadcast_bytes=1000)
+        tasks = joined.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
     assert sum(n for _, n in tasks) == 9000 and max(n for _, n in tasks) < 1000
 
 
@@ -99,3 +104,22 @@ def test_one_huge_curve_is_shared_evenly_among_tasks(spark, many_partitions):
     scores = spark.range(8000).selectExpr("double(id) as score", "1 as n_active", "1 as n_inactive")
     tasks = roc_points(scores).withColumn("task", F.spark_partition_id()).toPandas().task
     assert len(tasks) == 8000 and tasks.value_counts().max() < 1500
+
+
+def test_scores_are_shuffled_once_after_they_are_merged(spark, plan_of):
+    scores = spark.range(8000).selectExpr("double(id) as score", "1 as n_active", "1 as n_inactive")
+    for plan in (plan_of(roc_points(scores)), plan_of(exact_auc(scores))):
+        assert plan.count("REPARTITION_BY_NUM") == 1 and "rangepartitioning" not in plan
+
+
+def test_countries_without_a_code_overload_no_task_of_the_build(spark, many_partitions):
+    sheet = spark.range(0, 9000, 1, 8).selectExpr(
+        "string(id) as country",
+        "if(id % 3 = 0, null, 'C' || id) as iso2",
+        "2005 as obs_year",
+        *(f"1 as {name}" for name in ("ae", "emde", "obs_month", "ltv_t")),
+    )
+    panel = spark.range(9000).selectExpr("'C' || id as country", "'2005-Q1' as year_quarter", "id")
+    merged = with_indicators(quarterly_actions(sheet), {"a": panel, "b": panel}).folded
+    rows = merged.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == 9000 and rows.b_id.count() == 6000 and rows.task.value_counts().max() < 2500

@@ -4,14 +4,20 @@ import datetime
 import time
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from panelwright.errors import ConfigError
+from panelwright.operators import lookup
+from panelwright.plans import downloads, indicators, policy
+from panelwright.runtime import settings
 from panelwright.sources.keyed_table import KeyedTable
+from panelwright.sources.tables import read_table
 from panelwright.streaming import jobs
 from panelwright.streaming.feeds import StreamOutputs, read_feed
-from tests.support import bag, input_table, write_input
+from tests.support import bag, data_dir, input_table, write_input
 
 MONTH = {"iso2": "NA", "obs_year": 2005, "obs_month": 7}
 PRICE = {"freq": "Q", "ref_area": "NA", "time_period": "2005-Q3"}
@@ -127,3 +133,39 @@ def test_actions_are_published_once_per_listing(spark, feed_of):
             "NEW", "OLD"
         )
     )
+
+
+def test_a_hot_country_is_split_when_the_scope_is_too_large_to_broadcast(
+    spark, feed_of, monkeypatch, many_partitions
+):
+    monkeypatch.setattr(lookup, "measured_bytes", lambda table: 2**40)
+    scope = input_table(spark, "country_scope", [{"iso3": "NAM", "iso2": "NA"}])
+    feed = feed_of("policy_tightening", partial(jobs.scoped_policy_actions, scope=scope))
+    feed.deliver(*(MONTH | {"obs_year": year, "ltv_t": 1} for year in range(1000, 3000)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        per_task = bag(feed.run().select(F.input_file_name()))
+    assert per_task.total() == 2000 and max(per_task.values()) < 700
+
+
+BATCH_PLANS = {
+    jobs.tightening_panel: (
+        "policy_tightening",
+        lambda rows: policy.quarterly_actions(rows, policy.CODE_KEYS).by_tool(),
+    ),
+    jobs.commercial_price_panel: ("commercial_property_price", indicators.COMMERCIAL_PRICES.panel),
+    jobs.exchange_rate_panel: ("effective_exchange_rate", indicators.EXCHANGE_RATES.panel),
+    jobs.latest_downloads: ("source_downloads", downloads.newest_per_file),
+}
+
+
+@pytest.mark.parametrize("job", BATCH_PLANS, ids=lambda job: job.__name__)
+def test_a_table_in_three_batches_gives_the_batch_result(spark, feed_of, job):
+    name, plan = BATCH_PLANS[job]
+    feed, rows = feed_of(name, job), pq.read_table(f"{data_dir('sf0.001')}/{name}.parquet")
+    for first in range(3):
+        feed.deliver(*rows[first::3].to_pylist())
+    expected = plan(read_table(spark, data_dir("sf0.001"), name))
+    streamed = feed.run().select(*expected.columns)
+    assert sorted(map(tuple, streamed.collect())) == [
+        pytest.approx(tuple(row)) for row in sorted(expected.collect())
+    ]
