@@ -104,6 +104,12 @@ def slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     return pa.array(parts, pa.large_binary())
 
 
+def joined(strings: pa.Array, counts: Sequence[int], separator: bytes = b" ") -> pa.Array:
+    """Consecutive groups of byte strings, each joined into one."""
+    lists = pa.LargeListArray.from_arrays(offsets_of(counts), strings)
+    return pc.binary_join(lists, pa.scalar(separator, strings.type))
+
+
 def exact_names(values: pa.Array | np.ndarray) -> np.ndarray:
     """Numbers from 0, in order of first appearance, that are equal only for equal values."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)

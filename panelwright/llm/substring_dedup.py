@@ -13,13 +13,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import ConfigError
 from panelwright.llm.arrays import SpanHasher, offsets_of, owners, ragged_range, run_bounds
-from panelwright.llm.batches import Batches, Columns, map_batches, nested, numbers, small_batches
+from panelwright.llm.batches import (
+    Batches,
+    Columns,
+    joined,
+    map_batches,
+    nested,
+    numbers,
+    small_batches,
+)
 from panelwright.llm.documents import ROW_KEY, doc_id, row_key, text_bytes
 from panelwright.llm.recompression import exact_window_names, window_symbols
 from panelwright.llm.repeats import (
@@ -119,7 +126,7 @@ def _verify(pieces: pa.RecordBatch, window: int) -> Iterator[Columns]:
     if len(pending := np.flatnonzero((n_parts > 1) & ~is_later)):
         lengths = np.full(len(pending), window)
         spelled = vocabulary.take(tokens[ragged_range(first_word[pending], lengths)])
-        texts = _joined(spelled, lengths)
+        texts = joined(spelled, lengths)
         yield [*(values[pending] for values in (doc, variant, start, stop, anchor, core)), texts]
 
 
@@ -136,11 +143,5 @@ def _remove(batches: Batches) -> Iterator[Columns]:
         removed = covered_bytes(batch)[words.starts]
         runs, starts, stops = marked_runs(removed, words.word_offsets)
         n_kept = words.counts - np.diff(offsets_of(stops - starts)[runs])
-        kept = _joined(words.strings().filter(~removed), n_kept).view(pa.large_string())
+        kept = joined(words.strings().filter(~removed), n_kept).view(pa.large_string())
         yield batch["doc_id"], words.counts, nested(runs, start=starts, stop=stops), kept
-
-
-def _joined(words: pa.Array, counts: np.ndarray) -> pa.Array:
-    """Consecutive groups of words, each joined by single spaces."""
-    lists = pa.LargeListArray.from_arrays(offsets_of(counts), words)
-    return pc.binary_join(lists, pa.scalar(b" ", words.type))

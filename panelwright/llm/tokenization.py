@@ -17,11 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from panelwright.errors import ConfigError
 from panelwright.llm.arrays import offsets_of
-from panelwright.llm.batches import byte_strings, flat_bytes
+from panelwright.llm.batches import byte_strings, flat_bytes, joined
 from panelwright.llm.words import Words
 
 Built = TypeVar("Built")
@@ -33,9 +33,10 @@ BYTE_LEVEL_PATTERN = (
 )
 
 _REMEMBERED_BYTES = 40 * 2**20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 _SEPARATOR = b"|"
-_SPACING_PROBE = "  It's 12  o'Clock,\tin\r\n\nthe café . of the\x0bend\x0ćx ".encode()
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+_PROBE = "  It's 12  o'Clock,\tIn\r\n\nthe café . Of größe the\x0bend.\x0c\u0301x We'll. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,9 +65,10 @@ class Shipped(Generic[Built]):
 class IdEncoder:
     """Texts to packed ids with a ``tokenizers`` definition, adding no special tokens.
 
-    Many tokenizers drop spaces and never look across them. Then a text's ids are those of its words
-    in turn, and as most words recur, remembering their ids saves most of the work. A probe with odd
-    spacing tells such tokenizers from the others, which encode whole texts.
+    Many tokenizers drop spaces, ignore case and never look past the end of a word. Then a text's
+    ids are those of its words in turn, and as most words recur, remembering their ids saves most of
+    the work. Words of plain lower-case letters need no normalising and go straight to the model.
+    A probe tells such tokenizers from the others, which encode whole texts.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -79,47 +81,83 @@ class IdEncoder:
         self.dtype = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self._separator = self._ids(_SEPARATOR)
-        apart = np.concatenate([self._ids(word) for word in _SPACING_PROBE.split()])
-        self._by_word = np.array_equal(apart, self._ids(_SPACING_PROBE))
+        self._model_only = Tokenizer(self._tokenizer.model)
+        self._model_only.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.WhitespaceSplit(),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)]).encode()
+        self._knows_words = self._by_word(pa.array([probe])).equals(self._one_by_one([probe]))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each UTF-8 text as a byte string, each id as a ``dtype``."""
-        if not self._by_word:
-            return self._one_by_one(texts.cast(pa.large_binary()).to_pylist())
-        words = Words.of(texts)
-        vocabulary, tokens = words.vocabulary()
-        data, offsets = flat_bytes(self._recall(vocabulary).take(tokens))
-        return byte_strings(data, offsets[words.word_offsets])
+        if self._knows_words:
+            return self._by_word(texts)
+        return self._one_by_one(texts.cast(pa.large_binary()).to_pylist())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        words, word_offsets = _bare_words(Words.of(texts))
+        encoded = pc.dictionary_encode(words)
+        data, offsets = flat_bytes(self._recall(encoded.dictionary).take(encoded.indices))
+        return byte_strings(data, offsets[word_offsets])
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. New ones are encoded, and remembered while there is room."""
         places = pc.index_in(self._known_words, words)
-        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
-        is_new[known] = False
-        new = words.filter(is_new)
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        new_ids = [self._together(new.slice(first, _WORDS_PER_CALL).to_pylist()) for first in calls]
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        spelled = words.take(new).view(pa.large_string())
+        is_plain = np.asarray(pc.match_substring_regex(spelled, _PLAIN_WORD))
+        new_ids = [
+            self._together(words.take(some[first : first + _WORDS_PER_CALL]), tokenizer)
+            for some, tokenizer in ((new[is_plain], self._model_only), (new[~is_plain], None))
+            for first in range(0, len(some), _WORDS_PER_CALL)
+        ]
+        new = np.append(new[is_plain], new[~is_plain])
         ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), *new_ids])
-        if self._known_words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new])
+        if self._known_words.nbytes + spelled.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
             self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        return ids.take(np.argsort(np.append(known, np.flatnonzero(is_new))))
+        return ids.take(np.argsort(np.append(known, new)))
 
-    def _together(self, words: Sequence[bytes]) -> pa.Array:
+    def _together(self, words: pa.Array, tokenizer: Tokenizer | None) -> pa.Array:
         """Each word's ids, from a single call if a separator tells them apart."""
-        ids = self._ids((b" " + _SEPARATOR + b" ").join(words))
+        ids = self._ids(joined(words, [len(words)], b" %s " % _SEPARATOR)[0].as_py(), tokenizer)
         is_cut = np.isin(ids, self._separator)
         if len(self._separator) != 1 or is_cut.sum() != len(words) - 1:
-            return self._one_by_one(words)
+            return self._one_by_one(words.to_pylist())
         lengths = np.diff(np.flatnonzero(is_cut), prepend=-1, append=len(ids)) - 1
         return byte_strings(ids[~is_cut], offsets_of(lengths) * ids.itemsize)
 
     def _one_by_one(self, texts: Sequence[bytes]) -> pa.Array:
         return pa.array([self._ids(text).tobytes() for text in texts], pa.large_binary())
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, self.dtype)
+    def _ids(self, text: bytes, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        encode = (tokenizer or self._tokenizer).encode_batch_fast
+        return np.array(encode([text.decode()], add_special_tokens=False)[0].ids, self.dtype)
+
+
+def _bare_words(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """Words with fewer spellings, and their offsets by text.
+
+    An initial capital is lowered, and a closing period or comma becomes a word of its own. Both
+    happen only beside an ASCII letter, where no combining character can change their meaning.
+    """
+    data, offsets = words.data[words.inside], offsets_of(words.stops - words.starts)
+    longer = np.flatnonzero(np.diff(offsets) > 1)
+
+    def is_letter(places: np.ndarray) -> np.ndarray:
+        return (data[places] | 0x20) - ord("a") < 26
+
+    first, last = offsets[longer], offsets[longer + 1] - 1
+    capitals = first[data[first] - ord("A") < 26]
+    data[capitals[is_letter(capitals + 1)]] |= 0x20
+    marks = last[np.isin(data[last], list(b".,"), kind="sort")]
+    cuts = np.sort(np.append(offsets, marks[is_letter(marks - 1)]), kind="stable")
+    return byte_strings(data, cuts), np.searchsorted(cuts, offsets[words.word_offsets])
 
 
 class SpanEncoder:
