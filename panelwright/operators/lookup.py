@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import as_column, quoted, sum_of
-from panelwright.runtime import shuffle_partitions, small_table
+from panelwright.runtime import materialize, shuffle_partitions, small_table
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
@@ -102,15 +102,26 @@ def lookup_join(
     """Join on ``keys`` without sending all rows of a frequent key to one task.
 
     The lookup is measured first. If it is small it is broadcast and the facts stay where they
-    are. Otherwise the join is salted. A stream's keys can't be counted ahead, so all of them are.
+    are. Otherwise only its rows for the most frequent keys are broadcast, and if even those are too
+    many, the join is salted. A stream's keys can't be counted ahead, so all of them are salted.
     """
+    keys = list(keys)
     if measured_bytes(lookup) <= max_broadcast_bytes:
-        return facts.join(F.broadcast(lookup), list(keys), how)
+        return facts.join(F.broadcast(lookup), keys, how)
     if facts.isStreaming:
         dealt = facts.withColumn(SALT, F.pmod(_row_hash(facts.columns), F.lit(STREAM_SALTS)))
         copies = lookup.withColumn(SALT, F.explode(F.lit(list(range(STREAM_SALTS)))))
         return dealt.join(copies, [*keys, SALT], how).drop(SALT)
-    return salted_join(facts, lookup, keys, how)
+
+    key_hash = F.xxhash64(*keys)
+    counts = facts.groupBy(key_hash.alias("_hot")).count()
+    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot")))
+    is_hot = key_hash == F.col("_hot")
+    hot_lookup = lookup.join(hot, is_hot, "left_semi")
+    if measured_bytes(hot_lookup) > max_broadcast_bytes:
+        return salted_join(facts, lookup, keys, how)
+    frequent = facts.join(hot, is_hot, "left_semi").join(F.broadcast(hot_lookup), keys, how)
+    return frequent.unionByName(facts.join(hot, is_hot, "left_anti").join(lookup, keys, how))
 
 
 def _row_hash(columns: Sequence[str]) -> Column:

@@ -195,8 +195,9 @@ class TestLookup:
         keys = [7] * 40 + [None] * 30 + list(range(50))
         facts = table(spark, "key int, n int", *((key, i % 3) for i, key in enumerate(keys)))
         names = table(spark, "key int, name string", *((k, "x") for k in [7, None, *range(30)]))
-        joined = lookup.lookup_join(facts, names, ["key"], how, max_broadcast_bytes=200)
-        assert bag(joined) == bag(facts.join(names, "key", how))
+        for limit in (200, 0):
+            joined = lookup.lookup_join(facts, names, ["key"], how, max_broadcast_bytes=limit)
+            assert bag(joined) == bag(facts.join(names, "key", how))
 
     def test_text_counts_towards_the_measured_size(self, spark):
         assert lookup.measured_bytes(table(spark, "a string", ("é" * 500,))) >= 1000

@@ -92,14 +92,21 @@ def test_a_response_is_split_once(spark, plan_of):
 def test_a_hot_key_overloads_no_task_when_the_lookup_is_large(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(lookup, "HOT_KEYS", 3)
     facts = spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as key")
-    names = spark.range(9000).selectExpr("id as key", "string(id) as name")
-    shuffling = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 32}
-    with settings(spark, shuffling):
-        joined = lookup.lookup_join(facts, names, ["key"], max_broadcast_bytes=1000)
-        tasks = joined.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
+    names = spark.range(9000).selectExpr("id as key", "string(id) as name").hint("merge")
+    joined = lookup.lookup_join(facts, names, ["key"], max_broadcast_bytes=1000)
+    tasks = joined.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
     assert sum(n for _, n in tasks) == 9000 and max(n for _, n in tasks) < 1000
 
 
+def test_a_hot_key_stays_split_when_nothing_can_be_broadcast(spark, many_partitions):
+    facts = spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
+    names = spark.range(9000).selectExpr("id as key", "string(id) as name")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = lookup.lookup_join(facts, names, ["key"], max_broadcast_bytes=0)
+        tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == 9000 and tasks.value_counts().max() < 2500
+
+
 def test_one_huge_curve_is_shared_evenly_among_tasks(spark, many_partitions):
     scores = spark.range(8000).selectExpr("double(id) as score", "1 as n_active", "1 as n_inactive")
     tasks = roc_points(scores).withColumn("task", F.spark_partition_id()).toPandas().task
