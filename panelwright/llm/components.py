@@ -14,18 +14,24 @@ from panelwright.operators.lookup import salted_join
 from panelwright.sources.scratch import Scratch
 
 LINKS = "node long, root long"
+LINKS_PER_TASK = 500_000
 
 _BYTES_CONTRACTED_AT_ONCE = 16 * 2**20
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Each linked ``node`` with ``root``, the least node of its component. Roots get no row.
 
     ``links`` has the same two columns, in either direction. Rounds of large-star and small-star
     steps (Kiveris et al., 2014) hang nodes under their least neighbour until only stars are left.
-    Each task also contracts the links that it happens to hold, which saves most of the rounds.
+    Each task also contracts the links that it holds. That saves more rounds the fuller the tasks
+    are, so small partitions are first merged up to about ``links_per_task``.
     """
-    links = scratch.save(_contracted(links))
+    given = scratch.save(_contracted(links))
+    links = scratch.save(_contracted(given.coalesce(given.count() // links_per_task + 1)))
+    scratch.release(given)
     while True:
         arcs = links.union(links.select("root", "node"))
         nodes = scratch.save(_neighbourhoods(arcs))

@@ -104,7 +104,7 @@ def test_long_chains_across_tasks_become_one_component_each(spark, many_partitio
     chains = nodes[:80], nodes[80:]
     links = [link for chain in chains for link in zip(chain, chain[1:], strict=False)]
     scattered = table(spark, "node long, root long", *links, *links[:9], (777, 777)).repartition(8)
-    found = connected_components(scattered, Scratch(spark, "test"))
+    found = connected_components(scattered, Scratch(spark, "test"), links_per_task=10)
     assert bag(found) == bag((n, min(c)) for c in chains for n in c if n != min(c))
 
 
