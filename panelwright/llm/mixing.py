@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from panelwright.errors import ConfigError
 from panelwright.llm.documents import ROW_KEY, SPACES, doc_id, packed, row_key, unpacked_with_text
 from panelwright.llm.permutation import permuted
-from panelwright.operators.lookup import lookup_join
+from panelwright.operators.lookup import lookup_join, salted_join
 from panelwright.operators.ordering import running_totals
 from panelwright.sources.scratch import Scratch
 
@@ -72,8 +72,8 @@ class Mix:
     def token_blocks(self, docs: DataFrame) -> DataFrame:
         """The ``words`` of each ``shard`` and ``slot``, from the ``docs`` that were mixed."""
         uses = F.collect_list(F.struct("shard", "slot", "position", "first_word", "n_words"))
-        by_row = self._segments().groupBy(*ROW_KEY).agg(uses.alias("uses"))
-        rows = _distinct_rows(docs.select("doc_id", "text", "source")).join(by_row, ROW_KEY)
+        by_row = self._segments().groupBy(*ROW_KEY, "serial").agg(uses.alias("uses"))
+        rows = self._with_rows(by_row, docs.select("doc_id", "text", "source"))
         filled = F.transform("uses", lambda use: use.withField("words", _span_of("words", use)))
         in_order = F.sort_array(F.collect_list(F.struct("position", "words")))
         return (
@@ -94,7 +94,7 @@ class Mix:
         passes = self._segments().groupBy(*ROW_KEY, "serial", "epoch").agg(spans, is_whole)
         stretches = F.regexp_extract_all("row.text", F.lit(f"{_WORD}[{SPACES}]*"), 0)
         # The generator keeps Spark from splitting the text anew for every span.
-        rows = passes.join(_distinct_rows(docs), ROW_KEY).withColumn(
+        rows = self._with_rows(passes, docs).withColumn(
             "parts", F.explode(F.array(F.when(~F.col("is_whole"), stretches)))
         )
         cut = F.array_join(F.flatten(F.transform("spans", lambda s: _span_of("parts", s))), "")
@@ -103,6 +103,11 @@ class Mix:
     def _segments(self) -> DataFrame:
         return self.blocks.select("shard", "slot", "epoch", F.inline("segments"))
 
+    def _with_rows(self, uses: DataFrame, docs: DataFrame) -> DataFrame:
+        """Add the packed ``row`` to each use. The uses of a much repeated row go to many tasks."""
+        distinct = packed(docs, "source").dropDuplicates(ROW_KEY)
+        return salted_join(uses, distinct, ROW_KEY, counts=self.documents.groupBy(*ROW_KEY).count())
+
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, by code point with null last, the weights in ``cycle`` over and over."""
@@ -236,10 +241,6 @@ def _within_room() -> Column:
     return F.filter(F.transform("segments", trimmed), lambda s: s["n_words"] > 0).alias("segments")
 
 
-def _distinct_rows(docs: DataFrame) -> DataFrame:
-    return packed(docs, "source").dropDuplicates(ROW_KEY)
-
-
 def _span_of(words: str, segment: Column) -> Column:
     return F.slice(words, (segment["first_word"] + 1).cast("int"), segment["n_words"].cast("int"))
 

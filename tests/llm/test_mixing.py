@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.mixing import MixSettings, cycled_weights, draw_mix
 from panelwright.llm.permutation import permuted
+from panelwright.runtime import settings
 from tests.llm.corpus import documents, kept_rows, split
 from tests.support import assert_close, bag, table
 
@@ -86,6 +87,18 @@ def test_the_mix_does_not_depend_on_row_order(spark, mix, weights):
     assert bag(again.blocks.drop("segments")) == bag(mix.blocks.drop("segments"))
 
 
+def test_a_much_repeated_row_overloads_no_task(spark, many_partitions):
+    docs = spark.range(0, 9000, 1, 8).selectExpr(
+        "if(id % 3 = 0, null, id) as doc_id", "'word' as text", "'a' as source"
+    )
+    weights = table(spark, "source string, weight double", ("a", 1))
+    mix = draw_mix(docs, weights, MixSettings(scale=1.0, block_words=16))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = mix.mixed_documents(docs).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == 9000 and rows.doc_id.count() == 6000
+    assert rows.task.value_counts().max() < 2500
+
+
 def test_permutations_are_one_to_one_for_any_size(spark):
     sizes = table(spark, "size long", (1,), (2,), (7,), (1000,))
     indexes = sizes.selectExpr("size", "explode(sequence(0, size - 1)) as index")
