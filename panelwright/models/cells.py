@@ -8,6 +8,7 @@ several times cheaper. The input is read once; all further work is on the cached
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import array_of, literal, per_column, quoted
+from panelwright.operators.columns import present
+from panelwright.operators.distributions import outcome_class
 from panelwright.operators.moments import Scale
 from panelwright.operators.screening import Correlations
 from panelwright.runtime import cached, parallelism, small_table
@@ -24,12 +27,15 @@ from panelwright.runtime import cached, parallelism, small_table
 MIN_TASK_CELLS = 20_000
 MAX_TASK_CELLS = 1_000_000
 
+_SIDE = "_side"
+
 
 @dataclass(frozen=True)
 class Cells:
     """Cached cells with the columns ``count``, ``n_rows`` and ``n_active``, and their summary.
 
     ``level`` is the column whose values each get an effect, and ``level_rows`` counts their rows.
+    ``separating`` lists the regressors whose ranges under the outcomes 0 and 1 don't meet.
     """
 
     frame: DataFrame
@@ -40,6 +46,7 @@ class Cells:
     n_active: int
     scales: dict[str, Scale]
     correlations: Correlations
+    separating: list[str]
 
     @property
     def levels(self) -> list[str]:
@@ -94,20 +101,23 @@ def collapse(
     count: Column | None = None,
     level: str | None = None,
     keys: Sequence[str] = (),
+    outcome: str | None = None,
 ) -> Iterator[Cells]:
     """Cache the cells of ``rows``, which must have no missing value in what is named here.
 
     ``active`` is the outcome of a logit and ``count`` that of a count or linear model; give only
-    those that will be fitted. ``keys`` are further columns that cells must not mix.
+    those that will be fitted. ``keys`` are further columns that cells must not mix. With an
+    ``outcome`` column, the regressors that separate its values 0 and 1 are found in the same pass.
     """
     levels = [level] if level else []
+    sides = [outcome_class(outcome).alias(_SIDE)] if outcome else []
     count = (F.lit(0.0) if count is None else count).alias("count")
-    frame = rows.groupBy(*levels, *keys, *regressors, count).agg(
+    frame = rows.groupBy(*levels, *keys, *sides, *regressors, count).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.lit(False) if active is None else active).alias("n_active"),
     )
     with cached(frame):
-        totals = frame.groupBy(*levels).agg(
+        totals = frame.groupBy(*levels, *present(frame, [_SIDE])).agg(
             F.expr("count(*) as n_cells"),
             F.expr("sum(n_rows) as n_rows"),
             F.expr("sum(n_active) as n_active"),
@@ -116,18 +126,33 @@ def collapse(
         parts = totals.where("n_cells > 0").collect()
         means = {name: _mean(parts, position) for position, name in enumerate(regressors)}
         scales, correlations = _spread_around(frame, means)
+        separating = [name for i, name in enumerate(regressors) if outcome and _separates(parts, i)]
         yield Cells(
             frame=frame,
             level=level,
-            level_rows={part[level]: part.n_rows for part in parts} if level else {},
+            level_rows=_rows_per_level(parts, level) if level else {},
             n_cells=sum(part.n_cells for part in parts),
             n_rows=sum(part.n_rows for part in parts),
             n_active=sum(part.n_active for part in parts),
             scales=scales,
             correlations=correlations,
+            separating=separating,
         )
 
 
+def _rows_per_level(parts: Sequence[Row], level: str) -> dict[str, int]:
+    n_rows = Counter()
+    for part in parts:
+        n_rows[part[level]] += part.n_rows
+    return dict(n_rows)
+
+
+def _separates(parts: Sequence[Row], position: int) -> bool:
+    """Whether a regressor's ranges under the two outcomes lie apart, or one outcome is absent."""
+    ends = [[x for part in parts if part[_SIDE] == y for x in part.x[position][1:]] for y in (0, 1)]
+    return not all(ends) or max(map(min, ends)) > min(map(max, ends))
+
+
 def _mean(parts: Sequence[Row], position: int) -> float:
     """A regressor's mean. That of a constant is exact, so that its deviation is exactly 0."""
     if not parts:

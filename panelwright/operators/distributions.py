@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import array_of, literal, per_column, quoted
 from panelwright.operators.reshape import aggregate_columns, melt, unfold
 
 
+def outcome_class(outcome: str) -> Column:
+    """The outcome where it is exactly 0 or 1, and null otherwise."""
+    return F.expr("if({0} = 0 or {0} = 1, {0}, null)".format(quoted(outcome)))
+
+
 def _classed(df: DataFrame, outcome: str) -> DataFrame:
     """The rows whose outcome is exactly 0 or 1, with that outcome as the int ``outcome``."""
     rows = df.where(f"{quoted(outcome)} = 0 or {quoted(outcome)} = 1")
@@ -18,18 +23,25 @@ def _classed(df: DataFrame, outcome: str) -> DataFrame:
 
 
 def histograms(
-    df: DataFrame, variables: Sequence[str], outcome: str, bins: int, weight: str | None = None
+    df: DataFrame,
+    variables: Sequence[str],
+    outcome: str,
+    bins: int,
+    weight: str | None = None,
+    extremes: DataFrame | None = None,
 ) -> DataFrame:
     """A density histogram per variable and outcome, each over its own range, empty bins included.
 
     Bins are closed below, the last one also above. A range of one point is widened by 0.5 each
-    way. ``weight`` names a column with the number of values that each row stands for.
+    way. ``weight`` names a column with the number of values that each row stands for. A small
+    table of ``extremes``, with the same ranges under each outcome, saves one of the two passes.
     """
     keys = ["variable", "outcome"]
     rows = _classed(df, outcome).withColumn("_weight", F.expr(quoted(weight) if weight else "1L"))
     margin = "if(min({0}) = max({0}), 0.5D, 0D)"
     edges = {"low": f"min({{0}}) - {margin}", "high": f"max({{0}}) + {margin}"}
-    ranges = aggregate_columns(rows, ["outcome"], variables, "variable", edges)
+    ends = rows if extremes is None else _classed(extremes, outcome)
+    ranges = aggregate_columns(ends, ["outcome"], variables, "variable", edges)
 
     values = melt(rows, ["outcome", "_weight"], variables, "variable", "value")
     bin_no = F.expr(f"int(least(floor((value - low) / (high - low) * {bins}), {bins - 1}))")

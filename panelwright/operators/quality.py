@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.expressions import array_of
@@ -16,11 +16,16 @@ from panelwright.operators.reshape import strict_pivot, unfold
 from panelwright.runtime import materialize
 
 
-def _missing_per_group(df: DataFrame, keys: Sequence[str], copies: int = 1) -> DataFrame:
-    return df.groupBy(*keys).agg(
+def missing_counts(df: DataFrame, copies: int = 1) -> list[Column]:
+    """The aggregates ``n_rows`` and ``n_missing``, an array with a count for each column."""
+    return [
         F.expr(f"count(*) * {copies} as n_rows"),
         array_of(f"count_if({test}) * {copies}" for test in missing_tests(df)).alias("n_missing"),
-    )
+    ]
+
+
+def _missing_per_group(df: DataFrame, keys: Sequence[str], copies: int = 1) -> DataFrame:
+    return df.groupBy(*keys).agg(*missing_counts(df, copies))
 
 
 def coverage(df: DataFrame, keys: Sequence[str] = (), copies: int = 1) -> DataFrame:
@@ -46,9 +51,14 @@ def coverage_matrix(df: DataFrame, key: str) -> DataFrame:
 
 def missing_summary(df: DataFrame, copies: int = 1) -> DataFrame:
     """One row per column, ranked by its number of missing values."""
+    return ranked_missing(_missing_per_group(df, [], copies), df.columns)
+
+
+def ranked_missing(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`missing_summary` from the :func:`missing_counts` of any grouping of the rows."""
     # The window sees one row per column, however long the table is.
     most_missing_first = Window.orderBy(F.desc("n_missing"), "column_name")
-    return coverage(df, copies=copies).select(
+    return _added_up(counts, [], columns).select(
         "column_name",
         F.col("n_missing").alias("missing_count"),
         F.col("n_rows").alias("total_rows"),
@@ -64,12 +74,16 @@ def missing_by_band(df: DataFrame, order: Sequence[str], bands: int) -> DataFram
     """
     runs = running_totals(_missing_per_group(df, order), [], order, ["n_rows"])
     band = F.expr(f"int({bands} * (running_n_rows - n_rows) div total_n_rows) as band")
-    per_band = runs.groupBy(band).agg(
+    return _added_up(runs, [band], df.columns).select("band", "column_name", "n_rows", "n_missing")
+
+
+def _added_up(counts: DataFrame, keys: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Sum :func:`missing_counts` into one row per key and ``column_name``."""
+    totals = counts.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_rows"),
-        array_of(f"sum(n_missing[{i}])" for i in range(len(df.columns))).alias("n_missing"),
+        array_of(f"sum(n_missing[{i}])" for i in range(len(columns))).alias("n_missing"),
     )
-    unfolded = unfold(per_band, "column_name", df.columns, ["n_missing"])
-    return unfolded.select("band", "column_name", "n_rows", "n_missing")
+    return unfold(totals, "column_name", columns, ["n_missing"])
 
 
 def panel_shape(df: DataFrame, entity: str, period: str) -> DataFrame:
@@ -83,17 +97,32 @@ def panel_shape(df: DataFrame, entity: str, period: str) -> DataFrame:
         missing_in_row(df).alias("n_missing"),
     )
     margins = rows.groupingSets([["entity"], ["period"]], "entity", "period").agg(
-        F.expr("grouping(entity) = 0 as of_entity"),
+        F.expr("grouping(period) = 0 as of_period"),
         F.expr("count(*) as n_rows"),
         F.expr("sum(n_missing) as n_missing"),
         F.expr("count_if(n_missing = 0) as n_complete"),
     )
+    return _shape(margins, len(df.columns))
+
+
+def panel_shape_from(periods: DataFrame, entities: DataFrame, n_columns: int) -> DataFrame:
+    """:func:`panel_shape` from the column of entities and counts that were taken by ``period``.
+
+    The counts are :func:`missing_counts` and ``n_complete``, the rows that miss nothing.
+    """
+    n_missing = "aggregate(n_missing, 0L, (total, n) -> total + n) as n_missing"
+    counts = periods.selectExpr("true as of_period", "period", "n_rows", n_missing, "n_complete")
+    names = entities.toDF("entity").distinct()
+    return _shape(counts.unionByName(names, allowMissingColumns=True), n_columns)
+
+
+def _shape(margins: DataFrame, n_columns: int) -> DataFrame:
     return margins.selectExpr(
-        "coalesce(sum(n_rows) filter (where of_entity), 0) as n_rows",
-        f"{len(df.columns)} as n_columns",
+        "coalesce(sum(n_rows) filter (where of_period), 0) as n_rows",
+        f"{n_columns} as n_columns",
         "min(period) as first_period",
         "max(period) as last_period",
         "count(entity) as n_entities",
-        "coalesce(sum(n_missing) filter (where of_entity), 0) as n_missing_cells",
-        "coalesce(sum(n_complete) filter (where of_entity), 0) as n_complete_rows",
+        "coalesce(sum(n_missing) filter (where of_period), 0) as n_missing_cells",
+        "coalesce(sum(n_complete) filter (where of_period), 0) as n_complete_rows",
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -27,11 +27,11 @@ from panelwright.models.estimators import (
 from panelwright.models.pooled import STATISTICS_LAYOUT, Model, PooledSample, pooled
 from panelwright.operators.columns import present
 from panelwright.operators.merge import concat_as
-from panelwright.operators.quality import missing_summary
 from panelwright.operators.roc import curve_and_area
-from panelwright.operators.screening import collinearity, separation
+from panelwright.operators.screening import collinearity
 from panelwright.plans import figures
-from panelwright.plans.sample import BINARY, INTENSITY, PERIOD, model_rows, prepare_sample, summary
+from panelwright.plans.description import descriptive_tables
+from panelwright.plans.sample import BINARY, INTENSITY, PERIOD, model_rows, prepare_sample
 from panelwright.runtime import for_each, small_table, together
 from panelwright.sources.outputs import Outputs
 
@@ -77,10 +77,15 @@ def with_outcomes(rows: DataFrame) -> DataFrame:
 
 
 def period_cells(
-    rows: DataFrame, indicators: Sequence[str], counts: bool = False, keys: Sequence[str] = ()
+    rows: DataFrame,
+    indicators: Sequence[str],
+    counts: bool = False,
+    keys: Sequence[str] = (),
+    outcome: str | None = None,
 ) -> AbstractContextManager[Cells]:
     """The cells of a model with period effects; with ``counts``, of the intensity models too."""
-    return collapse(rows, indicators, is_active(), action_count() if counts else None, PERIOD, keys)
+    count = action_count() if counts else None
+    return collapse(rows, indicators, is_active(), count, PERIOD, keys, outcome)
 
 
 @contextmanager
@@ -109,10 +114,9 @@ def screened_sample(
     indicators = present(sample, config.indicators)
     if not indicators:
         raise EmptyInputError("the sample has none of the configured indicators")
-    with period_cells(model_rows(sample, indicators), indicators, counts, [BINARY]) as cells:
+    with period_cells(model_rows(sample, indicators), indicators, counts, outcome=BINARY) as cells:
         log.info("%d complete rows, %d of them with an action", cells.n_rows, cells.n_active)
-        ranges = separation(cells.frame, indicators, BINARY).collect()
-        if separating := [row.variable for row in ranges if not row.kept]:
+        if separating := cells.separating:
             log.info("dropping %s: the ranges under the two outcomes don't meet", separating)
         independent = not_collinear(cells, config.max_correlation)
         kept = [name for name in independent if name not in separating]
@@ -167,29 +171,13 @@ def run_analysis(dataset: DataFrame, config: AnalysisConfig, outputs: Outputs) -
             raise EmptyInputError("neither an indicator nor a period dummy is left as a regressor")
         described, modelled = together(
             dataset.sparkSession,
-            lambda: outputs.parquet_all(_descriptive_tables(sample, opened.regressors, config)),
+            lambda: outputs.parquet_all(descriptive_tables(sample, opened.regressors, config)),
             lambda: outputs.parquet_all(_model_tables(opened)),
         )
     cells, tables = opened.cells, described | modelled
     return AnalysisResult(cells.n_rows, cells.n_active, opened.regressors, tables, outputs)
 
 
-def _descriptive_tables(
-    sample: DataFrame, indicators: Sequence[str], config: AnalysisConfig
-) -> dict[str, DataFrame]:
-    def of_indicators(figure: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
-        # With no indicator left, the table keeps its columns and has no rows.
-        return figure(sample, indicators) if indicators else figure(sample, [INTENSITY]).limit(0)
-
-    return {
-        "sample_summary": summary(sample, config),
-        "sample_missing_values": missing_summary(sample),
-        "figures/trends": figures.trends(sample),
-        "figures/correlations": of_indicators(figures.correlation_triangle),
-        "figures/indicator_histograms": of_indicators(figures.indicator_distributions),
-    }
-
-
 def _model_tables(sample: PooledSample) -> dict[str, DataFrame]:
     models = fit_models(sample, FALLBACKS)
     for name, model in models.items():

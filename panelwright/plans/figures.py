@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.labels import display_name, label_of
@@ -23,16 +23,32 @@ RATE_DIGITS = 4
 
 def trends(panel: DataFrame) -> DataFrame:
     """The activation rate and mean intensity of each period, with crisis years marked."""
-    rate = round_half_even(F.avg(BINARY), RATE_DIGITS)
+    return trends_from(panel.groupBy(PERIOD).agg(*outcome_sums()))
+
+
+def outcome_sums() -> list[Column]:
+    """The aggregates that :func:`trends_from` reads, for a pass that computes more besides."""
+    return [
+        F.count(BINARY).alias("n_binary"),
+        F.sum(BINARY).alias("sum_binary"),
+        F.count(INTENSITY).alias("n_intensity"),
+        F.sum(INTENSITY).alias("sum_intensity"),
+    ]
+
+
+def trends_from(sums: DataFrame) -> DataFrame:
+    """:func:`trends` from the :func:`outcome_sums` of each period, or of parts of it."""
+    rate = round_half_even(F.try_divide(F.sum("sum_binary"), F.sum("n_binary")), RATE_DIGITS)
+    intensity = F.try_divide(F.sum("sum_intensity"), F.sum("n_intensity"))
     return (
-        panel.where(F.col(PERIOD).isNotNull())
+        sums.where(F.col(PERIOD).isNotNull())
         .groupBy(PERIOD)
         .agg(
-            F.count(BINARY).alias("total_obs"),
-            F.coalesce(F.sum(BINARY), F.lit(0.0)).alias("activations"),
+            F.sum("n_binary").alias("total_obs"),
+            F.coalesce(F.sum("sum_binary"), F.lit(0.0)).alias("activations"),
             rate.alias("activation_rate"),
             (rate * 100).alias("rate_pct"),
-            round_half_even(F.avg(INTENSITY), RATE_DIGITS).alias("avg_intensity"),
+            round_half_even(intensity, RATE_DIGITS).alias("avg_intensity"),
             label_of(F.substring(PERIOD, 1, 4), CRISES).alias("crisis"),
         )
     )
@@ -44,9 +60,11 @@ def correlation_triangle(panel: DataFrame, indicators: Sequence[str]) -> DataFra
     return correlations(panel, indicators).withColumnsRenamed(names)
 
 
-def indicator_distributions(panel: DataFrame, indicators: Sequence[str]) -> DataFrame:
+def indicator_distributions(
+    panel: DataFrame, indicators: Sequence[str], extremes: DataFrame | None = None
+) -> DataFrame:
     """Each indicator's histogram in quarters with and without an action."""
-    bins = histograms(panel, indicators, BINARY, INDICATOR_BINS)
+    bins = histograms(panel, indicators, BINARY, INDICATOR_BINS, extremes=extremes)
     return bins.select(
         F.col("variable").alias("indicator"),
         display_name("variable", indicators).alias("display_name"),

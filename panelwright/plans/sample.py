@@ -98,8 +98,12 @@ def warn_if_thin(panel: DataFrame, config: AnalysisConfig) -> None:
 def summary(panel: DataFrame, config: AnalysisConfig) -> DataFrame:
     """One row on the panel's shape, periods, countries, missing data and fitness for analysis."""
     warn_if_thin(panel, config)
-    shape = panel_shape(panel, COUNTRY, PERIOD).withColumnRenamed("n_entities", "n_countries")
-    return shape.selectExpr(
+    return with_fitness(panel_shape(panel, COUNTRY, PERIOD), panel, config)
+
+
+def with_fitness(shape: DataFrame, panel: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Add to a panel's shape how many model variables it has, and whether it can be analysed."""
+    return shape.withColumnRenamed("n_entities", "n_countries").selectExpr(
         "*",
         f"{len(present(panel, OUTCOMES))} as n_outcomes",
         f"{len(present(panel, config.indicators))} as n_indicators",

@@ -11,8 +11,12 @@ from panelwright.config import DEFAULT_ANALYSIS, AnalysisConfig
 from panelwright.errors import EmptyInputError
 from panelwright.jobs import models
 from panelwright.jobs import sample as sample_jobs
+from panelwright.models.cells import collapse
 from panelwright.models.estimators import fit_logit
-from panelwright.plans import analysis, sample
+from panelwright.operators.quality import missing_summary
+from panelwright.operators.screening import separation
+from panelwright.plans import analysis, figures, sample
+from panelwright.plans.description import descriptive_tables
 from panelwright.sources.schemas import INDICATORS
 from tests.support import bag, input_table, table, write_input
 
@@ -96,6 +100,32 @@ class TestWholeAnalysis:
         with analysis.screened_sample(panel, DEFAULT_ANALYSIS) as screened:
             assert screened.regressors == ["crnf", "rpp", "cpp", "reer"]
 
+    @pytest.mark.parametrize("outcomes", [(0, 0, 1, 1, 2), (0, 0, 2, 2, 2), (1, 0, 1, 0, 1)])
+    def test_cells_find_the_separation_that_a_pass_of_its_own_finds(self, spark, outcomes):
+        values = zip(outcomes, "ababa", (1, 2, 2, 3, 9), (1, 2, 3, 4, 0), strict=True)
+        rows = table(spark, "y double, level string, touch double, apart double", *values)
+        expected = separation(rows, ["touch", "apart"], "y").where("not kept").collect()
+        with collapse(rows, ["touch", "apart"], level="level", outcome="y") as cells:
+            assert cells.separating == [row.variable for row in expected]
+            assert cells.level_rows == {"a": 3, "b": 2}
+
+    def test_shared_totals_describe_the_sample_as_separate_passes_do(self, spark):
+        gaps = [
+            {"country_code": "QZ", "period": "2008-Q1", "policy_binary": 2.0, "crg": 50.0},
+            {"period": "2009-Q1", "rpp": 1.0},
+            {"policy_binary": 0.0, "policy_intensity": 3.0, "crg": -9.0},
+        ]
+        panel = input_table(spark, "analysis_panel", panel_rows(separated) + gaps)
+        shared = descriptive_tables(panel, ["crg", "rpp"], DEFAULT_ANALYSIS)
+        separate = {
+            "sample_summary": sample.summary(panel, DEFAULT_ANALYSIS),
+            "sample_missing_values": missing_summary(panel),
+            "figures/trends": figures.trends(panel),
+            "figures/indicator_histograms": figures.indicator_distributions(panel, ["crg", "rpp"]),
+        }
+        for path, expected in separate.items():
+            assert shared[path].dtypes == expected.dtypes and bag(shared[path]) == bag(expected)
+
     def test_screening_may_leave_nothing_to_estimate(self, spark):
         panel = input_table(spark, "analysis_panel", panel_rows(lambda values: values.crg > 0))
         with analysis.screened_sample(panel, AnalysisConfig(indicators=["crg"])) as screened:

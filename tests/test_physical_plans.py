@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from panelwright.config import DEFAULT_ANALYSIS
 from panelwright.jobs import downloads, figures, indicators, policy, sample, sources
 from panelwright.operators import lookup
 from panelwright.operators.roc import exact_auc, roc_points
 from panelwright.plans.build import with_indicators
+from panelwright.plans.description import descriptive_tables
 from panelwright.plans.indicators import COMMERCIAL_PRICES, TOTAL_CREDIT
 from panelwright.plans.policy import quarterly_actions
 from panelwright.runtime import settings
@@ -84,6 +86,19 @@ def test_the_sample_s_rows_are_not_shuffled(spark, plan_of):
     assert "Exchange" not in steps(plan)
 
 
+def test_descriptive_tables_rescan_only_what_the_shared_totals_lack(spark, plan_of):
+    panel = read_table(spark, data_dir("sf0.001"), "analysis_panel")
+    tables = descriptive_tables(panel, ["crg", "rpp"], DEFAULT_ANALYSIS)
+    scanned = re.compile(r"ReadSchema: struct<(.*)>")
+    assert {path: scanned.findall(plan_of(rows)) for path, rows in tables.items()} == {
+        "sample_summary": ["country_code:string"],
+        "sample_missing_values": [],
+        "figures/trends": [],
+        "figures/correlations": ["crg:double,rpp:double"],
+        "figures/indicator_histograms": ["policy_binary:double,crg:double,rpp:double"],
+    }
+
+
 def test_a_response_is_split_once(spark, plan_of):
     plan = plan_of(downloads.concat_download_records(spark, data_dir("sf0.001")))
     assert plan.count("regexp_extract_all") == 1
