@@ -13,6 +13,13 @@ from panelwright.sources.files import locate
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def save_step(df: DataFrame, path: str) -> DataFrame:
+    """Compute ``df`` into a new folder and return it as read back from there."""
+    with settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+        df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Scratch:
     """A new folder in the session's shared storage, for the intermediate tables of one run.
 
@@ -28,9 +35,7 @@ class Scratch:
     def save(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` now and return it as read back from its files."""
         path = f"{self._folder}/{next(self._numbers)}"
-        with settings(self._spark, _DROP_SHUFFLE_FILES):
-            df.write.parquet(path, compression="zstd")
-        saved = self._spark.read.schema(df.schema).parquet(path)
+        saved = save_step(df, path)
         self._paths[saved] = path
         return saved
 
