@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.llm import stages
+from panelwright.llm import cli, runs, stages
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -15,6 +15,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all stages on the folder's documents, and list what the token files hold."""
-    return stages.run_stages(spark, sf_dir, STAGES)
+    return runs.run_stages(spark, sf_dir, STAGES, output_dir)
+
+
+if __name__ == "__main__":
+    cli.pipeline_main(run)
