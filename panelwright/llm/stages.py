@@ -1,4 +1,4 @@
-"""The stages that turn a raw corpus into token files, and a way to run stages in turn.
+"""The stages that turn a raw corpus into token files.
 
 A stage takes a session, the documents that the stage before kept, and the folder of the input
 tables. Nulls, ties, repeated rows and extra columns are treated as each operator describes, and an
@@ -7,8 +7,6 @@ empty table gives an empty table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.llm.decontamination import drop_contaminated
@@ -17,9 +15,6 @@ from panelwright.llm.jobs import SOURCE_WEIGHTS, export_token_ids
 from panelwright.llm.language_id import fit_language_model, keep_languages
 from panelwright.llm.mixing import cycled_weights, draw_mix
 from panelwright.llm.simhash import drop_near_duplicates
-from panelwright.sources.scratch import Scratch
-
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,16 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return draw_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).mixed_documents(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files into the shared folder, and list what they hold of each document."""
-    return export_token_ids(docs)
-
-
-def run_stages(
-    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply named stages to the folder's documents, saving each result as the next one's input."""
-    docs = read_corpus_table(spark, data_dir)
-    for name, stage in stages:
-        docs = Scratch(spark, name).save(stage(spark, docs, data_dir))
-    return docs
+    """Write token files, by default into the shared folder, and list what they hold."""
+    return export_token_ids(docs, output_dir)
