@@ -2,6 +2,8 @@
 
 The items' word windows form a hash set that is broadcast. Every window of every document probes it
 where the document lies, and a hit counts only if its words are equal too. Only hits are shuffled.
+If the set is too large to broadcast, a Bloom filter of bounded size goes in its place, and the
+windows that pass it are verified by a salted join.
 
 Words are runs of ASCII letters, digits and characters outside ASCII, with A to Z in lower case. An
 item with fewer words than a window is one window, and one without words matches nothing. A null
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,10 @@ WINDOW = 10
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
 
+# The filter is a table of 64-bit cells, in one of which each hash sets a few bits.
+_FILTER_BITS_PER_HASH = 3
+_BROADCAST_BYTES_PER_CELL = 64
+
 
 def find_contamination(
     docs: DataFrame,
@@ -39,7 +46,7 @@ def find_contamination(
 
     ``hit_words`` are the numbers, from 0, of the words inside any occurrence of a window, and
     ``item_ids`` are the items that those windows come from. Both are sorted and may be empty.
-    A benchmark whose windows exceed ``max_broadcast_bytes`` is joined by a salted shuffle instead.
+    ``max_broadcast_bytes`` bounds the hash set or filter; it doesn't change the result.
     """
     hits = _hits_by_row(docs, benchmark, window, max_broadcast_bytes)
     n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
@@ -48,20 +55,28 @@ def find_contamination(
     return sized.join(hits, ROW_KEY, "left").select("doc_id", "n_words", *lists)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """The rows in which no window of any item occurs."""
-    hits = _hits_by_row(docs, benchmark, window, MAX_BROADCAST_BYTES)
+    hits = _hits_by_row(docs, benchmark, window, max_broadcast_bytes)
     return packed(docs).join(hits, ROW_KEY, "left_anti").select("row.*")
 
 
 def remove_contaminated_spans(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """All rows, with each hit word and the separators after it cut out of the text.
 
     Everything else keeps its case and spacing. A column ``n_chars`` is brought up to date.
     """
-    hits = _hits_by_row(docs, benchmark, window, MAX_BROADCAST_BYTES)
+    hits = _hits_by_row(docs, benchmark, window, max_broadcast_bytes)
     is_hit = F.col("hit_words").isNotNull()
     stretches = F.regexp_extract_all("row.text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     rows = packed(docs).join(hits, ROW_KEY, "left").withColumn("parts", F.when(is_hit, stretches))
@@ -79,32 +94,46 @@ def _words() -> Column:
 
 
 def _hashed_windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """One row for each ``start`` and ``length`` of a window of ``words``, with its ``hash``."""
+    """One row for each ``start`` and ``length`` of a window of ``words``, with its ``hash``.
 
-    def hashed(length: int) -> Column:
-        words = (F.get("words", F.col("start") + step) for step in range(length))
-        return F.struct(F.lit(length).alias("length"), F.xxhash64(*words).alias("hash"))
-
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - min(lengths), F.lit(0)))
-    return (
-        texts.withColumn("start", F.explode(starts))
-        .select("*", F.inline(F.array(*map(hashed, lengths))))
-        .where(F.col("start") + F.col("length") <= F.size("words"))
-    )
+    The lengths ascend and each hash extends the one before, so a start costs as many word hashes as
+    its longest window has words. Only hashes made with the same ``lengths`` can be compared.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - lengths[0], F.lit(0)))
+    rows, windows = texts.withColumn("start", F.explode(starts)), []
+    for shorter, length in pairwise([0, *lengths]):
+        so_far = [F.col(f"hash_{shorter}")] if shorter else []
+        added = (F.get("words", F.col("start") + step) for step in range(shorter, length))
+        rows = rows.withColumn(f"hash_{length}", F.xxhash64(*so_far, *added))
+        windows.append(F.expr(f"named_struct('length', {length}, 'hash', hash_{length})"))
+    hashed = rows.select(*texts.columns, "start", F.inline(F.array(*windows)))
+    return hashed.where(F.col("start") + F.col("length") <= F.size("words"))
 
 
 def _passage() -> Column:
     return F.slice("words", F.col("start") + 1, F.col("length"))
 
 
-def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The distinct windows as ``hash`` and ``passage``, each with the ``item_ids`` that have it."""
-    windows = _hashed_windows(benchmark.select("item_id", _words()), range(1, window + 1))
-    return (
-        windows.where(F.col("length") == F.least(F.size("words"), F.lit(window)))
-        .groupBy("hash", _passage().alias("passage"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
-    )
+def _benchmark_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
+    """The distinct windows as ``hash``, ``passage`` and ``item_ids``, and the lengths they have."""
+    items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
+    own_length = F.least(F.size("words"), F.lit(window))
+    lengths = sorted(items.agg(F.collect_set(own_length)).first()[0]) or [window]
+    windows = _hashed_windows(items, lengths).where(F.col("length") == own_length)
+    by_passage = windows.groupBy("hash", _passage().alias("passage"))
+    return by_passage.agg(F.collect_set("item_id").alias("item_ids")), lengths
+
+
+def _suspects(windows: DataFrame, known: DataFrame, max_bytes: int) -> DataFrame:
+    """The windows that pass a Bloom filter of the ``known`` hashes, each with its ``passage``."""
+    n_cells = max(1, max_bytes // _BROADCAST_BYTES_PER_CELL)
+    bits = (f"shiftleft(1L, int((hash >> {6 * i}) & 63))" for i in range(_FILTER_BITS_PER_HASH))
+    mask = F.expr(" | ".join(bits))
+    cell = F.pmod(F.shiftright("hash", 6 * _FILTER_BITS_PER_HASH), F.lit(n_cells))
+    cells = known.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(mask) == mask)
+    passed = windows.join(F.broadcast(cells), passes, "left_semi")
+    return passed.select(*ROW_KEY, "start", "length", "hash", _passage().alias("passage"))
 
 
 def _hits_by_row(
@@ -114,8 +143,8 @@ def _hits_by_row(
     if window < 1:
         raise ConfigError("a window needs at least one word")
     scratch = Scratch(docs.sparkSession, "decontamination")
-    known = scratch.save(_benchmark_windows(benchmark, window))
-    lengths = known.agg(F.collect_set(F.size("passage"))).first()[0] or [window]
+    known, lengths = _benchmark_windows(benchmark, window)
+    steps = [known := scratch.save(known)]
 
     texts = spread(docs.select(*row_key(), "text"))
     windows = _hashed_windows(texts.select(*ROW_KEY, _words()), lengths)
@@ -124,15 +153,15 @@ def _hits_by_row(
         verified = F.array_contains(F.array("passage"), _passage())
         hits = windows.join(F.broadcast(known), "hash").where(verified)
     else:
-        spelled = windows.select(*ROW_KEY, "start", "length", "hash", _passage().alias("passage"))
-        hits = salted_join(spelled, known, ["hash", "passage"])
+        steps.append(scratch.save(_suspects(windows, known, max_broadcast_bytes)))
+        hits = salted_join(steps[-1], known, ["hash", "passage"])
 
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     by_row = hits.groupBy(*ROW_KEY).agg(
         _union(covered).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids")
     )
     saved = scratch.save(by_row)
-    scratch.release(known)
+    scratch.release(*steps)
     return saved
 
 

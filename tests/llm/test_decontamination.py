@@ -3,12 +3,13 @@ from collections import Counter
 
 import pytest
 
-from panelwright.llm import jobs, jobs_sql
+from panelwright.llm import decontamination, jobs, jobs_sql
 from panelwright.llm.decontamination import (
     drop_contaminated,
     find_contamination,
     remove_contaminated_spans,
 )
+from panelwright.operators.lookup import salted_join
 from tests.llm.corpus import corpus_views, documents, kept_rows, odd_rows, prose
 from tests.support import assert_same_rows, bag, data_dir, table
 
@@ -36,9 +37,9 @@ def normalised(text):
     return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
 
 
-def by_searching(text):
+def by_searching(text, listed=ITEMS):
     words, hit, items = normalised(text), set(), set()
-    for item_id, item in ((item_id, normalised(item)) for item_id, item in ITEMS):
+    for item_id, item in ((item_id, normalised(item)) for item_id, item in listed):
         n = min(len(item), 10)
         windows = {item[i : i + n] for i in range(len(item) - n + 1)} - {()}
         for start in (i for i in range(len(words)) if words[i : i + n] in windows):
@@ -51,11 +52,36 @@ def benchmark(spark, items=ITEMS):
     return table(spark, "item_id long, text string", *items)
 
 
+def assert_exact(spark, rows, items, max_broadcast_bytes=2**20):
+    docs = documents(spark, rows)
+    result = find_contamination(docs, benchmark(spark, items), 10, max_broadcast_bytes)
+    actual = [(r[0], r[1], tuple(r.hit_words), tuple(r.item_ids)) for r in result.collect()]
+    assert Counter(actual) == Counter((i, *by_searching(text, items)) for i, text in rows)
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
 def test_hits_are_those_of_a_plain_search(spark, max_broadcast_bytes):
-    result = find_contamination(documents(spark, ROWS), benchmark(spark), 10, max_broadcast_bytes)
-    actual = [(r[0], r[1], tuple(r.hit_words), tuple(r.item_ids)) for r in result.collect()]
-    assert Counter(actual) == Counter((doc_id, *by_searching(text)) for doc_id, text in ROWS)
+    assert_exact(spark, ROWS, ITEMS, max_broadcast_bytes)
+
+
+def test_items_of_every_length_are_found_up_to_the_end_of_a_text(spark):
+    items = [(n, prose(n, n, "wxyz")) for n in range(1, 13)]
+    rows = [(n, f"{prose(n, 5)} {item}") for n, item in items]
+    rows += [(-n, item.rpartition(" ")[0]) for n, item in items]
+    assert_exact(spark, rows, items)
+
+
+def test_a_benchmark_too_large_to_broadcast_shuffles_few_windows(spark, monkeypatch):
+    shuffled = []
+
+    def counting_join(windows, *arguments):
+        shuffled.append(windows.count())
+        return salted_join(windows, *arguments)
+
+    monkeypatch.setattr(decontamination, "salted_join", counting_join)
+    items = [(i, prose(i, 109)) for i in range(10)]
+    assert_exact(spark, [(1, prose(99, 20_000)), (2, prose(3, 109))], items, 2**14)
+    assert len(shuffled) == 1 and 100 <= shuffled[0] < 500
 
 
 def test_contaminated_documents_go(spark):
