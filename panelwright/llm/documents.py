@@ -30,9 +30,10 @@ def row_key(*also: str) -> list[Column]:
 
     Only rows that agree in id, text and the columns ``also`` share a key.
     """
+    # Spark's hash skips nulls, and so can't tell by itself in which column a value stands.
     return [
         F.coalesce(doc_id(), F.lit(NULL_ID)).alias("doc"),
-        F.xxhash64("text", *also).alias("variant"),
+        F.xxhash64("text", *also, *map(F.isnull, also)).alias("variant"),
     ]
 
 

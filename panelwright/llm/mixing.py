@@ -87,7 +87,8 @@ class Mix:
         """The ``docs`` that were mixed, once for each pass that takes from them.
 
         Where a pass takes only some blocks of a document, the text keeps just their words, each
-        with the spaces after it, and a column ``n_chars`` is brought up to date.
+        with the spaces after it, and a column ``n_chars`` is brought up to date. Of rows that agree
+        in id, text and source, any one lends its other columns to all.
         """
         spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
         is_whole = (F.sum("n_words") == F.max("size")).alias("is_whole")

@@ -99,6 +99,13 @@ def test_a_much_repeated_row_overloads_no_task(spark, many_partitions):
     assert rows.task.value_counts().max() < 2500
 
 
+def test_rows_that_differ_only_in_which_column_is_null_are_told_apart(spark):
+    rows = [(1, None, "word"), (1, "word", None), (2, "word", None), (2, None, "word")]
+    docs = documents(spark, rows, "source string")
+    mixed = draw_mix(docs, cycled_weights(docs, (1,)), MixSettings(scale=1.0)).mixed_documents(docs)
+    assert bag(kept_rows(mixed, docs)) == bag(rows[1:3])
+
+
 def test_permutations_are_one_to_one_for_any_size(spark):
     sizes = table(spark, "size long", (1,), (2,), (7,), (1000,))
     indexes = sizes.selectExpr("size", "explode(sequence(0, size - 1)) as index")
