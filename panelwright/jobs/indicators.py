@@ -184,6 +184,4 @@ def merge_indicator_panels_anchored(spark: SparkSession, data_dir: str) -> DataF
     gap value survives only if debt service has its key too.
     """
     names = ["credit_gap", "debt_service_ratio", "central_bank_policy_rate"]
-    panels = _panels(spark, data_dir, names)
-    merges = {how: indicators.merge_indicators(panels, how) for how in ("left", "right")}
-    return concat_as("merge_mode", merges)
+    return indicators.compare_merges(_panels(spark, data_dir, names), ("left", "right"))

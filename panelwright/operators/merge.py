@@ -53,8 +53,19 @@ def merge_panels(
     at most once, and not at all if it was just aggregated by these keys; an outer merge becomes
     one aggregation, where a chain of outer joins would reshuffle at every step.
     """
-    if how not in get_args(MergeKind):
-        raise ConfigError(f"unknown kind of merge: {how!r}")
+    return merge_each_way(panels, keys, [how], clean_keys)[how]
+
+
+def merge_each_way(
+    panels: Mapping[str, DataFrame],
+    keys: Sequence[str],
+    kinds: Sequence[MergeKind],
+    clean_keys: bool = False,
+) -> dict[MergeKind, DataFrame]:
+    """The result of :func:`merge_panels` for each of ``kinds``, from one check of the panels."""
+    for how in kinds:
+        if how not in get_args(MergeKind):
+            raise ConfigError(f"unknown kind of merge: {how!r}")
     if not keys:
         raise ConfigError("a merge needs at least one key")
     keyed = _prefixed(panels, keys)
@@ -62,19 +73,25 @@ def merge_panels(
     if not filled:
         raise EmptyInputError("no panel is left to merge")
 
-    if not clean_keys:
-        merged = reduce(lambda left, right: _null_safe_join(left, right, keys, how), filled)
-    elif how == "outer":
-        merged = _overlay(filled, keys)
-    else:
-        merged = reduce(lambda left, right: join_panels(left, right, keys, how), filled)
+    with_values = {name for panel in filled for name in panel.columns}
     values = [
-        quoted(name) if name in merged.columns else f"cast(null as {kind}) as {quoted(name)}"
+        quoted(name) if name in with_values else f"cast(null as {kind}) as {quoted(name)}"
         for panel in keyed.values()
         for name, kind in panel.dtypes
         if name not in keys
     ]
-    return merged.selectExpr(*map(quoted, keys), *values)
+    columns = [*map(quoted, keys), *values]
+    return {how: _merged(filled, keys, how, clean_keys).selectExpr(*columns) for how in kinds}
+
+
+def _merged(
+    panels: Sequence[DataFrame], keys: Sequence[str], how: MergeKind, clean_keys: bool
+) -> DataFrame:
+    if not clean_keys:
+        return reduce(lambda left, right: _null_safe_join(left, right, keys, how), panels)
+    if how == "outer":
+        return _overlay(panels, keys)
+    return reduce(lambda left, right: join_panels(left, right, keys, how), panels)
 
 
 def _prefixed(panels: Mapping[str, DataFrame], keys: Sequence[str]) -> dict[str, DataFrame]:

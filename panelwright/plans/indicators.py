@@ -19,7 +19,7 @@ from panelwright.functions.numbers import to_number
 from panelwright.functions.periods import is_month_key, month_of_key, quarter_of_month_key
 from panelwright.operators.columns import require_columns
 from panelwright.operators.filters import complete_rows
-from panelwright.operators.merge import MergeKind, merge_panels
+from panelwright.operators.merge import MergeKind, concat_as, merge_each_way, merge_panels
 from panelwright.operators.reshape import aggregate_columns, sole_value
 from panelwright.plans import codes
 from panelwright.runtime import for_each_table, together
@@ -201,6 +201,12 @@ def merge_indicators(panels: Mapping[str, DataFrame], how: MergeKind = "outer")
     return merged.withColumnRenamed("country", "country_code")
 
 
+def compare_merges(panels: Mapping[str, DataFrame], kinds: Sequence[MergeKind]) -> DataFrame:
+    """The rows of :func:`merge_indicators` for each of ``kinds``, named in ``merge_mode``."""
+    merges = merge_each_way(panels, PANEL_KEYS, kinds, clean_keys=True)
+    return concat_as("merge_mode", merges).withColumnRenamed("country", "country_code")
+
+
 def describe_panel(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per value column: the panel's rows, and the column's filled cells and their sum."""
     measures = {"n_rows": "count(*)", "n_filled": "count({0})", "value_sum": "sum({0})"}

@@ -13,7 +13,7 @@ from panelwright.errors import ConfigError, EmptyInputError, SchemaError
 from panelwright.operators import columns, filters, lookup, moments, quality, reshape, roc
 from panelwright.operators.aggregate import latest_per_key, roll_up
 from panelwright.operators.distributions import histograms
-from panelwright.operators.merge import concat, merge_panels
+from panelwright.operators.merge import concat, merge_each_way, merge_panels
 from panelwright.operators.ordering import running_totals
 from panelwright.operators.screening import collinearity, separation
 from tests import brute_force
@@ -165,6 +165,14 @@ class TestMerge:
         ]
         assert "empty" in caplog.text and "keyless" in caplog.text
 
+    def test_several_kinds_of_merge_check_the_panels_once(self, spark, caplog):
+        rows = {"a": [("x", 1)], "empty": [], "b": [("y", 2)]}
+        panels = {name: table(spark, "key string, v int", *own) for name, own in rows.items()}
+        merges = merge_each_way(panels, ["key"], ["left", "right"])
+        assert bag(merges["left"]) == bag([("x", 1, None, None)])
+        assert bag(merges["right"]) == bag([("y", None, None, 2)])
+        assert caplog.text.count("it is empty") == 1
+
     def test_of_two_columns_with_one_name_the_first_is_kept(self, spark):
         panels = {
             "a": table(spark, "key string, b_c int", ("k", 1)),
