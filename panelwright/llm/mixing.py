@@ -138,7 +138,8 @@ def draw_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings | None =
     placed = laid_out.select(*sized.columns, _source_key(), offset)
     documents = scratch.save(lookup_join(placed, sources.drop("source"), ["source_key"]))
 
-    slots = _pick_blocks(_draw_sources(sources, settings), settings)
+    # Spark would take the slots for as few as the sources that they come from, and broadcast them.
+    slots = _pick_blocks(_draw_sources(sources, settings), settings).hint("merge")
     filled = slots.join(_pack(documents, settings.block_words), ["source_key", "block"])
     blocks = filled.select("shard", "slot", "source", "epoch", "block", _within_room())
     return Mix(sources.drop("source_key"), documents, scratch.save(blocks))

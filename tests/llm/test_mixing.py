@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelwright.llm.mixing import MixSettings, cycled_weights, draw_mix
 from panelwright.llm.permutation import permuted
 from panelwright.runtime import settings
+from panelwright.sources.scratch import Scratch
 from tests.llm.corpus import documents, kept_rows, split
 from tests.support import assert_close, bag, table
 
@@ -106,6 +107,20 @@ def test_rows_that_differ_only_in_which_column_is_null_are_told_apart(spark):
     assert bag(kept_rows(mixed, docs)) == bag(rows[1:3])
 
 
+def test_neither_slots_nor_blocks_are_broadcast(docs, weights, monkeypatch, capsys):
+    save = Scratch.save
+
+    def explaining(scratch, df):
+        if "slot" in df.columns:
+            df.explain()
+        return save(scratch, df)
+
+    monkeypatch.setattr(Scratch, "save", explaining)
+    draw_mix(docs, weights, SETTINGS)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_permutations_are_one_to_one_for_any_size(spark):
     sizes = table(spark, "size long", (1,), (2,), (7,), (1000,))
     indexes = sizes.selectExpr("size", "explode(sequence(0, size - 1)) as index")
