@@ -113,7 +113,7 @@ def tightening_quarterly_panel(
         lambda: policy.quarterly_actions(sheet).then(materialize),
         lambda: outputs.parquet("rejected/policy_tightening", policy.undated_rows(sheet)),
     )
-    outputs.csv("tightening_panel", actions.by_tool())
+    outputs.bulk_csv("tightening_panel", actions.by_tool())
     return actions.by_tool()
 
 
