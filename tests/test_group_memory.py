@@ -1,11 +1,14 @@
 """The memory that a task needs for separate models doesn't grow with the data."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from panelwright.models import cells, grouped
+from panelwright.models.blocks import local_total
 from panelwright.models.estimators import fit_logit
 from tests.support import bag
 
@@ -38,3 +41,16 @@ def test_batches_split_no_group(monkeypatch):
     parts = (pa.record_batch({"key": list(keys)}) for keys in ("aab", "b", "bcd", "ef", "f"))
     batches = ["".join(batch["key"].to_pylist()) for batch in grouped._whole_groups(parts)]
     assert batches == ["aabbb", "cde", "ff"]
+
+
+def test_many_tiny_groups_are_fitted_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(grouped, "BATCH_GROUPS", 50, raising=False)
+    fit_within(spark, [5] * 200, most_rows=1000, most_groups=50)
+
+
+def test_a_pass_does_not_keep_the_sums_of_all_its_blocks():
+    tracemalloc.start()
+    [total] = local_total(range(100), lambda block: [np.full(100_000, block)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(total) == {4950} and peak < 5 * total.nbytes
