@@ -100,6 +100,7 @@ def _build(arguments: argparse.Namespace) -> None:
     if build is None:
         raise ConfigError(f"{arguments.config} has no [build] section")
     built = run_build(_session(), build)
+    built.release()
     print(f"The final dataset is in {built.outputs.path('final_dataset')}")
     if arguments.analyze:
         _report_analysis(built.handed_over, analysis, built.outputs.within("analysis"))
