@@ -9,7 +9,9 @@ import pytest
 
 from panelwright import runtime
 from panelwright.jobs import datasets
-from tests.support import write_input
+from panelwright.operators import lookup
+from panelwright.plans import refresh
+from tests.support import bag, write_input
 
 CODES = [f"C{n}" for n in range(6)]
 N_QUARTERS = len(CODES) * 5 * 4
@@ -61,3 +63,44 @@ def test_a_build_saves_sorted_rows_and_keeps_one_intermediate_table(spark, input
         n_sorted_runs = 1 + sum(above > below for above, below in pairwise(keys))
         assert len(keys) == N_ROWS and n_sorted_runs <= runtime.parallelism(spark)
     assert n_stored_rows(shared) == N_QUARTERS
+
+
+def test_later_editions_store_only_the_revised_records(spark, inputs, outputs, shared, monkeypatch):
+    def apply(number, *records):
+        # A made-up response.
+        body = "\n".join(["BORROWERS_CTY,CG_DTYPE,TIME_PERIOD,OBS_VALUE", *records])
+        fetch = {"download_id": number, "fetched_at": pd.Timestamp(2025, 1, 5), "http_status": 200}
+        release = fetch | {"dataset": "credit_gap", "url": "u", "filename": "f", "body": body}
+        write_input(Path(inputs), "source_downloads", [release])
+        return datasets.refresh_final_dataset(spark, inputs, outputs.folder)
+
+    gap = {"cg_dtype": "B", "time_period": "2000-Q1", "obs_value": "1"}
+    codes = ["C0", "C0", "C1", "C2", "C2", None]
+    write_input(Path(inputs), "credit_gap", [gap | {"borrowers_cty": code} for code in codes])
+    apply(1, "C0,B,2000-Q1,2", ",B,2000-Q1,3", "C1,B,2000-Q1,4")
+    assert n_stored_rows(shared) == N_QUARTERS
+    monkeypatch.setattr(refresh, "_MAX_KEY_BYTES", 0)
+    final = apply(2, "C1,B,2000-Q1,5", "C3,B,2000-Q1,6")
+
+    copies = sorted(Path(outputs.folder).glob("editions/*/*/credit_gap"))
+    assert [n_stored_rows(copy) for copy in copies if copy.parent.name != "panels"] == [6, 3, 4]
+    for edition in Path(outputs.folder).glob("editions/*"):
+        for name in ("merged_dataset", "tightening_panel"):
+            assert n_stored_rows(edition / name) == N_ROWS
+    values = [("C0", "2"), ("C1", "5"), ("C2", "1"), ("C3", "6")]
+    source = refresh.stored_sources(spark, outputs)["credit_gap"]
+    assert bag(source.select("borrowers_cty", "obs_value")) == bag(
+        [*values, ("C2", "1"), (None, "3")]
+    )
+    trends = final.select("country_code", "credit_gap_trend_hp_filter").dropna()
+    assert bag(trends) == bag([(code, float(value)) for code, value in values] * 27)
+
+
+def test_splitting_by_keys_loses_no_match_even_with_a_full_filter(spark, monkeypatch):
+    facts = spark.range(4000).selectExpr("nullif(id % 2000, 0) as a", "string(null) as b", "id")
+    wanted = facts.where("id % 10 = 0")
+    for n_words, most_in_doubt in ((lookup.MAX_FILTER_WORDS, 600), (1, 4000)):
+        monkeypatch.setattr(lookup, "MAX_FILTER_WORDS", n_words)
+        in_doubt, others = map(bag, lookup.split_by_keys(facts, wanted, ["a", "b"]))
+        assert in_doubt + others == bag(facts)
+        assert bag(wanted) <= in_doubt and in_doubt.total() <= most_in_doubt
