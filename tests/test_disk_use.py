@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelwright import runtime
+from panelwright.config import AnalysisConfig
 from panelwright.jobs import datasets
 from panelwright.operators import lookup
 from panelwright.plans import refresh
@@ -104,3 +105,11 @@ def test_splitting_by_keys_loses_no_match_even_with_a_full_filter(spark, monkeyp
         in_doubt, others = map(bag, lookup.split_by_keys(facts, wanted, ["a", "b"]))
         assert in_doubt + others == bag(facts)
         assert bag(wanted) <= in_doubt and in_doubt.total() <= most_in_doubt
+
+
+def test_the_sample_keeps_no_intermediate_table_of_its_build(spark, inputs, outputs, shared):
+    config = AnalysisConfig(max_missing_ratio=1)
+    sample = datasets.sources_to_analysis_sample(spark, inputs, outputs.folder, config)
+    assert n_stored_rows(shared) == 0 and codecs(outputs.path("analysis_variables")) == {"ZSTD"}
+    totals = sample.selectExpr("count(*)", "sum(crg)").first()
+    assert totals == (N_ROWS, 27 * sum(n % 7 for n in range(N_QUARTERS)))
