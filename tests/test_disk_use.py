@@ -113,3 +113,13 @@ def test_the_sample_keeps_no_intermediate_table_of_its_build(spark, inputs, outp
     assert n_stored_rows(shared) == 0 and codecs(outputs.path("analysis_variables")) == {"ZSTD"}
     totals = sample.selectExpr("count(*)", "sum(crg)").first()
     assert totals == (N_ROWS, 27 * sum(n % 7 for n in range(N_QUARTERS)))
+
+
+def test_the_effects_leave_only_their_compressed_outputs(spark, inputs, outputs, shared):
+    config = AnalysisConfig(indicators=["crg"], max_missing_ratio=1)
+    [effect] = datasets.sources_to_marginal_effects(spark, inputs, outputs.folder, config).collect()
+    assert (effect.term, effect.n_obs) == ("crg", N_ROWS) and effect.coef is not None
+    assert n_stored_rows(shared) == 0
+    for name in ("merged_dataset", "analysis_variables"):
+        assert codecs(outputs.path(name)) == {"ZSTD"}
+        assert n_stored_rows(outputs.path(name)) == N_ROWS
