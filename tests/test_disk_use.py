@@ -12,6 +12,7 @@ from panelwright.config import AnalysisConfig
 from panelwright.jobs import datasets
 from panelwright.operators import lookup
 from panelwright.plans import refresh
+from panelwright.sources import scratch
 from tests.support import bag, write_input
 
 CODES = [f"C{n}" for n in range(6)]
@@ -123,3 +124,45 @@ def test_the_effects_leave_only_their_compressed_outputs(spark, inputs, outputs,
     for name in ("merged_dataset", "analysis_variables"):
         assert codecs(outputs.path(name)) == {"ZSTD"}
         assert n_stored_rows(outputs.path(name)) == N_ROWS
+
+
+@pytest.fixture
+def scratch_rows(shared, monkeypatch):
+    """How many rows the intermediate tables hold together, after each one that is saved."""
+    counts, save_step = [], scratch.save_step
+
+    def save_and_count(*args):
+        saved = save_step(*args)
+        counts.append(n_stored_rows(shared))
+        return saved
+
+    monkeypatch.setattr(scratch, "save_step", save_and_count)
+    return counts
+
+
+def test_sorting_in_passes_holds_one_unsorted_share_at_a_time(spark, shared, scratch_rows):
+    rows = spark.range(3000).selectExpr("nullif(id % 300, 0) as key", "id % 7 as value")
+    tables = scratch.Scratch(spark, "sorting")
+    saved = tables.save_sorted(rows, ["key", "value"], rows_per_file=500, n_passes=3)
+    assert bag(saved) == bag(rows)
+    assert max(scratch_rows) < 1.5 * 3000 and n_stored_rows(shared) == 3000
+    for file in shared.rglob("part-*"):
+        pairs = pd.read_parquet(file).fillna(0).values.tolist()
+        assert pairs == sorted(pairs)
+    tables.release(saved)
+    assert n_stored_rows(shared) == 0
+
+
+@pytest.mark.parametrize(
+    "job", [datasets.sources_to_marginal_effects, datasets.sources_to_analysis_sample]
+)
+def test_a_build_for_an_analysis_works_in_shares_and_keeps_a_compact_panel(
+    spark, inputs, outputs, scratch_rows, job
+):
+    job(spark, inputs, outputs.folder, AnalysisConfig(indicators=["crg"], max_missing_ratio=1))
+    assert max(scratch_rows) < 3 * N_QUARTERS
+    assert codecs(outputs.path("tightening_panel")) == {"ZSTD"}
+    panel = pd.read_parquet(outputs.path("tightening_panel"))
+    final = pd.concat(map(pd.read_csv, Path(outputs.path("final_dataset")).glob("part-*")))
+    assert list(panel.columns) == list(final.columns[:9]) and len(panel) == N_ROWS
+    assert bag(panel.values) == bag(final[panel.columns].values)
